@@ -1,0 +1,139 @@
+"""Plain SQL statements of what the shop's jobs compute, for checking them.
+
+Each constant is one self-contained DuckDB query over the input tables
+registered as views under their own names (``car_sale_rows``,
+``country_list``, ...). They state the same rules as the DataFrame jobs in
+the simplest SQL, with money handled in integer cents so that no division
+goes through floating point: a mean of cents is ``(2*sum + n) // (2*n)``
+and a list price in cents is ``(2000*cents + k) // (2*k)`` with
+``k = 1000 - 10*discount``, both rounding half away from zero for the
+non-negative values the shop has.
+"""
+
+# Raw rows as the landing keeps them: valid rows only, first per id.
+LANDED_ROWS_SQL = """
+landed AS (
+  SELECT id, auto, gasoline_consumption, CAST(price AS DECIMAL(10,2)) AS price, date, person_name, phone,
+         CAST(discount AS DECIMAL(3,1)) AS discount, brand_origin, received_at
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at NULLS FIRST, auto NULLS FIRST,
+             price NULLS FIRST, date NULLS FIRST, person_name NULLS FIRST, phone NULLS FIRST,
+             discount NULLS FIRST, brand_origin NULLS FIRST, gasoline_consumption NULLS FIRST) AS rn
+    FROM car_sale_rows
+    WHERE id IS NOT NULL AND auto IS NOT NULL AND price IS NOT NULL AND date IS NOT NULL
+      AND person_name IS NOT NULL AND phone IS NOT NULL AND discount IS NOT NULL
+      AND abs(price) < 100000000 AND abs(discount) < 100)
+  WHERE rn = 1)"""
+
+# Landed rows with the label split into brand, model name and colour.
+PARSED_ROWS_SQL = LANDED_ROWS_SQL + """,
+parsed AS (
+  SELECT *, split_part(auto, ' ', 1) AS brand,
+         CASE WHEN auto = '' THEN NULL
+              ELSE array_to_string(string_split(auto, ' ')[2:len(string_split(auto, ' ')) - 1], ' ') END
+           AS model_name,
+         trim(split_part(auto, ',', 2), ' ') AS color
+  FROM landed)"""
+
+# The normalised layer without generated keys: listed brands with their
+# country, listed colours, one customer per phone, one model per pair, and
+# the rows that load as sales.
+NORMALISED_ROWS_SQL = PARSED_ROWS_SQL + """,
+shop_brands AS (
+  SELECT name, country_name FROM (
+    SELECT b.name, b.country_name, row_number() OVER (PARTITION BY b.name ORDER BY b.list_pos) AS rn
+    FROM brand_list b WHERE b.country_name IN (SELECT name FROM country_list))
+  WHERE rn = 1),
+shop_colors AS (SELECT DISTINCT name FROM color_list),
+shop_customers AS (
+  SELECT phone, person_name FROM (
+    SELECT phone, person_name, row_number() OVER (PARTITION BY phone ORDER BY id) AS rn FROM landed)
+  WHERE rn = 1),
+shop_models AS (
+  SELECT brand, model_name, gasoline_consumption FROM (
+    SELECT p.brand, p.model_name, p.gasoline_consumption,
+           row_number() OVER (PARTITION BY p.brand, p.model_name ORDER BY p.id) AS rn
+    FROM parsed p WHERE p.brand IN (SELECT name FROM shop_brands))
+  WHERE rn = 1),
+shop_sales AS (
+  SELECT p.*, b.country_name
+  FROM parsed p JOIN shop_brands b ON b.name = p.brand JOIN shop_colors c ON c.name = p.color)"""
+
+
+def _mean(cents: str) -> str:
+    return f"CAST((2 * sum({cents}) + count(*)) // (2 * count(*)) * 0.01 AS DECIMAL(18,2))"
+
+
+_CENTS = "CAST(price * 100 AS HUGEINT)"
+_LIST_CENTS = ("(2000 * CAST(price * 100 AS HUGEINT) + (1000 - CAST(discount * 10 AS HUGEINT)))"
+               " // (2 * (1000 - CAST(discount * 10 AS HUGEINT)))")
+
+
+def _pct(part: str, whole: str) -> str:
+    return (f"CAST((20000 * CAST({part} AS HUGEINT) + {whole}) // (2 * nullif({whole}, 0)) * 0.01"
+            " AS DECIMAL(18,2))")
+
+
+ELECTRIC_SHARE_RAW_SQL = "WITH" + LANDED_ROWS_SQL + f"""
+SELECT {_pct('count(*) FILTER (WHERE electric)', 'count(*)')} AS electric_cars_percentage
+FROM (SELECT auto, bool_or(gasoline_consumption IS NULL) AS electric FROM landed GROUP BY auto)"""
+
+BRAND_YEAR_PRICE_RAW_SQL = "WITH" + LANDED_ROWS_SQL + f"""
+SELECT split_part(auto, ' ', 1) AS brand, CAST(year(date) AS INTEGER) AS year,
+       {_mean(_CENTS)} AS avg_price_with_discount
+FROM landed GROUP BY 1, 2 ORDER BY 1, 2"""
+
+MONTHLY_PRICE_RAW_SQL = "WITH" + LANDED_ROWS_SQL + f"""
+SELECT CAST(month(date) AS INTEGER) AS month, CAST(year(date) AS INTEGER) AS year, {_mean(_CENTS)} AS price_avg
+FROM landed WHERE year(date) = 2022 GROUP BY 1, 2 ORDER BY 1"""
+
+CUSTOMER_CARS_RAW_SQL = "WITH" + LANDED_ROWS_SQL + """
+SELECT person_name AS person, string_agg(auto, ', ' ORDER BY auto) AS cars
+FROM landed GROUP BY 1 ORDER BY 1"""
+
+ORIGIN_PRICE_RANGE_RAW_SQL = "WITH" + LANDED_ROWS_SQL + f"""
+SELECT coalesce(brand_origin, 'Unknown') AS brand_origin,
+       CAST(max({_LIST_CENTS}) * 0.01 AS DECIMAL(18,2)) AS price_max,
+       CAST(min({_LIST_CENTS}) * 0.01 AS DECIMAL(18,2)) AS price_min
+FROM landed WHERE discount < 100 GROUP BY landed.brand_origin ORDER BY 1"""
+
+PREFIX_BUYERS_RAW_SQL = "WITH" + LANDED_ROWS_SQL + """
+SELECT count(*) FILTER (WHERE starts_with(phone, '+1')) AS persons_from_usa_count FROM landed"""
+
+ELECTRIC_SHARE_NORM_SQL = "WITH" + NORMALISED_ROWS_SQL + f"""
+SELECT {_pct('count(*) FILTER (WHERE gasoline_consumption IS NULL)', 'count(*)')} AS electric_cars_percentage
+FROM shop_models"""
+
+BRAND_YEAR_PRICE_NORM_SQL = "WITH" + NORMALISED_ROWS_SQL + f"""
+SELECT brand, CAST(year(date) AS INTEGER) AS year, {_mean(_CENTS)} AS avg_price_with_discount
+FROM shop_sales GROUP BY 1, 2 ORDER BY 1, 2"""
+
+MONTHLY_PRICE_NORM_SQL = "WITH" + NORMALISED_ROWS_SQL + f"""
+SELECT CAST(month(date) AS INTEGER) AS month, CAST(year(date) AS INTEGER) AS year, {_mean(_CENTS)} AS price_avg
+FROM shop_sales WHERE year(date) = 2022 GROUP BY 1, 2 ORDER BY 1"""
+
+CUSTOMER_CARS_NORM_SQL = "WITH" + NORMALISED_ROWS_SQL + """
+SELECT c.person_name AS person, string_agg(s.brand || ' ' || s.model_name, ', ' ORDER BY s.brand || ' ' || s.model_name)
+         AS cars
+FROM shop_sales s JOIN shop_customers c ON c.phone = s.phone GROUP BY 1 ORDER BY 1"""
+
+ORIGIN_PRICE_RANGE_NORM_SQL = "WITH" + NORMALISED_ROWS_SQL + f"""
+SELECT country_name AS brand_origin,
+       CAST(max({_LIST_CENTS}) * 0.01 AS DECIMAL(18,2)) AS price_max,
+       CAST(min({_LIST_CENTS}) * 0.01 AS DECIMAL(18,2)) AS price_min
+FROM shop_sales WHERE discount < 100 GROUP BY 1 ORDER BY 1"""
+
+PREFIX_BUYERS_NORM_SQL = "WITH" + NORMALISED_ROWS_SQL + """
+SELECT count(*) AS persons_from_usa_count FROM shop_customers WHERE starts_with(phone, '+1')"""
+
+INGEST_RAW_SALES_SQL = "WITH" + LANDED_ROWS_SQL + """
+SELECT * EXCLUDE (received_at) FROM landed"""
+
+PARSE_VEHICLE_LABELS_SQL = "WITH" + PARSED_ROWS_SQL + """
+SELECT id, auto, brand, model_name, color FROM parsed"""
+
+NORMALIZE_CAR_SHOP_SQL = "WITH" + NORMALISED_ROWS_SQL + """
+SELECT s.id AS source_id, row_number() OVER (ORDER BY s.id) AS sale_id, c.person_name, s.phone, s.brand, s.model_name, s.color, s.country_name AS country,
+       m.gasoline_consumption, s.price, s.date AS sale_date, s.discount
+FROM shop_sales s JOIN shop_customers c ON c.phone = s.phone
+JOIN shop_models m ON m.brand = s.brand AND m.model_name = s.model_name"""
