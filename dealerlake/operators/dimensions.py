@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealerlake.functions.labels import parse_labels
-from dealerlake.operators.keys import insert_if_absent, join_lookup
+from dealerlake.operators.keys import first_per_key, insert_if_absent, join_lookup
 
 
 def new_countries(stored: DataFrame, country_list: DataFrame) -> DataFrame:
@@ -89,3 +89,17 @@ def match_sales(raw: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
               .when(F.col("model_id").isNull(), F.lit("unknown_model"))
               .when(F.col("customer_id").isNull(), F.lit("unknown_customer")))
     return matched.unionByName(unknown).withColumn("reason", reason)
+
+
+def listed_brands(brand_list: DataFrame, country_list: DataFrame) -> DataFrame:
+    """(brand, country) as the lenient brand load resolves them from the
+    lists alone: entries whose country is listed, lowest position per name."""
+    countries = country_list.select(F.col("name").alias("country_name")).distinct()
+    resolved = join_lookup(brand_list.select("list_pos", "name", "country_name"), countries, "country_name")
+    firsts = first_per_key(resolved, ["name"], [F.col("list_pos")])
+    return firsts.select(F.col("name").alias("brand"), F.col("country_name").alias("country"))
+
+
+def listed_colors(color_list: DataFrame) -> DataFrame:
+    """Distinct colour names of the list."""
+    return color_list.select(F.col("name").alias("color")).distinct()

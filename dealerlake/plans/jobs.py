@@ -25,18 +25,18 @@ from dealerlake.sources.store import RAW_NS, SHOP_NS, TableStore
 _SHARED: dict[tuple[str, str], str] = {}
 
 
-def _fresh_store(spark: SparkSession, purpose: str) -> TableStore:
+def fresh_store(spark: SparkSession, purpose: str) -> TableStore:
     return TableStore(spark, new_run_folder(spark, purpose))
 
 
-def _shared_store(spark: SparkSession, source: str, stage: str, build) -> TableStore:
+def shared_store(spark: SparkSession, source: str, stage: str, build) -> TableStore:
     key = (stage, source.rstrip("/"))
     root = _SHARED.get(key)
     if root is not None:
         store = TableStore(spark, root)
-        if store.exists(RAW_NS if stage == "landed" else SHOP_NS, "sales"):
+        if store.exists(RAW_NS, "sales"):
             return store
-    store = _fresh_store(spark, stage)
+    store = fresh_store(spark, stage)
     build(store)
     _SHARED[key] = store.root
     return store
@@ -44,7 +44,7 @@ def _shared_store(spark: SparkSession, source: str, stage: str, build) -> TableS
 
 def landed_store(spark: SparkSession, source: str) -> TableStore:
     """A raw table holding the feed of ``source``, landed once per session."""
-    return _shared_store(spark, source, "landed",
+    return shared_store(spark, source, "landed",
                          lambda store: pipeline.land(store, readers.read_feed(spark, source)))
 
 
@@ -55,7 +55,7 @@ def normalized_store(spark: SparkSession, source: str) -> TableStore:
         pipeline.land(store, readers.read_feed(spark, source))
         pipeline.normalize(store, readers.read_lists(spark, source))
 
-    return _shared_store(spark, source, "normalized", build)
+    return shared_store(spark, source, "normalized", build)
 
 
 def landed_raw(spark: SparkSession, source: str) -> DataFrame:
@@ -71,7 +71,7 @@ def shop_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
 
 def ingest_raw_sales(spark: SparkSession, source: str) -> DataFrame:
     """Land the feed into a fresh raw table; returns the whole raw table."""
-    store = _fresh_store(spark, "ingest")
+    store = fresh_store(spark, "ingest")
     pipeline.land(store, readers.read_feed(spark, source))
     return pipeline.read_raw(store)
 
@@ -144,14 +144,14 @@ def prefix_buyers_raw(spark: SparkSession, source: str, prefix: str = "+1") -> D
 
 def load_countries(spark: SparkSession, source: str) -> DataFrame:
     """The countries table after one load of the list into an empty table."""
-    store = _fresh_store(spark, "countries")
+    store = fresh_store(spark, "countries")
     pipeline.load_lookup(store, "countries", readers.read_lists(spark, source)["countries"])
     return store.read(SHOP_NS, "countries", schemas.COUNTRIES)
 
 
 def load_colors(spark: SparkSession, source: str) -> DataFrame:
     """The colours table after one load of the list into an empty table."""
-    store = _fresh_store(spark, "colors")
+    store = fresh_store(spark, "colors")
     pipeline.load_lookup(store, "colors", readers.read_lists(spark, source)["colors"])
     return store.read(SHOP_NS, "colors", schemas.COLORS)
 
@@ -166,7 +166,7 @@ def _brands_with_country(store: TableStore) -> DataFrame:
 def load_brands(spark: SparkSession, source: str) -> DataFrame:
     """Brands after one lenient load: entries without a country skipped."""
     lists = readers.read_lists(spark, source)
-    store = _fresh_store(spark, "brands")
+    store = fresh_store(spark, "brands")
     pipeline.load_lookup(store, "countries", lists["countries"])
     pipeline.load_brand_list(store, lists["brands"])
     return _brands_with_country(store)
@@ -175,7 +175,7 @@ def load_brands(spark: SparkSession, source: str) -> DataFrame:
 def load_brands_strict(spark: SparkSession, source: str) -> DataFrame:
     """Entries that fail the strict brand load (empty when it succeeds)."""
     lists = readers.read_lists(spark, source)
-    store = _fresh_store(spark, "brands-strict")
+    store = fresh_store(spark, "brands-strict")
     pipeline.load_lookup(store, "countries", lists["countries"])
     try:
         pipeline.load_brand_list(store, lists["brands"], strict=True)
@@ -186,14 +186,14 @@ def load_brands_strict(spark: SparkSession, source: str) -> DataFrame:
 
 def load_customers(spark: SparkSession, source: str) -> DataFrame:
     """Customers after one load of the landed raw rows into an empty table."""
-    store = _fresh_store(spark, "customers")
+    store = fresh_store(spark, "customers")
     pipeline.load_tables(store, landed_raw(spark, source), None, only={"customers"})
     return store.read(SHOP_NS, "customers", schemas.CUSTOMERS).select("customer_id", "person_name", "phone")
 
 
 def load_car_models(spark: SparkSession, source: str) -> DataFrame:
     """Models after one load (countries and brands first) into empty tables."""
-    store = _fresh_store(spark, "models")
+    store = fresh_store(spark, "models")
     pipeline.load_tables(store, landed_raw(spark, source), readers.read_lists(spark, source),
                          only={"countries", "brands", "car_models"})
     models = store.read(SHOP_NS, "car_models", schemas.CAR_MODELS)
@@ -218,11 +218,16 @@ def normalize_car_shop(spark: SparkSession, source: str) -> DataFrame:
     return pipeline.flat_sales(tables["sales"], tables)
 
 
+def resolved_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Landed raw rows resolved against the loaded dimensions, with the
+    reason a row is dropped (NULL when it loads)."""
+    store = normalized_store(spark, source)
+    return dimensions.match_sales(pipeline.read_raw(store), pipeline.read_shop(store))
+
+
 def dropped_sale_rows(spark: SparkSession, source: str) -> DataFrame:
     """Landed raw rows the sales load drops, with the reason."""
-    tables = shop_tables(spark, source)
-    raw = landed_raw(spark, source)
-    resolved = dimensions.match_sales(raw, tables)
+    resolved = resolved_rows(spark, source)
     return resolved.filter(F.col("reason").isNotNull()).select("id", "auto", "brand", "color", "reason")
 
 
@@ -266,7 +271,7 @@ def land_and_report_raw(spark: SparkSession, source: str, year: int = 2022, pref
     """
     results = {} if results is None else results
     lists = readers.read_lists(spark, source)
-    store = _fresh_store(spark, "flat")
+    store = fresh_store(spark, "flat")
     pipeline.land(store, readers.read_feed(spark, source))
     pipeline.load_lookup(store, "countries", lists["countries"])
     pipeline.load_lookup(store, "colors", lists["colors"])
@@ -289,7 +294,7 @@ def normalize_and_report(spark: SparkSession, source: str, year: int = 2022, pre
     """The normalised version end to end: land, normalise into empty tables,
     six reports; the mean price by brand and year is returned."""
     results = {} if results is None else results
-    store = _fresh_store(spark, "normalized-report")
+    store = fresh_store(spark, "normalized-report")
     pipeline.land(store, readers.read_feed(spark, source))
     pipeline.normalize(store, readers.read_lists(spark, source))
     tables = pipeline.read_shop(store)
