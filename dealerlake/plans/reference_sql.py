@@ -137,3 +137,331 @@ SELECT s.id AS source_id, row_number() OVER (ORDER BY s.id) AS sale_id, c.person
        m.gasoline_consumption, s.price, s.date AS sale_date, s.discount
 FROM shop_sales s JOIN shop_customers c ON c.phone = s.phone
 JOIN shop_models m ON m.brand = s.brand AND m.model_name = s.model_name"""
+
+# ---------------------------------------------------------------- feed checks
+
+_REQUIRED = ["id", "auto", "price", "date", "person_name", "phone", "discount"]
+
+CONFORM_RAW_SCHEMA_SQL = "\nUNION ALL\n".join(
+    [f"SELECT id, received_at, '{c}' AS column_name, 'missing' AS problem FROM car_sale_rows WHERE {c} IS NULL"
+     for c in _REQUIRED]
+    + ["SELECT id, received_at, 'price', 'overflow' FROM car_sale_rows WHERE abs(price) >= 100000000",
+       "SELECT id, received_at, 'discount', 'overflow' FROM car_sale_rows WHERE abs(discount) >= 100"])
+
+CHECK_NOT_NULL_RAW_SQL = """
+SELECT id, received_at, null_columns FROM (
+  SELECT id, received_at, list_filter([""" + ", ".join(
+    f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in _REQUIRED) + """], lambda x: x IS NOT NULL) AS null_columns
+  FROM car_sale_rows)
+WHERE len(null_columns) > 0"""
+
+CHECK_UNIQUE_RAW_IDS_SQL = """
+SELECT c.id, c.copies, v.versions, c.first_received, c.last_received
+FROM (SELECT id, count(*) AS copies, min(received_at) AS first_received, max(received_at) AS last_received
+      FROM car_sale_rows GROUP BY id HAVING count(*) > 1) c
+JOIN (SELECT id, count(*) AS versions FROM (
+        SELECT DISTINCT id, auto, gasoline_consumption, price, date, person_name, phone, discount, brand_origin
+        FROM car_sale_rows) GROUP BY id) v
+  ON v.id IS NOT DISTINCT FROM c.id"""
+
+PARSE_VEHICLE_LABELS_CLEAN_SQL = "WITH" + PARSED_ROWS_SQL + """
+SELECT id, auto, brand,
+       CASE WHEN auto = '' THEN NULL
+            WHEN strpos(auto, ' ') = 0 THEN ''
+            ELSE trim(split_part(substr(auto, strpos(auto, ' ') + 1), ',', 1), ' ') END AS model_name,
+       color
+FROM parsed"""
+
+# ---------------------------------------------------------------- dimension loads (keys dense in natural-key order)
+
+LOAD_BRANDS_SQL = "WITH" + NORMALISED_ROWS_SQL + """
+SELECT row_number() OVER (ORDER BY name) AS brand_id, name, country_name AS country FROM shop_brands"""
+
+LOAD_BRANDS_STRICT_SQL = """
+SELECT list_pos, name, country_name FROM brand_list
+WHERE country_name NOT IN (SELECT name FROM country_list)"""
+
+LOAD_CUSTOMERS_SQL = "WITH" + NORMALISED_ROWS_SQL + """
+SELECT row_number() OVER (ORDER BY phone) AS customer_id, person_name, phone FROM shop_customers"""
+
+LOAD_CAR_MODELS_SQL = "WITH" + NORMALISED_ROWS_SQL + """
+SELECT row_number() OVER (ORDER BY brand, model_name) AS model_id, brand, model_name, gasoline_consumption
+FROM shop_models"""
+
+LOAD_SALES_SQL = "WITH" + NORMALISED_ROWS_SQL + """
+SELECT id AS source_id, row_number() OVER (ORDER BY id) AS sale_id, phone, brand, model_name, color, price,
+       date AS sale_date, discount
+FROM shop_sales"""
+
+DROPPED_SALE_ROWS_SQL = "WITH" + NORMALISED_ROWS_SQL + """
+SELECT id, auto, brand, color,
+       CASE WHEN brand NOT IN (SELECT name FROM shop_brands) THEN 'unknown_brand' ELSE 'unknown_color' END AS reason
+FROM parsed
+WHERE brand NOT IN (SELECT name FROM shop_brands) OR color NOT IN (SELECT name FROM shop_colors)"""
+
+# ---------------------------------------------------------------- feed plus legacy export
+
+LEGACY_LANDED_ROWS_SQL = LANDED_ROWS_SQL + """,
+both_landed AS (
+  SELECT id, auto, gasoline_consumption, price, date, person_name, phone, discount, brand_origin FROM landed
+  UNION ALL
+  SELECT id, auto, gasoline_consumption, price, date, person_name, phone, CAST(0 AS DECIMAL(3,1)), NULL
+  FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY auto, price, date, person_name, phone,
+                                     gasoline_consumption NULLS FIRST) AS rn
+        FROM legacy_sale_rows WHERE id NOT IN (SELECT id FROM landed))
+  WHERE rn = 1)"""
+
+INGEST_LEGACY_SALES_SQL = "WITH" + LEGACY_LANDED_ROWS_SQL + """
+SELECT * FROM both_landed"""
+
+# The normalised layer built from feed plus legacy export.
+LEGACY_NORMALISED_ROWS_SQL = NORMALISED_ROWS_SQL.replace(
+    "FROM landed)", "FROM both_landed)").replace(
+    "row_number() OVER (PARTITION BY phone ORDER BY id) AS rn FROM landed",
+    "row_number() OVER (PARTITION BY phone ORDER BY id) AS rn FROM both_landed").replace(
+    LANDED_ROWS_SQL, LEGACY_LANDED_ROWS_SQL)
+
+CHECK_SALE_RANGES_SQL = "WITH" + LEGACY_NORMALISED_ROWS_SQL + """
+SELECT id AS source_id, price, discount, 'price' AS rule FROM shop_sales
+WHERE NOT (price > 0 AND price < 10000000)
+UNION ALL
+SELECT id, price, discount, 'discount' FROM shop_sales WHERE NOT (discount >= 0 AND discount <= 100)"""
+
+CHECK_TEXT_LENGTHS_SQL = "WITH" + LEGACY_NORMALISED_ROWS_SQL + """
+SELECT DISTINCT * FROM (
+  SELECT 'customers' AS table_name, 'person_name' AS column_name, person_name AS value,
+         CAST(length(person_name) AS INTEGER) AS length FROM shop_customers WHERE length(person_name) > 100
+  UNION ALL SELECT 'customers', 'phone', phone, length(phone) FROM shop_customers WHERE length(phone) > 50
+  UNION ALL SELECT 'car_models', 'model_name', model_name, length(model_name) FROM shop_models
+            WHERE length(model_name) > 100
+  UNION ALL SELECT 'colors', 'name', name, length(name) FROM shop_colors WHERE length(name) > 30
+  UNION ALL SELECT 'brands', 'name', name, length(name) FROM shop_brands WHERE length(name) > 50
+  UNION ALL SELECT 'countries', 'name', name, length(name) FROM (SELECT DISTINCT name FROM country_list)
+            WHERE length(name) > 50)"""
+
+NORMALIZE_WITH_LEGACY_SQL = "WITH" + LEGACY_NORMALISED_ROWS_SQL + """
+SELECT * FROM (
+  SELECT 'customers' AS table_name, 'text_length' AS rule,
+         count(*) FILTER (WHERE length(person_name) > 100 OR length(phone) > 50) AS violations FROM shop_customers
+  UNION ALL SELECT 'car_models', 'text_length', count(*) FILTER (WHERE length(model_name) > 100) FROM shop_models
+  UNION ALL SELECT 'sales', 'price_range', count(*) FILTER (WHERE NOT (price > 0 AND price < 10000000))
+            FROM shop_sales
+  UNION ALL SELECT 'sales', 'discount_range', count(*) FILTER (WHERE NOT (discount >= 0 AND discount <= 100))
+            FROM shop_sales)
+WHERE violations > 0"""
+
+ASSIGN_CUSTOMER_KEYS_SQL = "WITH" + LANDED_ROWS_SQL + """
+SELECT phone, (SELECT coalesce(max(customer_id), 0) FROM stored_customers) + row_number() OVER (ORDER BY phone)
+         AS customer_id
+FROM (SELECT DISTINCT phone FROM landed WHERE phone NOT IN (SELECT phone FROM stored_customers))"""
+
+DAILY_INGEST_COUNTS_SQL = "WITH" + LANDED_ROWS_SQL + """
+SELECT a.received_date, a.received, a.invalid, a.received - a.invalid - coalesce(l.landed, 0) AS repeats,
+       coalesce(l.landed, 0) AS landed
+FROM (SELECT CAST(received_at AS DATE) AS received_date, count(*) AS received,
+             count(*) FILTER (WHERE id IS NULL OR auto IS NULL OR price IS NULL OR date IS NULL
+                              OR person_name IS NULL OR phone IS NULL OR discount IS NULL
+                              OR abs(price) >= 100000000 OR abs(discount) >= 100) AS invalid
+      FROM car_sale_rows GROUP BY 1) a
+LEFT JOIN (SELECT CAST(received_at AS DATE) AS received_date, count(*) AS landed FROM landed GROUP BY 1) l
+  ON l.received_date IS NOT DISTINCT FROM a.received_date"""
+
+LOAD_RECONCILIATION_SQL = "WITH" + NORMALISED_ROWS_SQL + """,
+counts AS (
+  SELECT (SELECT count(*) FROM car_sale_rows) AS received,
+         (SELECT count(*) FROM car_sale_rows
+          WHERE id IS NULL OR auto IS NULL OR price IS NULL OR date IS NULL OR person_name IS NULL
+             OR phone IS NULL OR discount IS NULL OR abs(price) >= 100000000 OR abs(discount) >= 100) AS invalid,
+         (SELECT count(*) FROM landed) AS landed,
+         (SELECT count(*) FROM shop_sales) AS loaded,
+         (SELECT count(*) FROM parsed WHERE brand NOT IN (SELECT name FROM shop_brands)) AS unknown_brand,
+         (SELECT count(*) FROM parsed WHERE brand IN (SELECT name FROM shop_brands)
+                                        AND color NOT IN (SELECT name FROM shop_colors)) AS unknown_color)
+SELECT 'received' AS stage, received AS row_count FROM counts
+UNION ALL SELECT 'invalid', invalid FROM counts
+UNION ALL SELECT 'repeat_skipped', received - invalid - landed FROM counts
+UNION ALL SELECT 'landed', landed FROM counts
+UNION ALL SELECT 'loaded', loaded FROM counts
+UNION ALL SELECT 'dropped_unknown_brand', unknown_brand FROM counts
+UNION ALL SELECT 'dropped_unknown_color', unknown_color FROM counts"""
+
+REPORT_DRIFT_RAW_VS_NORM_SQL = "WITH" + NORMALISED_ROWS_SQL + f""",
+flat AS (SELECT split_part(auto, ' ', 1) AS brand, CAST(year(date) AS INTEGER) AS year,
+                {_mean(_CENTS)} AS raw_avg, count(*) AS raw_rows FROM landed GROUP BY 1, 2),
+norm AS (SELECT brand, CAST(year(date) AS INTEGER) AS year, {_mean(_CENTS)} AS norm_avg, count(*) AS norm_rows
+         FROM shop_sales GROUP BY 1, 2)
+SELECT coalesce(f.brand, n.brand) AS brand, coalesce(f.year, n.year) AS year, f.raw_avg, n.norm_avg,
+       coalesce(f.raw_rows, 0) AS raw_rows, coalesce(n.norm_rows, 0) AS norm_rows,
+       coalesce(f.raw_avg = n.norm_avg, false) AS same
+FROM flat f FULL JOIN norm n ON f.brand = n.brand AND f.year = n.year"""
+
+# ---------------------------------------------------------------- analyses of landed rows
+
+ORIGIN_MISMATCH_SQL = "WITH" + NORMALISED_ROWS_SQL + """
+SELECT p.brand, p.brand_origin AS recorded_origin, b.country_name AS listed_country, count(*) AS rows
+FROM parsed p JOIN shop_brands b ON b.name = p.brand
+WHERE p.brand_origin IS DISTINCT FROM b.country_name GROUP BY 1, 2, 3"""
+
+MONTHLY_PRICE_ALL_YEARS_SQL = "WITH" + LANDED_ROWS_SQL + f"""
+SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, count(*) AS rows,
+       {_mean(_CENTS)} AS price_avg
+FROM landed GROUP BY 1, 2 ORDER BY 1, 2"""
+
+LATE_ARRIVALS_REPORT_SQL = """
+SELECT CAST(date_trunc('month', received_at) AS DATE) AS received_month, count(*) AS rows,
+       count(*) FILTER (WHERE CAST(received_at AS DATE) - date > 30) AS late_rows,
+       count(*) FILTER (WHERE CAST(received_at AS DATE) - date < 0) AS early_rows,
+       CAST(max(CAST(received_at AS DATE) - date) AS INTEGER) AS max_lag
+FROM car_sale_rows GROUP BY 1"""
+
+CUSTOMER_CARS_BY_PHONE_SQL = "WITH" + LANDED_ROWS_SQL + """
+SELECT phone, arg_min(person_name, id) AS person_name, count(*) AS sale_count,
+       string_agg(auto, ', ' ORDER BY auto) AS cars
+FROM landed GROUP BY phone ORDER BY phone"""
+
+NAMESAKE_NAMES_SQL = "WITH" + LANDED_ROWS_SQL + """
+SELECT person_name, count(DISTINCT phone) AS phones, count(*) AS rows,
+       list(DISTINCT phone ORDER BY phone) AS phone_list
+FROM landed GROUP BY person_name HAVING count(DISTINCT phone) >= 2"""
+
+SHARED_PHONES_SQL = "WITH" + LANDED_ROWS_SQL + """
+SELECT phone, count(DISTINCT person_name) AS names, arg_min(person_name, id) AS kept_name,
+       list(DISTINCT person_name ORDER BY person_name) AS name_list
+FROM landed GROUP BY phone HAVING count(DISTINCT person_name) >= 2"""
+
+CONFLICTING_CONSUMPTION_MODELS_SQL = "WITH" + NORMALISED_ROWS_SQL + """,
+listed AS (SELECT * FROM parsed WHERE brand IN (SELECT name FROM shop_brands))
+SELECT l.brand, l.model_name,
+       count(DISTINCT l.gasoline_consumption) + max(CASE WHEN l.gasoline_consumption IS NULL THEN 1 ELSE 0 END)
+         AS distinct_values,
+       m.gasoline_consumption AS kept,
+       count(*) FILTER (WHERE l.gasoline_consumption IS NULL) AS null_rows,
+       min(l.gasoline_consumption) AS min_value, max(l.gasoline_consumption) AS max_value
+FROM listed l JOIN shop_models m ON m.brand = l.brand AND m.model_name = l.model_name
+GROUP BY l.brand, l.model_name, m.gasoline_consumption
+HAVING count(DISTINCT l.gasoline_consumption) + max(CASE WHEN l.gasoline_consumption IS NULL THEN 1 ELSE 0 END) >= 2"""
+
+UNKNOWN_BRAND_LABELS_SQL = "WITH" + NORMALISED_ROWS_SQL + """
+SELECT brand, count(*) AS rows, count(DISTINCT auto) AS labels, min(date) AS first_date, max(date) AS last_date
+FROM parsed WHERE brand NOT IN (SELECT name FROM shop_brands) GROUP BY brand"""
+
+UNKNOWN_COLORS_SQL = "WITH" + NORMALISED_ROWS_SQL + """
+SELECT color, count(*) AS rows, min(auto) AS example_label
+FROM parsed WHERE brand IN (SELECT name FROM shop_brands) AND color NOT IN (SELECT name FROM shop_colors)
+GROUP BY color"""
+
+PHONE_DIGIT_DUPLICATES_SQL = "WITH" + LANDED_ROWS_SQL + """
+SELECT regexp_replace(phone, '[^0-9]', '', 'g') AS digits, count(DISTINCT phone) AS variants, count(*) AS rows,
+       list(DISTINCT phone ORDER BY phone) AS phone_list
+FROM landed WHERE regexp_replace(phone, '[^0-9]', '', 'g') <> ''
+GROUP BY 1 HAVING count(DISTINCT phone) >= 2"""
+
+LEGACY_ID_CONFLICTS_SQL = "WITH" + LANDED_ROWS_SQL + """
+SELECT g.id, list_filter([""" + ", ".join(
+    f"CASE WHEN g.{c} IS DISTINCT FROM f.{c} THEN '{c}' END"
+    for c in ["auto", "gasoline_consumption", "price", "date", "person_name", "phone"]) + """], lambda x: x IS NOT NULL)
+         AS differing_columns
+FROM legacy_sale_rows g JOIN landed f ON f.id = g.id"""
+
+STORED_NAME_CONFLICTS_SQL = "WITH" + LANDED_ROWS_SQL + """
+SELECT s.customer_id, s.phone, s.person_name AS stored_name,
+       list(DISTINCT l.person_name ORDER BY l.person_name) AS raw_names, count(*) AS rows
+FROM stored_customers s JOIN landed l ON l.phone = s.phone AND l.person_name <> s.person_name
+GROUP BY 1, 2, 3"""
+
+INACTIVE_STORED_CUSTOMERS_SQL = "WITH" + LANDED_ROWS_SQL + """
+SELECT customer_id, person_name, phone, created_at FROM stored_customers
+WHERE phone NOT IN (SELECT phone FROM landed)"""
+
+# ---------------------------------------------------------------- analyses of loaded sales
+
+ELECTRIC_SHARE_BY_BRAND_SQL = "WITH" + NORMALISED_ROWS_SQL + f""",
+per_brand AS (
+  SELECT b.name AS brand,
+         (SELECT count(*) FROM shop_models m WHERE m.brand = b.name) AS models,
+         (SELECT count(*) FROM shop_models m WHERE m.brand = b.name AND m.gasoline_consumption IS NULL)
+           AS electric_models,
+         (SELECT count(*) FROM shop_sales s WHERE s.brand = b.name) AS sales,
+         (SELECT count(*) FROM shop_sales s JOIN shop_models m ON m.brand = s.brand AND m.model_name = s.model_name
+          WHERE s.brand = b.name AND m.gasoline_consumption IS NULL) AS electric_sales
+  FROM shop_brands b)
+SELECT brand, models, electric_models, {_pct('electric_models', 'models')} AS model_pct,
+       sales, electric_sales, {_pct('electric_sales', 'sales')} AS sales_pct
+FROM per_brand"""
+
+DISCOUNT_BY_BRAND_SQL = "WITH" + NORMALISED_ROWS_SQL + f"""
+SELECT brand, CAST(year(date) AS INTEGER) AS year, count(*) AS sales,
+       count(*) FILTER (WHERE discount > 0) AS discounted_sales,
+       CAST((2 * sum(CAST(discount * 10 AS HUGEINT)) * 10 + count(*)) // (2 * count(*)) * 0.01 AS DECIMAL(18,2))
+         AS avg_discount,
+       max(discount) AS max_discount,
+       CAST(sum({_LIST_CENTS} - {_CENTS}) * 0.01 AS DECIMAL(20,2)) AS discount_given
+FROM shop_sales GROUP BY 1, 2"""
+
+COLOR_POPULARITY_SQL = "WITH" + NORMALISED_ROWS_SQL + f""",
+per_color AS (SELECT color, CAST(year(date) AS INTEGER) AS year, count(*) AS sales,
+                     sum({_CENTS}) AS cents FROM shop_sales GROUP BY 1, 2),
+per_year AS (SELECT year, sum(sales) AS year_sales FROM per_color GROUP BY year)
+SELECT c.color, c.year, c.sales, {_pct('c.sales', 'y.year_sales')} AS share_pct,
+       CAST((2 * c.cents + c.sales) // (2 * c.sales) * 0.01 AS DECIMAL(18,2)) AS avg_price
+FROM per_color c JOIN per_year y ON y.year = c.year"""
+
+MODEL_CATALOG_SQL = "WITH" + NORMALISED_ROWS_SQL + """
+SELECT m.brand, m.model_name, m.gasoline_consumption, m.gasoline_consumption IS NULL AS is_electric,
+       count(s.id) AS sales, CAST(coalesce(sum(s.price), 0) AS DECIMAL(20,2)) AS revenue,
+       min(s.date) AS first_sale, max(s.date) AS last_sale
+FROM shop_models m LEFT JOIN shop_sales s ON s.brand = m.brand AND s.model_name = m.model_name
+GROUP BY 1, 2, 3"""
+
+TOP_MODELS_BY_REVENUE_SQL = "WITH" + NORMALISED_ROWS_SQL + """
+SELECT year, brand, model_name, revenue, sales, rank FROM (
+  SELECT year, brand, model_name, revenue, sales,
+         CAST(rank() OVER (PARTITION BY year ORDER BY revenue DESC) AS INTEGER) AS rank
+  FROM (SELECT CAST(year(date) AS INTEGER) AS year, brand, model_name,
+               CAST(sum(price) AS DECIMAL(20,2)) AS revenue, count(*) AS sales
+        FROM shop_sales GROUP BY 1, 2, 3))
+WHERE rank <= 10"""
+
+CUSTOMER_PURCHASE_SUMMARY_SQL = "WITH" + NORMALISED_ROWS_SQL + f"""
+SELECT s.phone, c.person_name, count(*) AS sales, CAST(sum(s.price) AS DECIMAL(20,2)) AS total_paid,
+       {_mean('CAST(s.price * 100 AS HUGEINT)')} AS avg_paid, min(s.date) AS first_sale, max(s.date) AS last_sale,
+       count(DISTINCT (s.brand, s.model_name)) AS distinct_models
+FROM shop_sales s JOIN shop_customers c ON c.phone = s.phone GROUP BY 1, 2"""
+
+REPEAT_BUYERS_SQL = "WITH" + NORMALISED_ROWS_SQL + """
+SELECT s.phone, c.person_name, count(*) AS sales, min(s.date) AS first_sale, max(s.date) AS last_sale,
+       CAST(max(s.date) - min(s.date) AS INTEGER) AS span_days
+FROM shop_sales s JOIN shop_customers c ON c.phone = s.phone GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+PHONE_PREFIX_BUYER_COUNTS_SQL = "WITH" + NORMALISED_ROWS_SQL + """,
+codes AS (
+  SELECT CASE WHEN starts_with(phone, '+') THEN regexp_extract(phone, '^\\+([0-9]*)', 1) END AS calling_code,
+         1 AS s, 0 AS c FROM landed
+  UNION ALL
+  SELECT CASE WHEN starts_with(phone, '+') THEN regexp_extract(phone, '^\\+([0-9]*)', 1) END, 0, 1
+  FROM shop_customers)
+SELECT calling_code, CAST(sum(s) AS BIGINT) AS sale_rows, CAST(sum(c) AS BIGINT) AS customers
+FROM codes GROUP BY 1"""
+
+# ---------------------------------------------------------------- repeated loads
+
+NORMALIZE_RERUN_SKIP_LOADED_SQL = "WITH" + NORMALISED_ROWS_SQL + """,
+sizes AS (
+  SELECT 'countries' AS table_name, (SELECT count(DISTINCT name) FROM country_list) AS n, 1 AS k
+  UNION ALL SELECT 'colors', (SELECT count(*) FROM shop_colors), 1
+  UNION ALL SELECT 'brands', (SELECT count(*) FROM shop_brands), 1
+  UNION ALL SELECT 'customers', (SELECT count(*) FROM shop_customers), 1
+  UNION ALL SELECT 'car_models', (SELECT count(*) FROM shop_models), 1
+  UNION ALL SELECT 'sales', (SELECT count(*) FROM shop_sales), 2)
+SELECT table_name, n AS rows_after_first, n * k AS rows_after_second, n * k AS rows_after_third FROM sizes"""
+
+NORMALIZE_ONTO_STORED_CUSTOMERS_SQL = "WITH" + LANDED_ROWS_SQL + """,
+new_phones AS (
+  SELECT phone, person_name FROM (
+    SELECT phone, person_name, row_number() OVER (PARTITION BY phone ORDER BY id) AS rn FROM landed)
+  WHERE rn = 1 AND phone NOT IN (SELECT phone FROM stored_customers))
+SELECT customer_id, person_name, phone, true AS is_stored FROM stored_customers
+UNION ALL
+SELECT (SELECT max(customer_id) FROM stored_customers) + row_number() OVER (ORDER BY phone), person_name, phone,
+       false
+FROM new_phones"""
