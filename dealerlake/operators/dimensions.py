@@ -45,10 +45,11 @@ def new_brands(stored: DataFrame, brand_list: DataFrame, countries: DataFrame) -
     return insert_if_absent(stored, resolved, ["name"], [F.col("list_pos")])
 
 
-def new_customers(stored: DataFrame, raw: DataFrame) -> DataFrame:
-    """One customer per raw phone not yet stored, named from its lowest id."""
-    buyers = raw.select("phone", "person_name", "id")
-    return insert_if_absent(stored, buyers, ["phone"], [F.col("id")])
+def new_customers(stored: DataFrame, raw: DataFrame, first_by: tuple[str, ...] = ("id",)) -> DataFrame:
+    """One customer per raw phone not yet stored, named from its first row
+    under ``first_by`` (the lowest id by default)."""
+    buyers = raw.select("phone", "person_name", *first_by)
+    return insert_if_absent(stored, buyers, ["phone"], [F.col(c) for c in first_by])
 
 
 def parsed_with_brand(raw: DataFrame, brands: DataFrame, clean_model: bool = False) -> DataFrame:
@@ -57,12 +58,14 @@ def parsed_with_brand(raw: DataFrame, brands: DataFrame, clean_model: bool = Fal
     return join_lookup(parse_labels(raw, clean_model=clean_model), lookup, "brand", "left")
 
 
-def new_models(stored: DataFrame, raw: DataFrame, brands: DataFrame) -> DataFrame:
-    """One model per (listed brand, parsed model name), consumption from the
-    lowest raw id; pairs already stored are skipped."""
+def new_models(stored: DataFrame, raw: DataFrame, brands: DataFrame,
+               first_by: tuple[str, ...] = ("id",)) -> DataFrame:
+    """One model per (listed brand, parsed model name), consumption from its
+    first row under ``first_by`` (the lowest id by default); pairs already
+    stored are skipped."""
     rows = (parsed_with_brand(raw, brands).filter(F.col("brand_id").isNotNull())
-            .select("brand_id", "model_name", "gasoline_consumption", "id"))
-    return insert_if_absent(stored, rows, ["brand_id", "model_name"], [F.col("id")])
+            .select("brand_id", "model_name", "gasoline_consumption", *first_by))
+    return insert_if_absent(stored, rows, ["brand_id", "model_name"], [F.col(c) for c in first_by])
 
 
 def match_sales(raw: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:

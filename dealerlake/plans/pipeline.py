@@ -108,11 +108,13 @@ def _keyed(rows: DataFrame, table: str, order: list[str], stored: DataFrame, loa
 
 def plan_load(store: TableStore, raw: DataFrame | None, lists: dict[str, DataFrame] | None,
               skip_loaded: bool = False, load_ts: dt.datetime | None = None,
-              only: set[str] | None = None) -> ShopLoad:
+              only: set[str] | None = None, first_by: tuple[str, ...] = ("id",)) -> ShopLoad:
     """Compute, but do not write, every row one normalising load adds.
 
     ``only`` restricts the load to some tables; the others are taken as
     stored. Parents must be stored already or be loaded in the same call.
+    ``first_by`` orders the raw rows that compete for a new customer's name
+    or a new model's consumption (lowest id by default).
     """
     load_ts = load_ts or load_time()
     only = set(schemas.SHOP_TABLES) if only is None else set(only)
@@ -135,10 +137,10 @@ def plan_load(store: TableStore, raw: DataFrame | None, lists: dict[str, DataFra
         rows = dimensions.new_brands(stored["brands"], lists["brands"], full("countries"))
         new["brands"] = _keyed(rows.select("name", "country_id"), "brands", ["name"], stored["brands"], load_ts)
     if "customers" in only:
-        rows = dimensions.new_customers(stored["customers"], raw).select("phone", "person_name")
+        rows = dimensions.new_customers(stored["customers"], raw, first_by).select("phone", "person_name")
         new["customers"] = _keyed(rows, "customers", ["phone"], stored["customers"], load_ts)
     if "car_models" in only:
-        rows = dimensions.new_models(stored["car_models"], raw, full("brands"))
+        rows = dimensions.new_models(stored["car_models"], raw, full("brands"), first_by)
         new["car_models"] = _keyed(rows.select("brand_id", "model_name", "gasoline_consumption"), "car_models",
                                    ["brand_id", "model_name"], stored["car_models"], load_ts)
 
@@ -178,12 +180,12 @@ def write_load(store: TableStore, load: ShopLoad) -> None:
 
 def load_tables(store: TableStore, raw: DataFrame | None, lists: dict[str, DataFrame] | None,
                 only: set[str] | None = None, skip_loaded: bool = False,
-                load_ts: dt.datetime | None = None) -> ShopLoad:
+                load_ts: dt.datetime | None = None, first_by: tuple[str, ...] = ("id",)) -> ShopLoad:
     """Plan, check and write a load of some or all normalised tables.
 
     Raises :class:`LoadRejected`, with nothing written, when any check fails.
     """
-    load = plan_load(store, raw, lists, skip_loaded=skip_loaded, load_ts=load_ts, only=only)
+    load = plan_load(store, raw, lists, skip_loaded=skip_loaded, load_ts=load_ts, only=only, first_by=first_by)
     violations = load_violations(load).checkpoint(eager=True)
     found = violations.collect()
     if found:

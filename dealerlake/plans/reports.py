@@ -24,7 +24,7 @@ from dealerlake.functions.money import exact_mean, list_price, percentage, round
 # ---------------------------------------------------------------- helpers
 
 
-def _year_range(date_col: str, year: int):
+def year_range(date_col: str, year: int):
     """A half-open date range; unlike ``year(d) = y`` it reaches the scan."""
     return (F.col(date_col) >= F.lit(dt.date(year, 1, 1))) & (F.col(date_col) < F.lit(dt.date(year + 1, 1, 1)))
 
@@ -65,7 +65,7 @@ def monthly_price_raw(raw: DataFrame, year: int = 2022) -> DataFrame:
 
 
 def _monthly(rows: DataFrame, date_col: str, year: int) -> DataFrame:
-    return (rows.filter(_year_range(date_col, year))
+    return (rows.filter(year_range(date_col, year))
             .groupBy(F.month(date_col).alias("month"), F.year(date_col).alias("year"))
             .agg(exact_mean(F.sum("price"), F.count("price")).alias("price_avg"))
             .orderBy("month"))
