@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealerlake.operators.keys import join_lookup
 from dealerlake.sources import schemas
 
 PRICE_LOW = 0
@@ -43,6 +44,14 @@ def text_length_rules(table: str) -> dict[str, int]:
 def row_rule_counts(table: str, rows: DataFrame) -> DataFrame:
     """Counts of row-level violations of one table in a single aggregate:
     not-null, text length, and for sales the price and discount ranges."""
+    counts = row_rule_exprs(table, rows)
+    agg = rows.agg(*[v.alias(k) for k, v in counts.items()])
+    stack = ", ".join(f"'{k}', `{k}`" for k in counts)
+    return agg.selectExpr(f"'{table}' AS table_name", f"stack({len(counts)}, {stack}) AS (rule, violations)")
+
+
+def row_rule_exprs(table: str, rows: DataFrame) -> dict[str, Column]:
+    """Aggregate expressions counting each row-level rule's violations."""
     schema = schemas.SHOP_TABLES[table]
     required = [f.name for f in schema.fields if not f.nullable and f.name in rows.columns]
     counts = {"not_null": F.count_if(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required]))}
@@ -53,9 +62,7 @@ def row_rule_counts(table: str, rows: DataFrame) -> DataFrame:
     if table == "sales":
         counts["price_range"] = F.count_if(price_rule_broken(F.col("price")))
         counts["discount_range"] = F.count_if(discount_rule_broken(F.col("discount")))
-    agg = rows.agg(*[v.alias(k) for k, v in counts.items()])
-    stack = ", ".join(f"'{k}', `{k}`" for k in counts)
-    return agg.selectExpr(f"'{table}' AS table_name", f"stack({len(counts)}, {stack}) AS (rule, violations)")
+    return counts
 
 
 def duplicate_keys(table: str, rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -82,8 +89,9 @@ def unique_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
 def orphans(child_table: str, child: DataFrame, reference: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Child rows whose reference is NULL or matches no parent key."""
     id_col = schemas.SHOP_KEYS[child_table][0]
-    parents = parent.select(F.col(parent_key).alias(reference)).distinct()
-    missing = child.join(parents, reference, "left_anti")
+    parent_table = next(p for c, r, p, _ in schemas.SHOP_REFERENCES if c == child_table and r == reference)
+    parents = parent.select(F.col(parent_key).alias(reference))
+    missing = join_lookup(child, parents, reference, "left_anti", bounded=parent_table in schemas.LIST_TABLES)
     return missing.select(F.lit(child_table).alias("child_table"), F.col(id_col).alias("child_key"),
                           F.lit(reference).alias("reference"), F.col(reference).cast("bigint").alias("missing_value"))
 

@@ -28,7 +28,8 @@ def new_colors(stored: DataFrame, color_list: DataFrame) -> DataFrame:
 def resolve_brand_countries(brand_list: DataFrame, countries: DataFrame, how: str = "inner") -> DataFrame:
     """brand_list entries with the stored country id of their country_name."""
     lookup = countries.select(F.col("name").alias("country_name"), "country_id")
-    return join_lookup(brand_list.select("list_pos", "name", "country_name"), lookup, "country_name", how)
+    return join_lookup(brand_list.select("list_pos", "name", "country_name"), lookup, "country_name", how,
+                       bounded=True)
 
 
 def missing_brand_countries(brand_list: DataFrame, countries: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def new_customers(stored: DataFrame, raw: DataFrame, first_by: tuple[str, ...] =
 def parsed_with_brand(raw: DataFrame, brands: DataFrame, clean_model: bool = False) -> DataFrame:
     """Parsed raw rows with the id of their brand; NULL for unknown brands."""
     lookup = brands.select(F.col("name").alias("brand"), "brand_id")
-    return join_lookup(parse_labels(raw, clean_model=clean_model), lookup, "brand", "left")
+    return join_lookup(parse_labels(raw, clean_model=clean_model), lookup, "brand", "left", bounded=True)
 
 
 def new_models(stored: DataFrame, raw: DataFrame, brands: DataFrame,
@@ -79,7 +80,7 @@ def match_sales(raw: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     that applies.
     """
     colors = tables["colors"].select(F.col("name").alias("color"), "color_id")
-    parsed = join_lookup(parsed_with_brand(raw, tables["brands"]), colors, "color", "left")
+    parsed = join_lookup(parsed_with_brand(raw, tables["brands"]), colors, "color", "left", bounded=True)
     known = F.col("brand_id").isNotNull() & F.col("color_id").isNotNull()
     models = tables["car_models"].select("brand_id", "model_name", "model_id")
     customers = tables["customers"].select("phone", "customer_id")
@@ -98,7 +99,8 @@ def listed_brands(brand_list: DataFrame, country_list: DataFrame) -> DataFrame:
     """(brand, country) as the lenient brand load resolves them from the
     lists alone: entries whose country is listed, lowest position per name."""
     countries = country_list.select(F.col("name").alias("country_name")).distinct()
-    resolved = join_lookup(brand_list.select("list_pos", "name", "country_name"), countries, "country_name")
+    resolved = join_lookup(brand_list.select("list_pos", "name", "country_name"), countries, "country_name",
+                           bounded=True)
     firsts = first_per_key(resolved, ["name"], [F.col("list_pos")])
     return firsts.select(F.col("name").alias("brand"), F.col("country_name").alias("country"))
 

@@ -10,6 +10,8 @@ single global window.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,16 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` and cut their lineage with a reliable checkpoint.
+
+    Every later use reads the checkpoint files in the cluster's shared
+    checkpoint folder, so all uses see the same rows and the loss of an
+    executor never forces a recomputation from the inputs.
+    """
+    return rows.checkpoint(eager=True)
+
+
 def first_per_key(rows: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """Keep the first row of each key under ``order`` (a total order)."""
     window = Window.partitionBy(*keys).orderBy(*order)
@@ -40,34 +52,54 @@ def max_key(stored: DataFrame, key: str) -> int:
     return int(value or 0)
 
 
+def max_keys(tables: dict[str, DataFrame], keys: dict[str, str]) -> dict[str, int]:
+    """Largest stored key of several tables in one job; 0 when empty."""
+    parts = [tables[t].agg(F.max(k).cast("bigint").alias("m")).select(F.lit(t).alias("t"), "m")
+             for t, k in keys.items()]
+    rows = reduce(DataFrame.unionByName, parts).collect()
+    return {r["t"]: int(r["m"] or 0) for r in rows}
+
+
 def assign_keys(new_rows: DataFrame, key: str, order: list[str], start_after: int) -> DataFrame:
     """Give ``new_rows`` keys ``start_after + 1 .. start_after + n`` in ``order``.
 
     ``order`` must be unique per row. Rows are range-partitioned and sorted on
     it; each partition numbers its rows and adds the count of all earlier
-    partitions. The numbering is materialised before use, because range
-    boundaries are sampled and must not be drawn twice. The result does not
-    depend on input order or partition count.
+    partitions. The numbered rows are materialised before use, because range
+    boundaries are sampled and must not be drawn twice. Partition sizes, one
+    row per partition, are the only thing brought to the driver. The result
+    does not depend on input order or partition count.
     """
     ranged = (new_rows.repartitionByRange(*order)
               .sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
-              .withColumn("_seq", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
-    # One row per partition: bounded by the partition count, safe to broadcast.
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = ranged.join(F.broadcast(offsets.select("_part", "_first", "_offset")), "_part")
-    position = F.col("_offset") + (F.col("_seq") - F.col("_first")) + F.lit(start_after + 1)
-    return numbered.withColumn(key, position.cast("bigint")).drop("_part", "_seq", "_first", "_offset")
+              .withColumn("_seq", F.monotonically_increasing_id()))
+    ranged = materialize(ranged)
+    sizes = sorted(tuple(r) for r in ranged.groupBy("_part")
+                   .agg(F.count(F.lit(1)).alias("n"), F.min("_seq").alias("first")).collect())
+    base, offsets = start_after + 1, []
+    for part, n, first in sizes:
+        offsets += [F.lit(part), F.lit(base - first)]
+        base += n
+    if not offsets:
+        return ranged.withColumn(key, F.lit(None).cast("bigint")).drop("_part", "_seq")
+    shift = F.element_at(F.create_map(*offsets), F.col("_part"))
+    return ranged.withColumn(key, (F.col("_seq") + shift).cast("bigint")).drop("_part", "_seq")
+
+
+def assign_keys_small(new_rows: DataFrame, key: str, order: list[str], start_after: int) -> DataFrame:
+    """:func:`assign_keys` for row sets with a fixed small bound (the lookup
+    lists): one sorted window, deterministic, nothing materialised."""
+    window = Window.orderBy(*order)
+    return new_rows.withColumn(key, (F.row_number().over(window) + F.lit(start_after)).cast("bigint"))
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, on, how: str = "inner",
-                limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                limit: int = BROADCAST_ROW_LIMIT, bounded: bool = False) -> DataFrame:
     """Join a lookup table, broadcasting it only when its row count is
     measured to be within ``limit``; otherwise a shuffle join, where adaptive
-    execution splits skewed keys."""
-    if lookup.count() <= limit:
+    execution splits skewed keys. ``bounded`` marks lookups built only from
+    the shop's fixed lists (a few dozen rows), which are broadcast as is."""
+    if bounded or lookup.count() <= limit:
         return facts.join(F.broadcast(lookup), on=on, how=how)
     return facts.join(lookup, on=on, how=how)

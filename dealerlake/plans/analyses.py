@@ -31,7 +31,8 @@ def _with_listed_brand(raw: DataFrame, lists: dict[str, DataFrame]) -> DataFrame
     """Parsed landed rows with the listed country of their brand (NULL when
     the brand is not listed)."""
     brands = dimensions.listed_brands(lists["brands"], lists["countries"])
-    return join_lookup(parse_labels(raw), brands.withColumnRenamed("country", "listed_country"), "brand", "left")
+    return join_lookup(parse_labels(raw), brands.withColumnRenamed("country", "listed_country"), "brand", "left",
+                       bounded=True)
 
 
 # ---------------------------------------------------------------- landed raw rows
@@ -136,7 +137,7 @@ def unknown_colors(spark: SparkSession, source: str) -> DataFrame:
     """Parsed colours on rows of listed brands that the colour list lacks."""
     lists = readers.read_lists(spark, source)
     rows = _with_listed_brand(jobs.landed_raw(spark, source), lists).filter(F.col("listed_country").isNotNull())
-    unknown = join_lookup(rows, dimensions.listed_colors(lists["colors"]), "color", "left_anti")
+    unknown = join_lookup(rows, dimensions.listed_colors(lists["colors"]), "color", "left_anti", bounded=True)
     return unknown.groupBy("color").agg(F.count(F.lit(1)).alias("rows"), F.min("auto").alias("example_label"))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealerlake.operators import constraints, dimensions, ingest
-from dealerlake.operators.keys import assign_keys, max_key
+from dealerlake.operators.keys import assign_keys, assign_keys_small, join_lookup, materialize, max_key, max_keys
 from dealerlake.sources import schemas
 from dealerlake.sources.store import RAW_NS, SHOP_NS, TableStore
 
@@ -57,16 +57,14 @@ def load_time() -> dt.datetime:
 def land(store: TableStore, batch: DataFrame) -> DataFrame:
     """Append the batch's new ids to the raw table and its invalid rows to
     the quarantine. Returns the rows landed by this call."""
-    store.create_if_absent(RAW_NS, "sales", schemas.RAW)
-    store.create_if_absent(RAW_NS, "quarantine", schemas.QUARANTINE)
     landed = store.read(RAW_NS, "sales", schemas.RAW)
     plan = ingest.land_batch(batch, landed)
     stored_q = store.read(RAW_NS, "quarantine", schemas.QUARANTINE)
     same = ((F.col("n.id").eqNullSafe(F.col("s.id"))) & F.col("n.received_at").eqNullSafe(F.col("s.received_at"))
             & (F.col("n.reason") == F.col("s.reason")))
     quarantine = plan.quarantine.alias("n").join(stored_q.alias("s"), same, "left_anti")
-    new_rows = plan.new_rows.select(*schemas.RAW_COLUMNS).checkpoint(eager=True)
-    quarantine = quarantine.checkpoint(eager=True)
+    new_rows = materialize(plan.new_rows.select(*schemas.RAW_COLUMNS))
+    quarantine = materialize(quarantine)
     store.append(RAW_NS, "sales", new_rows, schemas.RAW)
     store.append(RAW_NS, "quarantine", quarantine, schemas.QUARANTINE)
     return new_rows
@@ -92,15 +90,20 @@ class ShopLoad:
     resolved: DataFrame
     load_ts: dt.datetime
     stored: dict[str, DataFrame] = field(repr=False, default_factory=dict)
+    key_starts: dict[str, int] = field(default_factory=dict)
 
     def combined(self) -> dict[str, DataFrame]:
         """Stored plus new rows. Valid only until the new rows are written."""
         return {t: self.stored[t].unionByName(self.new[t]) for t in schemas.SHOP_TABLES}
 
 
-def _keyed(rows: DataFrame, table: str, order: list[str], stored: DataFrame, load_ts: dt.datetime) -> DataFrame:
+def _keyed(rows: DataFrame, table: str, order: list[str], stored: DataFrame, load_ts: dt.datetime,
+           starts: dict[str, int]) -> DataFrame:
     key = schemas.SHOP_KEYS[table][0]
-    keyed = assign_keys(rows, key, order, max_key(stored, key))
+    if table not in starts:
+        starts[table] = max_key(stored, key)
+    assign = assign_keys_small if table in schemas.LIST_TABLES else assign_keys
+    keyed = assign(rows, key, order, starts[table])
     columns = [f.name for f in schemas.SHOP_TABLES[table].fields]
     keyed = keyed.withColumn("created_at", F.lit(load_ts).cast("timestamp_ntz"))
     return keyed.select(*[F.col(c).cast(schemas.SHOP_TABLES[table][c].dataType) for c in columns])
@@ -119,57 +122,79 @@ def plan_load(store: TableStore, raw: DataFrame | None, lists: dict[str, DataFra
     load_ts = load_ts or load_time()
     only = set(schemas.SHOP_TABLES) if only is None else set(only)
     spark = store.spark
-    for table, schema in schemas.SHOP_TABLES.items():
-        store.create_if_absent(SHOP_NS, table, schema)
     stored = read_shop(store)
     new: dict[str, DataFrame] = {t: spark.createDataFrame([], s) for t, s in schemas.SHOP_TABLES.items()}
+    starts = max_keys({t: stored[t] for t in only}, {t: schemas.SHOP_KEYS[t][0] for t in only})
 
     def full(table: str) -> DataFrame:
         return stored[table] if table not in only else stored[table].unionByName(new[table])
 
     if "countries" in only:
         rows = dimensions.new_countries(stored["countries"], lists["countries"]).select("name")
-        new["countries"] = _keyed(rows, "countries", ["name"], stored["countries"], load_ts)
+        new["countries"] = _keyed(rows, "countries", ["name"], stored["countries"], load_ts, starts)
     if "colors" in only:
         rows = dimensions.new_colors(stored["colors"], lists["colors"]).select("name")
-        new["colors"] = _keyed(rows, "colors", ["name"], stored["colors"], load_ts)
+        new["colors"] = _keyed(rows, "colors", ["name"], stored["colors"], load_ts, starts)
     if "brands" in only:
         rows = dimensions.new_brands(stored["brands"], lists["brands"], full("countries"))
-        new["brands"] = _keyed(rows.select("name", "country_id"), "brands", ["name"], stored["brands"], load_ts)
+        new["brands"] = _keyed(rows.select("name", "country_id"), "brands", ["name"], stored["brands"], load_ts, starts)
     if "customers" in only:
         rows = dimensions.new_customers(stored["customers"], raw, first_by).select("phone", "person_name")
-        new["customers"] = _keyed(rows, "customers", ["phone"], stored["customers"], load_ts)
+        new["customers"] = _keyed(rows, "customers", ["phone"], stored["customers"], load_ts, starts)
     if "car_models" in only:
         rows = dimensions.new_models(stored["car_models"], raw, full("brands"), first_by)
         new["car_models"] = _keyed(rows.select("brand_id", "model_name", "gasoline_consumption"), "car_models",
-                                   ["brand_id", "model_name"], stored["car_models"], load_ts)
+                                   ["brand_id", "model_name"], stored["car_models"], load_ts, starts)
 
     resolved = None
     if "sales" in only:
         tables = {t: full(t) for t in schemas.SHOP_TABLES}
-        resolved = dimensions.match_sales(raw, tables).checkpoint(eager=True)
+        resolved = materialize(dimensions.match_sales(raw, tables))
         candidates = resolved.filter(F.col("reason").isNull())
         if skip_loaded:
             candidates = candidates.join(stored["sales"].select(F.col("source_id").alias("id")), "id", "left_anti")
         sales = candidates.select("id", "customer_id", "model_id", "color_id", "price",
                                   F.col("date").alias("sale_date"), "discount", F.col("id").alias("source_id"))
-        new["sales"] = _keyed(sales, "sales", ["id"], stored["sales"], load_ts)
-    return ShopLoad(new=new, resolved=resolved, load_ts=load_ts, stored=stored)
+        new["sales"] = _keyed(sales, "sales", ["id"], stored["sales"], load_ts, starts)
+    return ShopLoad(new=new, resolved=resolved, load_ts=load_ts, stored=stored, key_starts=starts)
 
 
 def load_violations(load: ShopLoad) -> DataFrame:
-    """(table_name, rule, violations) for every rule the new rows break:
-    not-null, text lengths and sale ranges (one aggregate per table), unique
-    keys over stored plus new rows, and references of new rows."""
+    """(table_name, rule, violations) for every rule the new rows break.
+
+    Only new rows are scanned in full. One aggregate per table counts
+    not-null, text-length and sale-range violations and key clashes among
+    the new rows (repeated generated or natural keys, generated keys not
+    above the stored maximum); a semi join finds natural keys already
+    stored, and an anti join per reference finds new rows whose parent is
+    neither stored nor new. New sale ids are not re-counted for repeats:
+    they come from one dense numbering above the stored maximum, and a
+    distinct count would shuffle every new sale once more.
+    """
     combined = load.combined()
-    rows = reduce(DataFrame.unionByName, [constraints.row_rule_counts(t, load.new[t]) for t in schemas.SHOP_TABLES])
-    unique = (constraints.unique_key_violations(combined)
-              .groupBy("table_name").agg(F.sum("copies").alias("violations"))
-              .select("table_name", F.lit("unique_key").alias("rule"), "violations"))
+    parts = []
+    for table, (id_col, natural) in schemas.SHOP_KEYS.items():
+        new = load.new[table]
+        counts = constraints.row_rule_exprs(table, new)
+        clash = F.count_if(F.col(id_col) <= F.lit(load.key_starts.get(table, 0)))
+        repeated = F.lit(0) if table == "sales" else F.count(F.lit(1)) - F.count_distinct(id_col)
+        if natural:
+            repeated = repeated + F.count(F.lit(1)) - F.count_distinct(*natural)
+        counts["unique_key"] = clash + repeated
+        agg = new.agg(*[v.cast("bigint").alias(k) for k, v in counts.items()])
+        stack = ", ".join(f"'{k}', `{k}`" for k in counts)
+        parts.append(agg.selectExpr(f"'{table}' AS table_name", f"stack({len(counts)}, {stack}) AS (rule, violations)"))
+        if natural:
+            taken = join_lookup(new, load.stored[table].select(*natural), natural, "left_semi",
+                                bounded=table in schemas.LIST_TABLES)
+            parts.append(taken.agg(F.count(F.lit(1)).alias("violations"))
+                         .select(F.lit(table).alias("table_name"), F.lit("unique_key").alias("rule"), "violations"))
     refs = (constraints.foreign_key_violations(combined, children=load.new)
             .groupBy(F.col("child_table").alias("table_name")).agg(F.count(F.lit(1)).alias("violations"))
             .select("table_name", F.lit("foreign_key").alias("rule"), "violations"))
-    return rows.unionByName(unique).unionByName(refs).filter(F.col("violations") > 0)
+    rules = reduce(DataFrame.unionByName, parts).unionByName(refs)
+    return (rules.groupBy("table_name", "rule").agg(F.sum("violations").cast("bigint").alias("violations"))
+            .filter(F.col("violations") > 0))
 
 
 def write_load(store: TableStore, load: ShopLoad) -> None:
@@ -186,7 +211,7 @@ def load_tables(store: TableStore, raw: DataFrame | None, lists: dict[str, DataF
     Raises :class:`LoadRejected`, with nothing written, when any check fails.
     """
     load = plan_load(store, raw, lists, skip_loaded=skip_loaded, load_ts=load_ts, only=only, first_by=first_by)
-    violations = load_violations(load).checkpoint(eager=True)
+    violations = materialize(load_violations(load))
     found = violations.collect()
     if found:
         raise LoadRejected(violations, [tuple(r) for r in found])
@@ -211,7 +236,7 @@ def load_lookup(store: TableStore, table: str, names: DataFrame, load_ts: dt.dat
     store.create_if_absent(SHOP_NS, table, schema)
     stored = store.read(SHOP_NS, table, schema)
     derive = dimensions.new_countries if table == "countries" else dimensions.new_colors
-    new = _keyed(derive(stored, names).select("name"), table, ["name"], stored, load_ts)
+    new = _keyed(derive(stored, names).select("name"), table, ["name"], stored, load_ts, {})
     _raise_if_broken(table, new)
     store.append(SHOP_NS, table, new, schema)
     return new
@@ -228,20 +253,20 @@ def load_brand_list(store: TableStore, brand_list: DataFrame, strict: bool = Fal
     store.create_if_absent(SHOP_NS, "brands", schemas.BRANDS)
     countries = store.read(SHOP_NS, "countries", schemas.COUNTRIES)
     if strict:
-        missing = dimensions.missing_brand_countries(brand_list, countries).checkpoint(eager=True)
+        missing = materialize(dimensions.missing_brand_countries(brand_list, countries))
         names = [r["name"] for r in missing.orderBy("list_pos").limit(20).collect()]
         if names:
             raise StrictBrandLoadFailed(missing, names)
     stored = store.read(SHOP_NS, "brands", schemas.BRANDS)
     new = _keyed(dimensions.new_brands(stored, brand_list, countries).select("name", "country_id"),
-                 "brands", ["name"], stored, load_ts)
+                 "brands", ["name"], stored, load_ts, {})
     _raise_if_broken("brands", new)
     store.append(SHOP_NS, "brands", new, schemas.BRANDS)
     return new
 
 
 def _raise_if_broken(table: str, new: DataFrame) -> None:
-    counts = constraints.row_rule_counts(table, new).filter(F.col("violations") > 0).checkpoint(eager=True)
+    counts = materialize(constraints.row_rule_counts(table, new).filter(F.col("violations") > 0))
     found = counts.collect()
     if found:
         raise LoadRejected(counts, [tuple(r) for r in found])

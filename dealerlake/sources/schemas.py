@@ -156,6 +156,10 @@ SHOP_KEYS = {
     "sales": ("sale_id", []),
 }
 
+# Tables filled only from the fixed lookup lists: their rows are bounded by
+# the lists' few dozen entries, so they are always safe to broadcast.
+LIST_TABLES = {"countries", "colors", "brands"}
+
 # Text limits of the normalised tables, in characters.
 TEXT_LIMITS = {
     ("customers", "person_name"): 100,

@@ -24,20 +24,28 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: set[str] = set()
 
     def path(self, namespace: str, table: str) -> str:
         return f"{self.root}/{namespace}/{table}"
 
     def create_if_absent(self, namespace: str, table: str, schema: StructType) -> None:
         """CREATE TABLE IF NOT EXISTS: an empty typed dataset, written once."""
+        if self.exists(namespace, table):
+            return
         self.spark.createDataFrame([], schema).write.mode("ignore").parquet(self.path(namespace, table))
+        self._known.add(self.path(namespace, table))
 
     def exists(self, namespace: str, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(namespace, table)).schema
+        path = self.path(namespace, table)
+        if path in self._known:
             return True
+        try:
+            self.spark.read.parquet(path).schema
         except AnalysisException:
             return False
+        self._known.add(path)
+        return True
 
     def read(self, namespace: str, table: str, schema: StructType) -> DataFrame:
         """The table's rows; an absent table reads as empty."""

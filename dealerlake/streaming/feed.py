@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from dealerlake.operators import ingest
+from dealerlake.operators.keys import materialize
 from dealerlake.plans import pipeline
 from dealerlake.sources import schemas
 from dealerlake.sources.store import RAW_NS, TableStore
@@ -70,7 +71,7 @@ def land_micro_batch(store: TableStore, batch: DataFrame, batch_id: int,
     landed = store.read(RAW_NS, "sales", STREAM_RAW)
     plan = ingest.land_batch(batch, landed)
     tagged = plan.new_rows.withColumn("landed_batch", F.lit(batch_id).cast("bigint"))
-    new_rows = tagged.select(*[f.name for f in STREAM_RAW.fields]).checkpoint(eager=True)
+    new_rows = materialize(tagged.select(*[f.name for f in STREAM_RAW.fields]))
     rows = batch_rows(store, batch_id).unionByName(new_rows)
     write_downstream = downstream(store, rows) if downstream else None
     store.append(RAW_NS, "sales", new_rows, STREAM_RAW)
@@ -129,7 +130,7 @@ def normalize_downstream(lists: dict[str, DataFrame]):
 
 
 def _raise_if_rejected(load: pipeline.ShopLoad) -> None:
-    violations = pipeline.load_violations(load).checkpoint(eager=True)
+    violations = materialize(pipeline.load_violations(load))
     found = violations.collect()
     if found:
         raise pipeline.LoadRejected(violations, [tuple(r) for r in found])
