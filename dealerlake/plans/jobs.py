@@ -30,6 +30,7 @@ def fresh_store(spark: SparkSession, purpose: str) -> TableStore:
 
 
 def shared_store(spark: SparkSession, source: str, stage: str, build) -> TableStore:
+    """A store built once per session and input folder by ``build``."""
     key = (stage, source.rstrip("/"))
     root = _SHARED.get(key)
     if root is not None:
@@ -45,17 +46,19 @@ def shared_store(spark: SparkSession, source: str, stage: str, build) -> TableSt
 def landed_store(spark: SparkSession, source: str) -> TableStore:
     """A raw table holding the feed of ``source``, landed once per session."""
     return shared_store(spark, source, "landed",
-                         lambda store: pipeline.land(store, readers.read_feed(spark, source)))
+                        lambda store: pipeline.land(store, readers.read_feed(spark, source)))
 
 
 def normalized_store(spark: SparkSession, source: str) -> TableStore:
-    """The feed of ``source`` landed and normalised, once per session."""
-
-    def build(store: TableStore) -> None:
-        pipeline.land(store, readers.read_feed(spark, source))
-        pipeline.normalize(store, readers.read_lists(spark, source))
-
-    return shared_store(spark, source, "normalized", build)
+    """The shared landed feed of ``source``, normalised once per session in
+    the same folder. A load cut short is finished by the next call, which
+    skips sales already stored."""
+    key = ("normalized", source.rstrip("/"))
+    store = landed_store(spark, source)
+    if _SHARED.get(key) != store.root or not store.exists(SHOP_NS, "sales"):
+        pipeline.normalize(store, readers.read_lists(spark, source), skip_loaded=True)
+        _SHARED[key] = store.root
+    return store
 
 
 def landed_raw(spark: SparkSession, source: str) -> DataFrame:
