@@ -68,7 +68,13 @@ def late_arrivals_report(spark: SparkSession, source: str, days: int = 30) -> Da
 
 def label_variants(spark: SparkSession, source: str) -> DataFrame:
     """Distinct labels that fold to one form (case, white space, commas)."""
-    labels = jobs.landed_raw(spark, source).groupBy("auto").agg(F.count(F.lit(1)).alias("n"))
+    return label_variants_of(jobs.landed_raw(spark, source))
+
+
+def label_variants_of(raw: DataFrame) -> DataFrame:
+    """Groups of distinct labels of ``raw`` sharing one folded form. The
+    fold runs once per distinct label, after a map-side combine."""
+    labels = raw.groupBy("auto").agg(F.count(F.lit(1)).alias("n"))
     folded = labels.withColumn("folded", fold_label("auto"))
     return (folded.groupBy("folded")
             .agg(F.count(F.lit(1)).alias("variants"), F.sum("n").alias("rows"),
