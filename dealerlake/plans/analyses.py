@@ -22,7 +22,8 @@ from dealerlake.functions.text import fold_label
 from dealerlake.operators import dimensions
 from dealerlake.operators.keys import join_lookup
 from dealerlake.plans import jobs, reports
-from dealerlake.sources import readers
+from dealerlake.sources import readers, schemas
+from dealerlake.sources.store import RAW_NS
 
 # ---------------------------------------------------------------- helpers
 
@@ -300,3 +301,23 @@ def phone_prefix_buyer_counts(spark: SparkSession, source: str) -> DataFrame:
     return (rows.unionByName(custs).groupBy("calling_code")
             .agg(F.sum("s").cast("bigint").alias("sale_rows"), F.sum("c").cast("bigint").alias("customers")))
 
+
+
+def quarantine_reasons(spark: SparkSession, source: str) -> DataFrame:
+    """Feed rows the landing rejects, counted per reason (for example
+    'missing:price' or 'overflow:discount;missing:phone')."""
+    quarantine = jobs.landed_store(spark, source).read(RAW_NS, "quarantine", schemas.QUARANTINE)
+    return (quarantine.groupBy("reason")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("ids"),
+                 F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received")))
+
+
+def sales_by_country_year(spark: SparkSession, source: str) -> DataFrame:
+    """Loaded sales, paid revenue and mean paid price per brand country and
+    calendar year."""
+    shop = jobs.shop_tables(spark, source)
+    countries = shop["countries"].select("country_id", F.col("name").alias("country"))
+    per = (reports.sales_with_brand(shop).groupBy("country_id", F.year("sale_date").alias("year"))
+           .agg(F.count(F.lit(1)).alias("sales"), F.sum("price").cast("decimal(20,2)").alias("revenue")))
+    return (per.join(F.broadcast(countries), "country_id")
+            .select("country", "year", "sales", "revenue", exact_mean(F.col("revenue"), F.col("sales")).alias("avg_price")))

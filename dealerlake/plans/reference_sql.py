@@ -465,3 +465,20 @@ UNION ALL
 SELECT (SELECT max(customer_id) FROM stored_customers) + row_number() OVER (ORDER BY phone), person_name, phone,
        false
 FROM new_phones"""
+
+QUARANTINE_REASONS_SQL = """
+WITH flagged AS (
+  SELECT id, received_at, list_filter([""" + ", ".join(
+    [f"CASE WHEN {c} IS NULL THEN 'missing:{c}' END" if c not in ("price", "discount") else
+     f"CASE WHEN {c} IS NULL THEN 'missing:{c}' END, "
+     f"CASE WHEN abs({c}) >= {'100000000' if c == 'price' else '100'} THEN 'overflow:{c}' END"
+     for c in _REQUIRED]) + """], lambda x: x IS NOT NULL) AS problems
+  FROM car_sale_rows)
+SELECT array_to_string(problems, ';') AS reason, count(*) AS rows, count(DISTINCT id) AS ids,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM flagged WHERE len(problems) > 0 GROUP BY 1"""
+
+SALES_BY_COUNTRY_YEAR_SQL = "WITH" + NORMALISED_ROWS_SQL + f"""
+SELECT country_name AS country, CAST(year(date) AS INTEGER) AS year, count(*) AS sales,
+       CAST(sum(price) AS DECIMAL(20,2)) AS revenue, {_mean(_CENTS)} AS avg_price
+FROM shop_sales GROUP BY 1, 2"""

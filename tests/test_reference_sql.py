@@ -67,6 +67,8 @@ JOBS = {
     "repeat_buyers": analyses.repeat_buyers,
     "phone_prefix_buyer_counts": analyses.phone_prefix_buyer_counts,
     "normalize_onto_stored_customers": loads.normalize_onto_stored_customers,
+    "quarantine_reasons": analyses.quarantine_reasons,
+    "sales_by_country_year": analyses.sales_by_country_year,
 }
 
 
