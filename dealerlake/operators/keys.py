@@ -43,7 +43,7 @@ def insert_if_absent(stored: DataFrame, incoming: DataFrame, keys: list[str], or
     row under ``order``.
     """
     firsts = first_per_key(incoming, keys, order)
-    return firsts.join(stored.select(*keys).distinct(), on=keys, how="left_anti")
+    return firsts.join(stored.select(*keys), on=keys, how="left_anti")
 
 
 def max_key(stored: DataFrame, key: str) -> int:
