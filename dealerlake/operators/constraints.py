@@ -96,6 +96,29 @@ def orphans(child_table: str, child: DataFrame, reference: str, parent: DataFram
                           F.lit(reference).alias("reference"), F.col(reference).cast("bigint").alias("missing_value"))
 
 
+def orphan_counts(child_table: str, child: DataFrame, reference: str, parent: DataFrame,
+                  parent_key: str) -> DataFrame:
+    """Number of child rows whose reference is NULL or matches no parent.
+
+    Child rows are first counted per reference value, combined map-side, so
+    only distinct values meet the parent keys: a fact table is never
+    shuffled in full for this check.
+    """
+    parent_table = next(p for c, r, p, _ in schemas.SHOP_REFERENCES if c == child_table and r == reference)
+    per_value = child.groupBy(reference).agg(F.count(F.lit(1)).alias("n"))
+    parents = parent.select(F.col(parent_key).alias(reference))
+    missing = join_lookup(per_value, parents, reference, "left_anti", bounded=parent_table in schemas.LIST_TABLES)
+    return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")).select(
+        F.lit(child_table).alias("table_name"), F.lit("foreign_key").alias("rule"), "violations")
+
+
+def foreign_key_counts(tables: dict[str, DataFrame], children: dict[str, DataFrame]) -> DataFrame:
+    """Orphan counts of the five references, children limited to ``children``."""
+    parts = [orphan_counts(child, children[child], column, tables[parent], key)
+             for child, column, parent, key in schemas.SHOP_REFERENCES]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def foreign_key_violations(tables: dict[str, DataFrame], children: dict[str, DataFrame] | None = None) -> DataFrame:
     """The five references of the normalised tables. ``children`` limits the
     child side (for instance to new rows); parents are the whole tables."""

@@ -189,9 +189,7 @@ def load_violations(load: ShopLoad) -> DataFrame:
                                 bounded=table in schemas.LIST_TABLES)
             parts.append(taken.agg(F.count(F.lit(1)).alias("violations"))
                          .select(F.lit(table).alias("table_name"), F.lit("unique_key").alias("rule"), "violations"))
-    refs = (constraints.foreign_key_violations(combined, children=load.new)
-            .groupBy(F.col("child_table").alias("table_name")).agg(F.count(F.lit(1)).alias("violations"))
-            .select("table_name", F.lit("foreign_key").alias("rule"), "violations"))
+    refs = constraints.foreign_key_counts(combined, children=load.new)
     rules = reduce(DataFrame.unionByName, parts).unionByName(refs)
     return (rules.groupBy("table_name", "rule").agg(F.sum("violations").cast("bigint").alias("violations"))
             .filter(F.col("violations") > 0))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from dealerlake.plans import pipeline, reports
 from dealerlake.sources import schemas
@@ -177,3 +178,14 @@ def test_mean_is_rounded_once(spark):
     raw = helpers.feed(spark, rows).drop("received_at")
     got = helpers.rows(reports.monthly_price_raw(raw.withColumn("price", raw["price"].cast("decimal(10,2)"))))
     assert got == [(3, 2022, D("100.00"))]
+
+
+def test_checks_count_orphans_and_repeated_keys(spark):
+    store = helpers.store(spark)
+    pipeline.land(store, helpers.feed(spark, helpers.SEED_ROWS))
+    load = pipeline.plan_load(store, pipeline.read_raw(store), helpers.lists(spark))
+    bad_model = F.when(F.col("source_id") <= 2, F.lit(999)).otherwise(F.col("model_id"))
+    load.new["sales"] = load.new["sales"].withColumn("model_id", bad_model)
+    load.new["customers"] = load.new["customers"].unionByName(load.new["customers"].limit(1))
+    got = {(r["table_name"], r["rule"]): r["violations"] for r in pipeline.load_violations(load).collect()}
+    assert got == {("sales", "foreign_key"): 2, ("customers", "unique_key"): 2}
