@@ -144,8 +144,10 @@ def run_totals(spark: SparkSession, store: TableStore, keys: list[Column], check
     """Keep price totals and row counts per group of the streamed raw table.
 
     A stateful streaming aggregation over the raw table's files; each file is
-    counted once, and the complete totals are republished after every
-    micro-batch.
+    counted once. After every micro-batch the complete totals are appended to
+    ``output`` tagged with the batch id; :func:`latest_totals` reads the last
+    batch's copy. Nothing is ever overwritten, and a replayed batch appends
+    the same totals again, which the reader folds away.
     """
     rows = spark.readStream.schema(STREAM_RAW).parquet(store.path(RAW_NS, "sales"))
     if where is not None:
@@ -153,7 +155,7 @@ def run_totals(spark: SparkSession, store: TableStore, keys: list[Column], check
     totals = rows.groupBy(*keys).agg(F.sum("price").alias("total"), F.count(F.lit(1)).alias("rows"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(output)
 
     query = (totals.writeStream.outputMode("complete")
              .foreachBatch(publish)
@@ -161,3 +163,10 @@ def run_totals(spark: SparkSession, store: TableStore, keys: list[Column], check
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+
+
+def latest_totals(spark: SparkSession, output: str) -> DataFrame:
+    """The totals published by the most recent micro-batch."""
+    published = spark.read.parquet(output)
+    last = published.agg(F.max("batch_id")).first()[0]
+    return published.filter(F.col("batch_id") == last).drop("batch_id").distinct()

@@ -46,7 +46,7 @@ def _totals(spark: SparkSession, feed_folder: str, root: str, name: str, keys, w
     feed.run_landing(spark, feed_folder, store, f"{root}/_progress/landing")
     output = f"{root}/reports/{name}"
     feed.run_totals(spark, store, keys, f"{root}/_progress/{name}", output, where)
-    return spark.read.parquet(output)
+    return feed.latest_totals(spark, output)
 
 
 def monthly_price_stream(spark: SparkSession, feed_folder: str, root: str, year: int = 2022) -> DataFrame:
