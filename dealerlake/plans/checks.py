@@ -54,12 +54,13 @@ def ingest_legacy_sales(spark: SparkSession, source: str) -> DataFrame:
     return pipeline.read_raw(store)
 
 
-_PLANS: dict[str, pipeline.ShopLoad] = {}
+_PLANS: dict[tuple[str, str], pipeline.ShopLoad] = {}
 
 
 def legacy_load_plan(spark: SparkSession, source: str) -> pipeline.ShopLoad:
-    """The rows a load of feed plus legacy export would add to empty tables."""
-    key = source.rstrip("/")
+    """The rows a load of feed plus legacy export would add to empty tables,
+    planned once per session."""
+    key = (spark.sparkContext.applicationId, source.rstrip("/"))
     if key not in _PLANS:
         raw = pipeline.read_raw(legacy_store(spark, source))
         _PLANS[key] = pipeline.plan_load(jobs.fresh_store(spark, "legacy-plan"), raw,
