@@ -91,6 +91,7 @@ class ShopLoad:
     load_ts: dt.datetime
     stored: dict[str, DataFrame] = field(repr=False, default_factory=dict)
     key_starts: dict[str, int] = field(default_factory=dict)
+    tables: tuple[str, ...] = tuple(schemas.SHOP_WRITE_ORDER)
 
     def combined(self) -> dict[str, DataFrame]:
         """Stored plus new rows. Valid only until the new rows are written."""
@@ -156,7 +157,10 @@ def plan_load(store: TableStore, raw: DataFrame | None, lists: dict[str, DataFra
         sales = candidates.select("id", "customer_id", "model_id", "color_id", "price",
                                   F.col("date").alias("sale_date"), "discount", F.col("id").alias("source_id"))
         new["sales"] = _keyed(sales, "sales", ["id"], stored["sales"], load_ts, starts)
-    return ShopLoad(new=new, resolved=resolved, load_ts=load_ts, stored=stored, key_starts=starts)
+    # Rows of the list tables are deterministic and re-evaluate to the same
+    # keys; customers, models and sales were materialised while keyed.
+    loaded = tuple(t for t in schemas.SHOP_WRITE_ORDER if t in only)
+    return ShopLoad(new=new, resolved=resolved, load_ts=load_ts, stored=stored, key_starts=starts, tables=loaded)
 
 
 def load_violations(load: ShopLoad) -> DataFrame:
@@ -166,8 +170,9 @@ def load_violations(load: ShopLoad) -> DataFrame:
     not-null, text-length and sale-range violations and key clashes among
     the new rows (repeated generated or natural keys, generated keys not
     above the stored maximum); a semi join finds natural keys already
-    stored, and an anti join per reference finds new rows whose parent is
-    neither stored nor new. New sale ids are not re-counted for repeats:
+    stored, and per reference the new rows are counted per value and the
+    values anti-joined with stored plus new parents. New sale ids are not
+    re-counted for repeats:
     they come from one dense numbering above the stored maximum, and a
     distinct count would shuffle every new sale once more.
     """
@@ -196,8 +201,8 @@ def load_violations(load: ShopLoad) -> DataFrame:
 
 
 def write_load(store: TableStore, load: ShopLoad) -> None:
-    """Append the new rows, parents before children."""
-    for table in schemas.SHOP_WRITE_ORDER:
+    """Append the new rows of the loaded tables, parents before children."""
+    for table in load.tables:
         store.append(SHOP_NS, table, load.new[table], schemas.SHOP_TABLES[table])
 
 
