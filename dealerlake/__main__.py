@@ -7,8 +7,8 @@
 ``land`` and ``normalize`` write into the table store at ``--target``; ``job``
 runs one of the named jobs over the input folder and writes its rows as
 Parquet to ``--output`` (or shows them when no output is given). Under
-spark-submit the cluster's settings are kept; ``--master`` only applies when
-no session exists yet.
+spark-submit the cluster's settings are kept; ``--master`` is only for runs
+outside it.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--target", help="table store root for land and normalize")
     parser.add_argument("--output", help="where the 'job' command writes its rows as Parquet")
     parser.add_argument("--skip-loaded", action="store_true", help="skip raw ids already loaded as sales")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", help="Spark master; taken from the environment when omitted")
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)

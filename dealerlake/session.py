@@ -24,17 +24,22 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
-                  app_name: str = "dealerlake") -> SparkSession:
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
+                  checkpoint_dir: str | None = None, app_name: str = "dealerlake") -> SparkSession:
     """Create or reuse a session with the recommended settings.
 
+    ``master`` and ``shuffle_partitions`` apply only when given, so a job
+    started by spark-submit keeps the cluster's master and sizing.
     ``checkpoint_dir`` is applied only when the session has none, as a local
     run or a test needs; on a cluster the configured shared folder is kept.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     if checkpoint_dir and not shared_folder(spark, required=False):
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
