@@ -180,7 +180,7 @@ def test_mean_is_rounded_once(spark):
     assert got == [(3, 2022, D("100.00"))]
 
 
-def test_checks_count_orphans_and_repeated_keys(spark):
+def test_prewrite_checks_count_orphans_and_repeated_keys(spark):
     store = helpers.store(spark)
     pipeline.land(store, helpers.feed(spark, helpers.SEED_ROWS))
     load = pipeline.plan_load(store, pipeline.read_raw(store), helpers.lists(spark))

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from dealerlake.plans import analyses, checks, jobs, loads, reference_sql
+from dealerlake.plans import analyses, checks, jobs, loads, statements
 
 JOBS = {
     "ingest_raw_sales": jobs.ingest_raw_sales,
@@ -103,7 +103,7 @@ def duck(folder):
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_sql(spark, folder, duck, name):
     got = JOBS[name](spark, folder).collect()
-    expected = duck.execute(getattr(reference_sql, name.upper() + "_SQL")).fetchall()
+    expected = duck.execute(getattr(statements, name.upper() + "_SQL")).fetchall()
     assert _canon(got) == _canon(expected)
 
 
