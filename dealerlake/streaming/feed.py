@@ -80,22 +80,32 @@ def land_micro_batch(store: TableStore, batch: DataFrame, batch_id: int,
         write_downstream()
 
 
+def _start(writer, every: str | None):
+    """Start a stream: catch up and stop (``every`` None), or keep running
+    with a micro-batch every ``every`` (for example '5 minutes')."""
+    if every is None:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+    return writer.trigger(processingTime=every).start()
+
+
 def run_landing(spark: SparkSession, feed_folder: str, store: TableStore, checkpoint: str,
-                downstream: Downstream | None = None, files_per_trigger: int = 1) -> None:
-    """Process every feed file not yet processed, then stop.
+                downstream: Downstream | None = None, files_per_trigger: int = 1, every: str | None = None):
+    """Land feed files not yet processed.
 
-    Progress is kept in ``checkpoint``; calling this again after new files
-    arrive, or after a stop, resumes where the last run ended.
+    By default every waiting file is processed and the call returns; with
+    ``every`` the query keeps running and is returned. Progress is kept in
+    ``checkpoint``; starting again after new files arrive, or after a stop,
+    resumes where the last run ended.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         land_micro_batch(store, batch, batch_id, downstream)
 
-    query = (feed_stream(spark, feed_folder, files_per_trigger).writeStream
-             .foreachBatch(handle)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    writer = (feed_stream(spark, feed_folder, files_per_trigger).writeStream
+              .foreachBatch(handle)
+              .option("checkpointLocation", checkpoint))
+    return _start(writer, every)
 
 
 def landed_raw(store: TableStore) -> DataFrame:
@@ -140,7 +150,7 @@ def _raise_if_rejected(load: pipeline.ShopLoad) -> None:
 
 
 def run_totals(spark: SparkSession, store: TableStore, keys: list[Column], checkpoint: str, output: str,
-               where: Column | None = None) -> None:
+               where: Column | None = None, every: str | None = None):
     """Keep price totals and row counts per group of the streamed raw table.
 
     A stateful streaming aggregation over the raw table's files; each file is
@@ -157,12 +167,10 @@ def run_totals(spark: SparkSession, store: TableStore, keys: list[Column], check
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(output)
 
-    query = (totals.writeStream.outputMode("complete")
-             .foreachBatch(publish)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    writer = (totals.writeStream.outputMode("complete")
+              .foreachBatch(publish)
+              .option("checkpointLocation", checkpoint))
+    return _start(writer, every)
 
 
 def latest_totals(spark: SparkSession, output: str) -> DataFrame:
