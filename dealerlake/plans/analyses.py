@@ -12,7 +12,7 @@ with their counts, never from raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealerlake.functions.labels import parse_labels
@@ -321,3 +321,24 @@ def sales_by_country_year(spark: SparkSession, source: str) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("sales"), F.sum("price").cast("decimal(20,2)").alias("revenue")))
     return (per.join(F.broadcast(countries), "country_id")
             .select("country", "year", "sales", "revenue", exact_mean(F.col("revenue"), F.col("sales")).alias("avg_price")))
+
+
+def fold_model_name(model: Column) -> Column:
+    """A parsed model name folded for comparison: lower case, runs of ASCII
+    white space made one space, trailing commas and spaces removed, trimmed."""
+    spaced = F.regexp_replace(F.lower(model), r"\s+", " ")
+    return F.trim(F.regexp_replace(spaced, r"[ ,]+$", ""))
+
+
+def model_name_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Parsed model names of one listed brand that fold to the same text,
+    with how many distinct names, stored models and landed rows each group
+    has: label noise that splits one model into several stored models."""
+    rows = _with_listed_brand(jobs.landed_raw(spark, source), readers.read_lists(spark, source))
+    names = (rows.filter(F.col("listed_country").isNotNull())
+             .groupBy("brand", "model_name").agg(F.count(F.lit(1)).alias("n")))
+    return (names.withColumn("folded", fold_model_name(F.col("model_name")))
+            .groupBy("brand", "folded")
+            .agg(F.count(F.lit(1)).alias("variants"), F.sum("n").alias("rows"),
+                 F.sort_array(F.collect_list("model_name")).alias("model_names"))
+            .filter(F.col("variants") >= 2))

@@ -482,3 +482,11 @@ SALES_BY_COUNTRY_YEAR_SQL = "WITH" + NORMALISED_ROWS_SQL + f"""
 SELECT country_name AS country, CAST(year(date) AS INTEGER) AS year, count(*) AS sales,
        CAST(sum(price) AS DECIMAL(20,2)) AS revenue, {_mean(_CENTS)} AS avg_price
 FROM shop_sales GROUP BY 1, 2"""
+
+MODEL_NAME_VARIANTS_SQL = "WITH" + NORMALISED_ROWS_SQL + """,
+names AS (SELECT brand, model_name, count(*) AS n FROM parsed
+          WHERE brand IN (SELECT name FROM shop_brands) GROUP BY 1, 2)
+SELECT brand, trim(regexp_replace(regexp_replace(lower(model_name), '\\s+', ' ', 'g'), '[ ,]+$', ''), ' ')
+         AS folded,
+       count(*) AS variants, sum(n) AS rows, list(model_name ORDER BY model_name) AS model_names
+FROM names GROUP BY 1, 2 HAVING count(*) >= 2"""

@@ -69,6 +69,7 @@ JOBS = {
     "normalize_onto_stored_customers": loads.normalize_onto_stored_customers,
     "quarantine_reasons": analyses.quarantine_reasons,
     "sales_by_country_year": analyses.sales_by_country_year,
+    "model_name_variants": analyses.model_name_variants,
 }
 
 
