@@ -118,11 +118,13 @@ def read_body(body: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray, np
     return names, learn.astype(bool), sizes, flat
 
 
-def ask_by_word(chunks: DataFrame, answer: Callable[[list[bytes], np.ndarray], list[bytes]]) -> DataFrame:
+def ask_by_word(chunks: DataFrame, answer: Callable[[list[bytes], np.ndarray], list[bytes]],
+                summary: Callable[[list[bytes], np.ndarray], bytes] | None = None) -> DataFrame:
     """One answer per distinct word, sent back to each chunk that has it.
 
     ``answer`` gets a bucket's distinct words and their counts over the corpus.
-    Returns ``(chunk, bucket, answers)``, the answers in the chunk's word order.
+    Returns ``(chunk, bucket, answers)``, the answers in the chunk's word order. With
+    ``summary``, a row without a chunk holds what it makes of a bucket's answers and counts.
     """
 
     def at_bucket(table: pa.Table) -> pa.Table:
@@ -133,8 +135,9 @@ def ask_by_word(chunks: DataFrame, answer: Callable[[list[bytes], np.ndarray], l
         for r, at in zip(rows, own, strict=True):
             total[at] += unpack(r["counts"])
         known = answer(list(numbers), total) if rows else []
-        return pa.table({"chunk": pa.array([r["chunk"] for r in rows], pa.string()), "bucket": pa.array([r["bucket"] for r in rows], pa.int32()),
-                         "answers": pa.array([pack_strings([known[k] for k in at.tolist()]) for at in own], pa.binary())})
+        more = [summary(known, total)] if summary and rows else []
+        return pa.table({"chunk": pa.array([r["chunk"] for r in rows] + [None] * len(more), pa.string()), "bucket": pa.array([r["bucket"] for r in rows] + [-1] * len(more), pa.int32()),
+                         "answers": pa.array([pack_strings([known[k] for k in at.tolist()]) for at in own] + more, pa.binary())})
 
     return chunks.groupBy("place").applyInArrow(at_bucket, "chunk string, bucket int, answers binary")
 
