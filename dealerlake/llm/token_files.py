@@ -28,41 +28,60 @@ LAYOUT = {
     "parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary": "true", "parquet.dictionary.page.size": str(2 * 2**20),
     "parquet.block.size": str(32 * 2**20), "parquet.page.size": str(256 * 2**10), "parquet.page.row.count.limit": "2000", "compression": "zstd",
 }
-SLICE, KNOWN_CHUNKS = 1_000_000, 400_000
+SLICE, KNOWN_CHUNKS = 2_000_000, 800_000
 # Unicode white space. A chunk is a word with the white space before it; no
 # pre-token of a byte-level tokenizer reaches from a word into the space after it.
-_WHITE = "\t-\r \x85\xa0  -     　"
-_chunks = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+").findall
+_SPACES = (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+WHITE = "".join(map(chr, _SPACES))
+_chunks = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+").findall
 _known: dict[str, dict[str, bytes]] = {}
 _loaded: dict = {}
 
 
 def _tokenizer(model: str):
+    """The tokenizer, the bytes that each id stands for in number, and chunks encoded before."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     if model not in _loaded:
         _loaded.clear()
         _known.clear()
-        _loaded[model] = Tokenizer.from_str(model)
-        _loaded[model].encode_special_tokens = True
-        _known[model] = {}
-    return _loaded[model], _known[model]
+        tokenizer = Tokenizer.from_str(model)
+        tokenizer.encode_special_tokens = True
+        lengths = np.zeros(tokenizer.get_vocab_size(), np.int64)
+        for token, at in tokenizer.get_vocab().items():
+            lengths[at] = len(token)  # byte-level vocabularies write each byte as one character
+        _loaded[model], _known[model] = (tokenizer, lengths), {}
+    return *_loaded[model], _known[model]
+
+
+def _encode_chunks(chunks: list[str], tokenizer, lengths: np.ndarray, known: dict[str, bytes]) -> None:
+    """Encode many chunks as one text, and cut its ids where the chunks' bytes end."""
+    for at in range(0, len(chunks), 1000):
+        part = chunks[at : at + 1000]
+        ids = np.array(tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.cumsum([len(c.encode()) for c in part])
+        cuts = np.searchsorted(np.cumsum(lengths[ids]), ends) + 1
+        raw, start = ids.tobytes(), 0
+        for chunk, end in zip(part, (4 * cuts).tolist(), strict=True):
+            known[chunk] = raw[start:end]
+            start = end
 
 
 def token_bytes(texts: list[str | None], model: str) -> list[bytes]:
     """Ids of each text as little-endian 32-bit integers. A chunk is encoded
     when it is new to this Python process and then looked up."""
-    tokenizer, known = _tokenizer(model)
+    tokenizer, lengths, known = _tokenizer(model)
     parts = [_chunks(t) if t else [] for t in texts]
-    new = list(set().union(*parts).difference(known))
+    new = set().union(*parts).difference(known)
     if len(known) + len(new) > KNOWN_CHUNKS:
         known.clear()
-        new = list(set().union(*parts))
-    for at in range(0, len(new), 10_000):
-        batch = new[at : at + 10_000]
-        for chunk, found in zip(batch, tokenizer.encode_batch_fast(batch, add_special_tokens=False), strict=True):
-            known[chunk] = np.array(found.ids, "<u4").tobytes()
+        new = set().union(*parts)
+    # A chunk without white space before its word, or without a word, has to stand alone.
+    joined = [c for c in new if c[0] in WHITE and c[-1] not in WHITE]
+    _encode_chunks(joined, tokenizer, lengths, known)
+    for chunk in new.difference(joined):
+        _encode_chunks([chunk], tokenizer, lengths, known)
     return [b"".join(map(known.__getitem__, p)) for p in parts]
 
 
@@ -100,7 +119,8 @@ def read_positions(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.parquet(folder)
     upto = F.sum("n").over(Window.orderBy("part"))
     parts = files.groupBy("part").agg(F.sum("n_tokens").alias("n")).select("part", (upto - F.col("n")).alias("offset"))
-    return files.join(parts, "part").select("doc_id", (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "tokens")
+    # One row per written partition, so small enough for every task.
+    return files.join(F.broadcast(parts), "part").select("doc_id", (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "tokens")
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
