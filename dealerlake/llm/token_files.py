@@ -12,6 +12,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 LAYOUT = {
     "parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary": "true", "parquet.dictionary.page.size": str(2 * 2**20),
-    "parquet.block.size": str(32 * 2**20), "parquet.page.size": str(256 * 2**10), "parquet.page.row.count.limit": "2000", "compression": "zstd",
+    "parquet.block.size": str(32 * 2**20), "parquet.page.size": str(256 * 2**10), "parquet.page.row.count.limit": "2000",
 }
 SLICE, KNOWN_CHUNKS = 2_000_000, 800_000
 # Unicode white space. A chunk is a word with the white space before it; no
@@ -77,11 +78,16 @@ def token_bytes(texts: list[str | None], model: str) -> list[bytes]:
     if len(known) + len(new) > KNOWN_CHUNKS:
         known.clear()
         new = set().union(*parts)
+    # Punctuation at a word's end is a pre-token of its own, so only the word itself may be new.
+    bare = {c: word for c in new if len(word := c.rstrip(punctuation)) < len(c) and word[-1:].isalnum()}
+    new = new.difference(bare).union(bare.values(), {c[len(word):] for c, word in bare.items()}).difference(known)
     # A chunk without white space before its word, or without a word, has to stand alone.
     joined = [c for c in new if c[0] in WHITE and c[-1] not in WHITE]
     _encode_chunks(joined, tokenizer, lengths, known)
     for chunk in new.difference(joined):
         _encode_chunks([chunk], tokenizer, lengths, known)
+    for chunk, word in bare.items():
+        known[chunk] = known[word] + known[chunk[len(word):]]
     return [b"".join(map(known.__getitem__, p)) for p in parts]
 
 
