@@ -5,6 +5,7 @@
     python -m dealerlake job brand_year_price_norm --input /data/shop --output /reports/brand_year
 
 ``land`` and ``normalize`` write into the table store at ``--target``; ``job``
+answers from that store after adding what is new in the input, if one is given. It
 runs one of the named jobs over the input folder and writes its rows as
 Parquet to ``--output`` (or shows them when no output is given). Under
 spark-submit the cluster's settings are kept; ``--master`` is only for runs
@@ -36,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("command", choices=["land", "normalize", "job"])
     parser.add_argument("name", nargs="?", help="job name for the 'job' command")
     parser.add_argument("--input", required=True, help="folder holding the input tables")
-    parser.add_argument("--target", help="table store root for land and normalize")
+    parser.add_argument("--target", help="table store root")
     parser.add_argument("--output", help="where the 'job' command writes its rows as Parquet")
     parser.add_argument("--skip-loaded", action="store_true", help="skip raw ids already loaded as sales")
     parser.add_argument("--master", help="Spark master; taken from the environment when omitted")
@@ -53,6 +54,8 @@ def main(argv: list[str] | None = None) -> None:
         else:
             pipeline.normalize(store, readers.read_lists(spark, args.input), skip_loaded=args.skip_loaded)
         return
+    if args.target:
+        jobs.use_store(spark, args.input, TableStore(spark, args.target))
     result = find_job(args.name)(spark, args.input)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

@@ -39,14 +39,15 @@ def label_color(auto: Column) -> Column:
 
 
 def label_model_clean(auto: Column) -> Column:
-    """Text after the first space up to the next comma, spaces trimmed.
+    """Text between the first space and the label's first comma, spaces trimmed.
 
     An opt-in alternative to :func:`label_model` whose result carries neither
-    the comma nor colour words. ``''`` when the label has no space.
+    the comma nor colour words. ``''`` when no space comes before the comma,
+    as in ``Kia, red``.
     """
-    first_space = F.instr(auto, " ")
-    rest = F.when(first_space > 0, F.substring(auto, first_space + 1, 1 << 30)).otherwise(F.lit(""))
-    model = F.trim(F.substring_index(rest, ",", 1))
+    vehicle = F.substring_index(auto, ",", 1)
+    first_space = F.instr(vehicle, " ")
+    model = F.when(first_space > 0, F.trim(F.substring(vehicle, first_space + 1, 1 << 30))).otherwise(F.lit(""))
     return F.when(auto.isNull() | (auto == ""), F.lit(None).cast("string")).otherwise(model)
 
 

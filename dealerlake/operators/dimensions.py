@@ -95,6 +95,17 @@ def match_sales(raw: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     return matched.unionByName(unknown).withColumn("reason", reason)
 
 
+def unlisted_sales(raw: DataFrame, brands: DataFrame, colors: DataFrame) -> DataFrame:
+    """Raw rows whose brand or colour the shop does not know, with the reason.
+    Every landed row has a model and a customer, so the two lists decide."""
+    listed = colors.select(F.col("name").alias("color"), "color_id")
+    parsed = join_lookup(parsed_with_brand(raw, brands), listed, "color", "left", bounded=True)
+    reason = (F.when(F.col("brand_id").isNull(), F.lit("unknown_brand"))
+              .when(F.col("color_id").isNull(), F.lit("unknown_color")))
+    return parsed.withColumn("reason", reason).filter("reason is not null").select("id", "auto", "brand", "color",
+                                                                                     "reason")
+
+
 def listed_brands(brand_list: DataFrame, country_list: DataFrame) -> DataFrame:
     """(brand, country) as the lenient brand load resolves them from the
     lists alone: entries whose country is listed, lowest position per name."""

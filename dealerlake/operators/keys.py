@@ -1,5 +1,5 @@
 """Keys: first row per natural key, insert-if-absent, dense generated keys
-and size-checked broadcast joins.
+and lookup joins.
 
 None of these moves a whole table into one task. The first-row rule is a
 ``row_number() == 1`` window, which Spark limits per partition before the
@@ -15,10 +15,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup table, in rows, that joins ship to every executor. Above it
-# a join shuffles both sides instead.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` and cut their lineage with a reliable checkpoint.
@@ -77,13 +73,14 @@ def assign_keys(new_rows: DataFrame, key: str, order: list[str], start_after: in
     ranged = materialize(ranged)
     sizes = sorted(tuple(r) for r in ranged.groupBy("_part")
                    .agg(F.count(F.lit(1)).alias("n"), F.min("_seq").alias("first")).collect())
-    base, offsets = start_after + 1, []
+    if not sizes:
+        return ranged.withColumn(key, F.lit(None).cast("bigint")).drop("_part", "_seq")
+    base, shifts = start_after + 1, ["0"] * (sizes[-1][0] + 1)
     for part, n, first in sizes:
-        offsets += [F.lit(part), F.lit(base - first)]
+        shifts[part] = str(base - first)
         base += n
-    if not offsets:
-        return ranged.withColumn(key, F.lit(None).cast("bigint")).drop("_part", "_seq")
-    shift = F.element_at(F.create_map(*offsets), F.col("_part"))
+    # One constant array, read by partition number.
+    shift = F.get(F.split(F.lit(" ".join(shifts)), " ").cast("array<bigint>"), F.col("_part"))
     return ranged.withColumn(key, (F.col("_seq") + shift).cast("bigint")).drop("_part", "_seq")
 
 
@@ -94,12 +91,10 @@ def assign_keys_small(new_rows: DataFrame, key: str, order: list[str], start_aft
     return new_rows.withColumn(key, (F.row_number().over(window) + F.lit(start_after)).cast("bigint"))
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, on, how: str = "inner",
-                limit: int = BROADCAST_ROW_LIMIT, bounded: bool = False) -> DataFrame:
-    """Join a lookup table, broadcasting it only when its row count is
-    measured to be within ``limit``; otherwise a shuffle join, where adaptive
-    execution splits skewed keys. ``bounded`` marks lookups built only from
+def join_lookup(facts: DataFrame, lookup: DataFrame, on, how: str = "inner", bounded: bool = False) -> DataFrame:
+    """Join a lookup table. Adaptive execution chooses the join from measured
+    sizes and splits skewed keys. ``bounded`` marks lookups built only from
     the shop's fixed lists (a few dozen rows), which are broadcast as is."""
-    if bounded or lookup.count() <= limit:
+    if bounded:
         return facts.join(F.broadcast(lookup), on=on, how=how)
     return facts.join(lookup, on=on, how=how)

@@ -42,7 +42,7 @@ def legacy_store(spark: SparkSession, source: str) -> TableStore:
         pipeline.land(store, readers.read_feed(spark, source))
         pipeline.land(store, readers.read_legacy(spark, source))
 
-    return jobs.shared_store(spark, source, "legacy", build)
+    return jobs.shared_store(spark, source, "legacy", build, jobs.FEED_FILES + ("legacy_sale_rows",))
 
 
 def ingest_legacy_sales(spark: SparkSession, source: str) -> DataFrame:
@@ -54,13 +54,14 @@ def ingest_legacy_sales(spark: SparkSession, source: str) -> DataFrame:
     return pipeline.read_raw(store)
 
 
-_PLANS: dict[tuple[str, str], pipeline.ShopLoad] = {}
+_PLANS: dict[tuple, pipeline.ShopLoad] = {}
 
 
 def legacy_load_plan(spark: SparkSession, source: str) -> pipeline.ShopLoad:
     """The rows a load of feed plus legacy export would add to empty tables,
-    planned once per session."""
-    key = (spark.sparkContext.applicationId, source.rstrip("/"))
+    planned once per session and state of the input."""
+    tables = jobs.FEED_FILES + jobs.LIST_FILES + ("legacy_sale_rows",)
+    key = (spark.sparkContext.applicationId, source.rstrip("/"), jobs.input_state(spark, source, tables))
     if key not in _PLANS:
         raw = pipeline.read_raw(legacy_store(spark, source))
         _PLANS[key] = pipeline.plan_load(jobs.fresh_store(spark, "legacy-plan"), raw,
@@ -147,8 +148,8 @@ def load_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     arrival = flagged.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.size("_problems") > 0).alias("bad"))
     landed = jobs.landed_raw(spark, source).agg(F.count(F.lit(1)).alias("n"))
     loaded = jobs.shop_tables(spark, source)["sales"].agg(F.count(F.lit(1)).alias("n"))
-    resolved = jobs.resolved_rows(spark, source)
-    dropped = resolved.agg(F.count_if(F.col("reason") == "unknown_brand").alias("brand"),
+    unlisted = jobs.dropped_sale_rows(spark, source)
+    dropped = unlisted.agg(F.count_if(F.col("reason") == "unknown_brand").alias("brand"),
                            F.count_if(F.col("reason") == "unknown_color").alias("color"))
     parts = [
         _stages(arrival, [("received", "n"), ("invalid", "bad"), ("repeat_skipped", "n - bad")]),

@@ -2,10 +2,12 @@
 tables, and returns a DataFrame.
 
 Jobs that need landed raw rows or loaded normalised tables share one landing
-and one normalising load per input folder within a session: the shop lands
-its feed once and answers many reports over the stored tables. Each shared
-load writes into its own fresh folder under the session's shared folder
-(``spark.checkpoint.dir``). Jobs whose result is the effect of a load on
+and one normalising load of the input as it is now: the shop lands its feed
+once and answers many reports over the stored tables. When a file of the input
+appears or changes, the next job lands the input again. Each shared load
+writes into its own fresh folder under the session's shared folder
+(``spark.checkpoint.dir``), or into the store that :func:`use_store` names.
+Jobs whose result is the effect of a load on
 empty tables (``load_countries`` and the like) write into a fresh folder of
 their own.
 """
@@ -22,16 +24,30 @@ from dealerlake.session import new_run_folder
 from dealerlake.sources import readers, schemas
 from dealerlake.sources.store import RAW_NS, SHOP_NS, TableStore
 
-_SHARED: dict[tuple[str, str], str] = {}
+RESULTS_NS = "results"
+FEED_FILES = ("car_sale_rows",)
+LIST_FILES = ("country_list", "color_list", "brand_list")
+
+_SHARED: dict[tuple, str] = {}
+
+
+def input_state(spark: SparkSession, source: str, tables: tuple[str, ...]) -> tuple:
+    """Count and fingerprint of the tables' files by path, size and time of
+    change. File contents are not read."""
+    paths = [f"{source.rstrip('/')}/{t}.parquet" for t in tables]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return tuple(files.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first())
 
 
 def fresh_store(spark: SparkSession, purpose: str) -> TableStore:
     return TableStore(spark, new_run_folder(spark, purpose))
 
 
-def shared_store(spark: SparkSession, source: str, stage: str, build) -> TableStore:
-    """A store built once per session and input folder by ``build``."""
-    key = (stage, source.rstrip("/"))
+def shared_store(spark: SparkSession, source: str, stage: str, build,
+                 tables: tuple[str, ...] = FEED_FILES) -> TableStore:
+    """A store that ``build`` fills once per session and state of the input
+    ``tables``."""
+    key = (stage, source.rstrip("/"), input_state(spark, source, tables))
     root = _SHARED.get(key)
     if root is not None:
         store = TableStore(spark, root)
@@ -44,23 +60,38 @@ def shared_store(spark: SparkSession, source: str, stage: str, build) -> TableSt
 
 
 def landed_store(spark: SparkSession, source: str) -> TableStore:
-    """A raw table holding the feed of ``source``, landed once per session."""
+    """A raw table holding the feed of ``source`` as it is now."""
     return shared_store(spark, source, "landed",
                         lambda store: pipeline.land(store, readers.read_feed(spark, source)))
 
 
 def normalized_store(spark: SparkSession, source: str) -> TableStore:
-    """The shared landed feed of ``source``, normalised once per session in
-    the same folder. A load cut short is finished by the next call, which
-    skips sales already stored."""
-    key = ("normalized", source.rstrip("/"))
+    """The shared landed feed of ``source``, normalised in the same folder
+    with the lists as they are now. A load cut short is finished by the next
+    call, which skips sales already stored."""
     store = landed_store(spark, source)
+    key = ("normalized", store.root, input_state(spark, source, LIST_FILES))
+    if any(k[:2] == key[:2] and k != key for k in _SHARED):
+        # Stored dimension rows always win, so changed lists need empty tables.
+        store = fresh_store(spark, "relisted")
+        pipeline.land(store, readers.read_feed(spark, source))
+        _SHARED[("landed", source.rstrip("/"), input_state(spark, source, FEED_FILES))] = store.root
+        key = ("normalized", store.root, key[2])
     if _SHARED.get(key) != store.root or not store.exists(SHOP_NS, "sales"):
         pipeline.normalize(store, readers.read_lists(spark, source), skip_loaded=True)
         _SHARED[key] = store.root
     return store
 
 
+def use_store(spark: SparkSession, source: str, store: TableStore) -> None:
+    """Answer the jobs over ``source`` from a kept store. Only feed rows whose
+    id the store lacks are landed, and only new sales are loaded."""
+    pipeline.land(store, readers.read_feed(spark, source))
+    pipeline.normalize(store, readers.read_lists(spark, source), skip_loaded=True)
+    _SHARED[("landed", source.rstrip("/"), input_state(spark, source, FEED_FILES))] = store.root
+    _SHARED[("normalized", store.root, input_state(spark, source, LIST_FILES))] = store.root
+
+
 def landed_raw(spark: SparkSession, source: str) -> DataFrame:
     return pipeline.read_raw(landed_store(spark, source))
 
@@ -80,8 +111,14 @@ def ingest_raw_sales(spark: SparkSession, source: str) -> DataFrame:
 
 
 def conform_raw_schema(spark: SparkSession, source: str) -> DataFrame:
-    """Every feed value that is missing or does not fit its raw type."""
-    return validity.conform_violations(readers.read_feed(spark, source))
+    """Land the feed's conforming rows, quarantine the others, and store and
+    return every feed value that is missing or does not fit its raw type."""
+    store = fresh_store(spark, "conform")
+    feed = readers.read_feed(spark, source)
+    pipeline.land(store, feed)
+    violations = validity.conform_violations(feed)
+    store.append(RAW_NS, "violations", violations, violations.schema)
+    return store.read(RAW_NS, "violations", violations.schema)
 
 
 def check_not_null_raw(spark: SparkSession, source: str) -> DataFrame:
@@ -221,17 +258,11 @@ def normalize_car_shop(spark: SparkSession, source: str) -> DataFrame:
     return pipeline.flat_sales(tables["sales"], tables)
 
 
-def resolved_rows(spark: SparkSession, source: str) -> DataFrame:
-    """Landed raw rows resolved against the loaded dimensions, with the
-    reason a row is dropped (NULL when it loads)."""
-    store = normalized_store(spark, source)
-    return dimensions.match_sales(pipeline.read_raw(store), pipeline.read_shop(store))
-
-
 def dropped_sale_rows(spark: SparkSession, source: str) -> DataFrame:
     """Landed raw rows the sales load drops, with the reason."""
-    resolved = resolved_rows(spark, source)
-    return resolved.filter(F.col("reason").isNotNull()).select("id", "auto", "brand", "color", "reason")
+    store = normalized_store(spark, source)
+    tables = pipeline.read_shop(store)
+    return dimensions.unlisted_sales(pipeline.read_raw(store), tables["brands"], tables["colors"])
 
 
 # ---------------------------------------------------------------- normalised reports
@@ -264,46 +295,57 @@ def prefix_buyers_norm(spark: SparkSession, source: str, prefix: str = "+1") ->
 # ---------------------------------------------------------------- entry points of the two versions
 
 
+def _store_results(store: TableStore, results: dict[str, DataFrame]) -> None:
+    for name, result in results.items():
+        result.write.parquet(store.path(RESULTS_NS, name))
+
+
 def land_and_report_raw(spark: SparkSession, source: str, year: int = 2022, prefix: str = "+1",
-                        results: dict | None = None) -> DataFrame:
+                        store: TableStore | None = None) -> DataFrame:
     """The flat version end to end: land, seed lookups strictly, six reports.
 
-    Each step succeeds or fails alone; a failed strict brand load is
-    reported in ``results['brands_strict']`` and the reports still run. All
-    six reports are computed; the mean price by brand and year is returned.
+    Each step succeeds or fails alone. All six reports and the ``load_log``,
+    which says whether the strict brand load failed and why, are kept in the
+    ``results`` folder of the store; the stored mean price by brand and year is returned.
     """
-    results = {} if results is None else results
+    store = store or fresh_store(spark, "flat")
     lists = readers.read_lists(spark, source)
-    store = fresh_store(spark, "flat")
     pipeline.land(store, readers.read_feed(spark, source))
     pipeline.load_lookup(store, "countries", lists["countries"])
     pipeline.load_lookup(store, "colors", lists["colors"])
     try:
         pipeline.load_brand_list(store, lists["brands"], strict=True)
-        results["brands_strict"] = "loaded"
+        outcome = ("brands", "loaded", None)
     except pipeline.StrictBrandLoadFailed as failed:
-        results["brands_strict"] = str(failed)
+        outcome = ("brands", "failed", str(failed))
     raw = pipeline.read_raw(store)
-    results["electric_share_raw"] = reports.electric_share_raw(raw).collect()
-    results["monthly_price_raw"] = reports.monthly_price_raw(raw, year).collect()
-    results["customer_cars_raw"] = reports.customer_cars_raw(raw).count()
-    results["origin_price_range_raw"] = reports.origin_price_range_raw(raw).collect()
-    results["prefix_buyers_raw"] = reports.prefix_buyers_raw(raw, prefix).collect()
-    return reports.brand_year_price_raw(raw)
+    _store_results(store, {
+        "load_log": spark.createDataFrame([outcome], "step string, outcome string, message string"),
+        "electric_share": reports.electric_share_raw(raw),
+        "brand_year_price": reports.brand_year_price_raw(raw),
+        "monthly_price": reports.monthly_price_raw(raw, year),
+        "customer_cars": reports.customer_cars_raw(raw),
+        "origin_price_range": reports.origin_price_range_raw(raw),
+        "prefix_buyers": reports.prefix_buyers_raw(raw, prefix),
+    })
+    return spark.read.parquet(store.path(RESULTS_NS, "brand_year_price"))
 
 
 def normalize_and_report(spark: SparkSession, source: str, year: int = 2022, prefix: str = "+1",
-                         results: dict | None = None) -> DataFrame:
+                         store: TableStore | None = None) -> DataFrame:
     """The normalised version end to end: land, normalise into empty tables,
-    six reports; the mean price by brand and year is returned."""
-    results = {} if results is None else results
-    store = fresh_store(spark, "normalized-report")
+    six reports. All are kept in the ``results`` folder of the store; the
+    stored mean price by brand and year is returned."""
+    store = store or fresh_store(spark, "normalized-report")
     pipeline.land(store, readers.read_feed(spark, source))
     pipeline.normalize(store, readers.read_lists(spark, source))
     tables = pipeline.read_shop(store)
-    results["electric_share_norm"] = reports.electric_share_norm(tables).collect()
-    results["monthly_price_norm"] = reports.monthly_price_norm(tables, year).collect()
-    results["customer_cars_norm"] = reports.customer_cars_norm(tables).count()
-    results["origin_price_range_norm"] = reports.origin_price_range_norm(tables).collect()
-    results["prefix_buyers_norm"] = reports.prefix_buyers_norm(tables, prefix).collect()
-    return reports.brand_year_price_norm(tables)
+    _store_results(store, {
+        "electric_share": reports.electric_share_norm(tables),
+        "brand_year_price": reports.brand_year_price_norm(tables),
+        "monthly_price": reports.monthly_price_norm(tables, year),
+        "customer_cars": reports.customer_cars_norm(tables),
+        "origin_price_range": reports.origin_price_range_norm(tables),
+        "prefix_buyers": reports.prefix_buyers_norm(tables, prefix),
+    })
+    return spark.read.parquet(store.path(RESULTS_NS, "brand_year_price"))

@@ -41,9 +41,9 @@ class LoadRejected(RuntimeError):
 class StrictBrandLoadFailed(RuntimeError):
     """The strict brand load found brands whose country is missing."""
 
-    def __init__(self, missing: DataFrame, names: list[str]):
+    def __init__(self, missing: DataFrame, names: list[str], total: int):
         self.missing = missing
-        super().__init__(f"brands without a stored country: {names}")
+        super().__init__(f"{total} brands without a stored country, first {names}")
 
 
 def load_time() -> dt.datetime:
@@ -54,15 +54,20 @@ def load_time() -> dt.datetime:
 # ---------------------------------------------------------------- landing
 
 
+def new_quarantine(store: TableStore, rejected: DataFrame) -> DataFrame:
+    """Rejected rows that the quarantine does not hold yet."""
+    stored = store.read(RAW_NS, "quarantine", schemas.QUARANTINE)
+    same = (F.col("n.id").eqNullSafe(F.col("s.id")) & F.col("n.received_at").eqNullSafe(F.col("s.received_at"))
+            & (F.col("n.reason") == F.col("s.reason")))
+    return rejected.alias("n").join(stored.alias("s"), same, "left_anti")
+
+
 def land(store: TableStore, batch: DataFrame) -> DataFrame:
     """Append the batch's new ids to the raw table and its invalid rows to
     the quarantine. Returns the rows landed by this call."""
     landed = store.read(RAW_NS, "sales", schemas.RAW)
     plan = ingest.land_batch(batch, landed)
-    stored_q = store.read(RAW_NS, "quarantine", schemas.QUARANTINE)
-    same = ((F.col("n.id").eqNullSafe(F.col("s.id"))) & F.col("n.received_at").eqNullSafe(F.col("s.received_at"))
-            & (F.col("n.reason") == F.col("s.reason")))
-    quarantine = plan.quarantine.alias("n").join(stored_q.alias("s"), same, "left_anti")
+    quarantine = new_quarantine(store, plan.quarantine)
     new_rows = materialize(plan.new_rows.select(*schemas.RAW_COLUMNS))
     quarantine = materialize(quarantine)
     store.append(RAW_NS, "sales", new_rows, schemas.RAW)
@@ -224,7 +229,10 @@ def load_tables(store: TableStore, raw: DataFrame | None, lists: dict[str, DataF
 
 def normalize(store: TableStore, lists: dict[str, DataFrame], skip_loaded: bool = False,
               load_ts: dt.datetime | None = None, raw: DataFrame | None = None) -> ShopLoad:
-    """Load the raw table (or ``raw``) into all six normalised tables."""
+    """Load the raw table (or ``raw``) into all six normalised tables. A
+    store without a raw table is an error, not an empty load."""
+    if raw is None and not store.exists(RAW_NS, "sales"):
+        raise FileNotFoundError(f"no raw table to normalise: {store.path(RAW_NS, 'sales')}")
     raw = read_raw(store) if raw is None else raw
     return load_tables(store, raw, lists, skip_loaded=skip_loaded, load_ts=load_ts)
 
@@ -259,7 +267,7 @@ def load_brand_list(store: TableStore, brand_list: DataFrame, strict: bool = Fal
         missing = materialize(dimensions.missing_brand_countries(brand_list, countries))
         names = [r["name"] for r in missing.orderBy("list_pos").limit(20).collect()]
         if names:
-            raise StrictBrandLoadFailed(missing, names)
+            raise StrictBrandLoadFailed(missing, names, missing.count())
     stored = store.read(SHOP_NS, "brands", schemas.BRANDS)
     new = _keyed(dimensions.new_brands(stored, brand_list, countries).select("name", "country_id"),
                  "brands", ["name"], stored, load_ts, {})

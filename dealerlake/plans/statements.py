@@ -167,8 +167,8 @@ JOIN (SELECT id, count(*) AS versions FROM (
 PARSE_VEHICLE_LABELS_CLEAN_SQL = "WITH" + PARSED_ROWS_SQL + """
 SELECT id, auto, brand,
        CASE WHEN auto = '' THEN NULL
-            WHEN strpos(auto, ' ') = 0 THEN ''
-            ELSE trim(split_part(substr(auto, strpos(auto, ' ') + 1), ',', 1), ' ') END AS model_name,
+            WHEN strpos(split_part(auto, ',', 1), ' ') = 0 THEN ''
+            ELSE trim(substr(split_part(auto, ',', 1), strpos(auto, ' ') + 1), ' ') END AS model_name,
        color
 FROM parsed"""
 

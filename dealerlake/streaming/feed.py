@@ -75,7 +75,7 @@ def land_micro_batch(store: TableStore, batch: DataFrame, batch_id: int,
     rows = batch_rows(store, batch_id).unionByName(new_rows)
     write_downstream = downstream(store, rows) if downstream else None
     store.append(RAW_NS, "sales", new_rows, STREAM_RAW)
-    store.append(RAW_NS, "quarantine", plan.quarantine, schemas.QUARANTINE)
+    store.append(RAW_NS, "quarantine", materialize(pipeline.new_quarantine(store, plan.quarantine)), schemas.QUARANTINE)
     if write_downstream:
         write_downstream()
 
