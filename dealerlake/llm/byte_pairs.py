@@ -23,6 +23,12 @@ from dealerlake.llm.word_exchange import ask_by_word, meet_again, number_words,
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+# Documents that are put together or decoded at a time.
+PART = 500
+ENCODED = "doc_id bigint, ids array<int>"
+DECODED = f"{ENCODED}, id_bytes binary, decoded binary"
+_ENCODED = pa.schema({"doc_id": pa.int64(), "ids": pa.list_(pa.int32())})
+_DECODED = pa.schema([*_ENCODED, ("id_bytes", pa.binary()), ("decoded", pa.binary())])
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -42,13 +48,31 @@ def _pre_tokens(text: str | None) -> list[str]:
     return _splitter()(text) if text else []
 
 
-def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def _token_table(ranks: dict[bytes, int]) -> list[bytes]:
+    """The bytes that each id stands for."""
+    table: list[bytes] = [b""] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        table[rank] = token
+    return table
+
+
+def _with_bytes(part: pa.RecordBatch, table: list[bytes]) -> pa.RecordBatch:
+    token = table.__getitem__
+    ids = [np.array(x.values) if x.values is not None else np.zeros(0, np.int32) for x in part.column("ids")]
+    return pa.record_batch({"doc_id": part.column("doc_id"), "ids": part.column("ids"), "id_bytes": pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary()),
+                            "decoded": pa.array([b"".join(map(token, x.tolist())) for x in ids], pa.binary())})
+
+
+def encode_documents(documents: DataFrame, ranks: dict[bytes, int], decode: bool = False) -> DataFrame:
     """Token ids of whole texts: ``doc_id``, ``ids`` (array of int).
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.
     NULL and empty texts have no ids. Repeated rows stay repeated. There are no special tokens.
+    With ``decode``, the ids are also decoded, with the columns of ``decode_documents``. That spares each
+    task a second Python process beside the one that encodes.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(ranks)
+    context = documents.sparkSession.sparkContext
+    shared, table = context.broadcast(ranks), context.broadcast(_token_table(ranks))
 
     def encode(words: list[bytes], counts: np.ndarray) -> list[bytes]:
         import tiktoken
@@ -61,37 +85,36 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame
         words = np.array([len(a) // 4 for a in answers], np.int64)
         starts, ids = np.cumsum(words) - words, np.frombuffer(b"".join(answers), "<i4")
         edges = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-        ends = np.concatenate([[0], np.cumsum(words[flat])])
-        at = np.repeat(starts[flat] - ends[:-1], words[flat]) + np.arange(ends[-1]) if len(flat) else np.zeros(0, np.int64)
-        lists = pa.ListArray.from_arrays(pa.array(ends[edges], pa.int32()), pa.array(ids[at], pa.int32()))
-        return pa.table({"doc_id": pa.array(names, pa.int64()), "ids": lists})
+        parts = []
+        for a in range(0, len(names), PART):
+            within = edges[a : a + PART + 1]
+            own = flat[within[0] : within[-1]]
+            ends = np.concatenate([[0], np.cumsum(words[own])])
+            at = np.repeat(starts[own] - ends[:-1], words[own]) + np.arange(ends[-1])
+            lists = pa.ListArray.from_arrays(pa.array(ends[within - within[0]], pa.int32()), pa.array(ids[at], pa.int32()))
+            part = pa.record_batch({"doc_id": pa.array(names[a : a + PART], pa.int64()), "ids": lists})
+            parts.append(_with_bytes(part, table.value) if decode else part)
+        return pa.Table.from_batches(parts, _DECODED if decode else _ENCODED)
 
     chunks = number_words(documents.select(F.col("doc_id").cast("bigint"), "text", F.lit(False).alias("learn")), _pre_tokens)
-    return meet_again(chunks, ask_by_word(chunks, encode), put_together, "doc_id bigint, ids array<int>")
+    return meet_again(chunks, ask_by_word(chunks, encode), put_together, DECODED if decode else ENCODED)
 
 
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Bytes of token ids: adds ``decoded`` (binary) and ``id_bytes`` (the ids
     as little-endian unsigned 32-bit integers) to ``doc_id`` and ``ids``. No ids give no bytes."""
-    table: list[bytes] = [b""] * (max(ranks.values(), default=-1) + 1)
-    for token, rank in ranks.items():
-        table[rank] = token
-    shared = encoded.sparkSession.sparkContext.broadcast(table)
+    shared = encoded.sparkSession.sparkContext.broadcast(_token_table(ranks))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = shared.value.__getitem__
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                ids = [np.array(x.values) if x.values is not None else np.zeros(0, np.int32) for x in part.column("ids")]
-                yield pa.record_batch({"doc_id": part.column("doc_id"), "ids": part.column("ids"), "id_bytes": pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary()),
-                                       "decoded": pa.array([b"".join(map(token, x.tolist())) for x in ids], pa.binary())})
+            for at in range(0, batch.num_rows, PART):
+                yield _with_bytes(batch.slice(at, PART), shared.value)
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, ids array<int>, id_bytes binary, decoded binary")
+    return encoded.select("doc_id", "ids").mapInArrow(decode, DECODED)
 
 
 def encode_and_decode(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of the ids and of the decoded bytes of every document."""
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    decoded = decode_documents(encode_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), ranks), ranks)
+    decoded = encode_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), ranks, decode=True)
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2("id_bytes", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

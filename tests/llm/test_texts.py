@@ -59,6 +59,8 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(documents):
     texts = sorted((r["text"] or "") for r in documents.collect())
     assert sorted(bytes(r["decoded"]).decode() for r in found) == texts
     assert all(r["ids"] == plain.encode_ordinary(bytes(r["decoded"]).decode()) for r in found)
+    at_once = byte_pairs.encode_documents(documents, ranks, decode=True).collect()
+    assert sorted(map(str, at_once)) == sorted(map(str, found))
 
 
 def test_token_files_hold_all_ids_in_document_order(spark, documents):
