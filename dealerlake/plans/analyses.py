@@ -92,9 +92,7 @@ def customer_cars_by_phone(spark: SparkSession, source: str) -> DataFrame:
     per_phone = per_label.groupBy("phone").agg(
         F.min_by("name", "first_id").alias("person_name"), F.sum("n").alias("sale_count"),
         F.sort_array(F.collect_list(F.struct(F.col("auto").alias("item"), "n"))).alias("_items"))
-    cars = F.array_join(F.flatten(F.transform("_items", lambda p: F.array_repeat(p["item"], p["n"].cast("int")))),
-                        ", ")
-    return per_phone.select("phone", "person_name", "sale_count", cars.alias("cars")).orderBy("phone")
+    return per_phone.select("phone", "person_name", "sale_count", reports.joined_items(F.col("_items")).alias("cars")).orderBy("phone")
 
 
 def namesake_names(spark: SparkSession, source: str) -> DataFrame:

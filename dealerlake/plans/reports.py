@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealerlake.functions.labels import label_brand
@@ -29,18 +29,21 @@ def year_range(date_col: str, year: int):
     return (F.col(date_col) >= F.lit(dt.date(year, 1, 1))) & (F.col(date_col) < F.lit(dt.date(year + 1, 1, 1)))
 
 
-def _sorted_list(items_col: str, group_cols: list[str], out: str, rows: DataFrame) -> DataFrame:
-    """Join every item of a group, repeats kept, ascending in byte order.
+def joined_items(items: Column) -> Column:
+    """Text of an array of (item, n): each item ``n`` times, joined by ', '.
+    The array never holds an element per repeat."""
+    return F.array_join(F.transform(items, lambda p: F.concat(
+        F.repeat(F.concat(p["item"], F.lit(", ")), (p["n"] - 1).cast("int")), p["item"])), ", ")
 
-    Items are first counted per (group, item) so a group with many repeated
-    items, such as the fleet buyer's, is collapsed map-side; only the
-    distinct items of one group are gathered, then expanded by their counts.
+
+def _cars_by_person(counted: DataFrame) -> DataFrame:
+    """Join every car of a person, repeats kept, ascending in byte order.
+
+    ``counted`` has one row per (person, car) with its count ``n``, so a buyer
+    with many repeated cars, such as the fleet buyer, is collapsed map-side.
     """
-    counted = rows.groupBy(*group_cols, items_col).agg(F.count(F.lit(1)).alias("_n"))
-    gathered = counted.groupBy(*group_cols).agg(
-        F.sort_array(F.collect_list(F.struct(F.col(items_col).alias("item"), F.col("_n").alias("n")))).alias("_items"))
-    expanded = F.flatten(F.transform("_items", lambda p: F.array_repeat(p["item"], p["n"].cast("int"))))
-    return gathered.select(*group_cols, F.array_join(expanded, ", ").alias(out))
+    gathered = counted.groupBy("person").agg(F.sort_array(F.collect_list(F.struct(F.col("car").alias("item"), "n"))).alias("items"))
+    return gathered.select("person", joined_items(F.col("items")).alias("cars")).orderBy("person")
 
 
 # ---------------------------------------------------------------- flat reports
@@ -73,8 +76,7 @@ def _monthly(rows: DataFrame, date_col: str, year: int) -> DataFrame:
 
 def customer_cars_raw(raw: DataFrame) -> DataFrame:
     """Every label bought per buyer name, sorted, joined by ', '."""
-    named = raw.select(F.col("person_name").alias("person"), "auto")
-    return _sorted_list("auto", ["person"], "cars", named).orderBy("person")
+    return _cars_by_person(raw.groupBy(F.col("person_name").alias("person"), F.col("auto").alias("car")).agg(F.count(F.lit(1)).alias("n")))
 
 
 def origin_price_range_raw(raw: DataFrame) -> DataFrame:
@@ -96,11 +98,17 @@ def prefix_buyers_raw(raw: DataFrame, prefix: str = "+1") -> DataFrame:
 # ---------------------------------------------------------------- normalised reports
 
 
-def sales_with_brand(shop: dict[str, DataFrame]) -> DataFrame:
-    """Sales with model name, consumption and brand name attached."""
+def with_brand(rows: DataFrame, shop: dict[str, DataFrame]) -> DataFrame:
+    """``rows`` by ``model_id`` with model name, consumption and brand name attached.
+    Reports aggregate sales per model first, so that only the totals are joined."""
     models = shop["car_models"].select("model_id", "brand_id", "model_name", "gasoline_consumption")
     brands = shop["brands"].select("brand_id", F.col("name").alias("brand"), "country_id")
-    return shop["sales"].join(models, "model_id").join(brands, "brand_id")
+    return rows.join(models, "model_id").join(brands, "brand_id")
+
+
+def sales_with_brand(shop: dict[str, DataFrame]) -> DataFrame:
+    """Sales with model name, consumption and brand name attached."""
+    return with_brand(shop["sales"], shop)
 
 
 def electric_share_norm(shop: dict[str, DataFrame]) -> DataFrame:
@@ -112,9 +120,10 @@ def electric_share_norm(shop: dict[str, DataFrame]) -> DataFrame:
 
 def brand_year_price_norm(shop: dict[str, DataFrame]) -> DataFrame:
     """Mean paid price by brand and calendar year of loaded sales."""
-    return (sales_with_brand(shop)
-            .groupBy("brand", F.year("sale_date").alias("year"))
-            .agg(exact_mean(F.sum("price"), F.count("price")).alias("avg_price_with_discount"))
+    per_model = (shop["sales"].groupBy("model_id", F.year("sale_date").alias("year"))
+                 .agg(F.sum("price").alias("total"), F.count("price").alias("n")))
+    return (with_brand(per_model, shop).groupBy("brand", "year")
+            .agg(exact_mean(F.sum("total").cast("decimal(22,2)"), F.sum("n")).alias("avg_price_with_discount"))
             .orderBy("brand", "year"))
 
 
@@ -126,19 +135,20 @@ def monthly_price_norm(shop: dict[str, DataFrame], year: int = 2022) -> DataFram
 def customer_cars_norm(shop: dict[str, DataFrame]) -> DataFrame:
     """Brand and model of every loaded sale per stored customer name."""
     customers = shop["customers"].select("customer_id", F.col("person_name").alias("person"))
-    items = (sales_with_brand(shop).join(customers, "customer_id")
-             .select("person", F.concat("brand", F.lit(" "), "model_name").alias("car")))
-    return _sorted_list("car", ["person"], "cars", items).orderBy("person")
+    bought = shop["sales"].groupBy("customer_id", "model_id").agg(F.count(F.lit(1)).alias("n"))
+    car = F.concat("brand", F.lit(" "), "model_name").alias("car")
+    return _cars_by_person(with_brand(bought, shop).join(customers, "customer_id").groupBy("person", car).agg(F.sum("n").alias("n")))
 
 
 def origin_price_range_norm(shop: dict[str, DataFrame]) -> DataFrame:
     """Highest and lowest list price per brand country of loaded sales."""
     countries = shop["countries"].select("country_id", F.col("name").alias("brand_origin"))
     lp = list_price(F.col("price"), F.col("discount"))
-    return (sales_with_brand(shop).filter(F.col("discount") < 100)
-            .join(countries, "country_id")
+    per_model = (shop["sales"].filter(F.col("discount") < 100).groupBy("model_id")
+                 .agg(F.max(lp).alias("highest"), F.min(lp).alias("lowest")))
+    return (with_brand(per_model, shop).join(countries, "country_id")
             .groupBy("brand_origin")
-            .agg(round2(F.max(lp)).alias("price_max"), round2(F.min(lp)).alias("price_min"))
+            .agg(round2(F.max("highest")).alias("price_max"), round2(F.min("lowest")).alias("price_min"))
             .orderBy("brand_origin"))
 
 
