@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 # Words or positions after which a chunk ends.
-CHUNK_WORDS, CHUNK_POSITIONS = 250_000, 2_000_000
+CHUNK_WORDS, CHUNK_POSITIONS = 125_000, 1_000_000
 SCHEMA = "place string, chunk string, bucket int, words binary, counts binary, body binary"
 _codec = pa.Codec("zstd")
 
