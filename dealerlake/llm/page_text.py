@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealerlake.session import new_run_folder
+
 # A node is removed below this importance. Entropy counts from FEWEST pages on; names weigh NAMED, where they say something.
 LEAST_IMPORTANCE, FEWEST, NAMED = 0.35, 4, 0.7
 
@@ -170,7 +172,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
     content have an empty text. Pages without a host form a site of their own. Repeated rows stay repeated.
     """
     sites = pages.select("page_id", "url", "html", host(F.col("url")).alias("site"))
-    template = style_tree(sites.select("site", "html")).where(F.col("importance") < LEAST_IMPORTANCE).groupBy("site").agg(F.collect_set("path").alias("template"))
+    unimportant = style_tree(sites.select("site", "html")).where(F.col("importance") < LEAST_IMPORTANCE).groupBy("site").agg(F.collect_set("path").alias("template"))
+    # Written first, so that its size is known when the join is planned: while it is small, no page has to move.
+    folder = new_run_folder(pages.sparkSession, "templates")
+    unimportant.write.parquet(folder)
+    template = pages.sparkSession.read.parquet(folder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
