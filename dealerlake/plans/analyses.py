@@ -315,8 +315,10 @@ def sales_by_country_year(spark: SparkSession, source: str) -> DataFrame:
     calendar year."""
     shop = jobs.shop_tables(spark, source)
     countries = shop["countries"].select("country_id", F.col("name").alias("country"))
-    per = (reports.sales_with_brand(shop).groupBy("country_id", F.year("sale_date").alias("year"))
-           .agg(F.count(F.lit(1)).alias("sales"), F.sum("price").cast("decimal(20,2)").alias("revenue")))
+    per_model = (shop["sales"].groupBy("model_id", F.year("sale_date").alias("year"))
+                 .agg(F.count(F.lit(1)).alias("sales"), F.sum("price").alias("revenue")))
+    per = (reports.with_brand(per_model, shop).groupBy("country_id", "year")
+           .agg(F.sum("sales").alias("sales"), F.sum("revenue").cast("decimal(20,2)").alias("revenue")))
     return (per.join(F.broadcast(countries), "country_id")
             .select("country", "year", "sales", "revenue", exact_mean(F.col("revenue"), F.col("sales")).alias("avg_price")))
 
