@@ -34,7 +34,7 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img in
 CLOSES = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr",), "th": ("tr",), "option": ("select",)}
 # Nodes of the tree. Other elements belong to the node around them.
 NODES = frozenset("article aside details dialog div dl fieldset figure footer form header main menu nav ol section table ul".split())
-NOISE_TAGS = frozenset("aside dialog footer form head header menu nav".split())
+NOISE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 CONTENT_TAGS = frozenset("article main".split())
 NOISE_NAMES = frozenset("""ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer form gdpr header
 login masthead menu modal nav navbar navigation newsletter notice notices notification pagination popup promo promotion recommended related reply replies respond
@@ -48,10 +48,10 @@ def judged(tag: str, attributes: str) -> tuple[str, float | None]:
     names = " ".join("".join(n) for n in _names(attributes)).lower()
     words = set(re.split(r"[^a-z]+", names))
     said = None
-    if tag in NOISE_TAGS or words & NOISE_NAMES:
+    if tag in CONTENT_TAGS or tag not in NOISE_TAGS and words & CONTENT_NAMES:
+        said = 1.0  # "content has-sidebar", "post tag-search": the other words are about the content
+    elif tag in NOISE_TAGS or words & NOISE_NAMES:
         said = 0.0
-    elif tag in CONTENT_TAGS or words & CONTENT_NAMES:
-        said = 1.0
     return ".".join([tag, *names.split()]), said
 
 
@@ -91,7 +91,7 @@ class Page:
             self.layout[node].append(tag)
             if tag in VOID:
                 continue
-            if tag in NODES or tag == "head":
+            if tag in NODES:
                 name, said = judged(tag, token[4])
                 path, around, _ = self.nodes[node]
                 if tag == "header" and any(self.nodes[n][1] == 1.0 for _, n in stack):
@@ -121,11 +121,10 @@ class Page:
         return sums
 
     def text(self, template: set[str]) -> str:
-        """Blocks that no removed node holds. ``template`` has the paths of the
-        host's unimportant nodes; without evidence from the host, names decide."""
+        """Blocks that no removed node holds. ``template`` has the paths of the host's unimportant nodes."""
         kept = [True] * len(self.nodes)
-        for k, (path, said, parent) in enumerate(self.nodes[1:], 1):
-            kept[k] = kept[parent] and path not in template and said != 0.0
+        for k, (path, _, parent) in enumerate(self.nodes[1:], 1):
+            kept[k] = kept[parent] and path not in template
         return "\n\n".join(text for node, text in self.blocks if kept[node])
 
 

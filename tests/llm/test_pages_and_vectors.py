@@ -20,6 +20,18 @@ def test_page_text_keeps_the_article_alone(spark):
     assert found == {k: f"Title & more\n\nFirst bold line goes on\n\nText {k}" for k in range(6)} | {8: "", 9: "", 10: "just text"}
 
 
+def texts(spark, pages):
+    rows = [(k, url, html) for k, (url, html) in enumerate(pages)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r["text"] for r in sorted(found, key=lambda r: r["page_id"])]
+
+
+def test_articles_stay_whatever_else_their_names_say(spark):
+    pages = ['<article class="post tag-search category-social"><p>one %d</article>', '<div class="content has-sidebar"><p>two %d</div>', "<head><meta charset=utf-8><body><p>three %d"]
+    for n in (1, 5):
+        assert texts(spark, [(f"http://{k}.example", html % i) for k, html in enumerate(pages) for i in range(n)]) == [f"{word} {i}" for word in ("one", "two", "three") for i in range(n)]
+
+
 def test_archives_store_equal_payloads_once(spark):
     long = "<p>ü\r\n\r\nWARC/1.1" + "x" * 100
     rows = [(3, "u3", long), (1, "u1", long), (2, None, "short"), (4, "u4", "short"), (5, "u5", None), (1, "u1", long)]
