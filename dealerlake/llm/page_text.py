@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from dealerlake.session import new_run_folder
 
-# A node is removed below this importance. Entropy counts from FEWEST pages on; names weigh NAMED, where they say something.
-LEAST_IMPORTANCE, FEWEST, NAMED = 0.35, 4, 0.7
+# A node is removed below this importance. Names weigh NAMED and entropy the rest, so that a node named as noise stays if it
+# differs on most pages, and one named as content goes if it is the same on nearly all. On fewer than FEWEST pages, names decide.
+LEAST_IMPORTANCE, FEWEST, NAMED = 0.45, 4, 0.4
 
 RAW = "script|style|noscript|template|svg|iframe|textarea|select|button|title|object|math"
 _tokens = re.compile(rf"<!--.*?(?:-->|$)|<({RAW})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|$)|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.I | re.S).finditer
@@ -137,30 +138,35 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for site, html in zip(batch.column("site").to_pylist(), batch.column("html").to_pylist(), strict=True):
             page, check = Page(html or ""), zlib.crc32((html or "").encode("utf-8", "replace"))
+            paths, shown = set(), set()
             for (path, said, _), layout, content in list(zip(page.nodes, page.layout, page.contents(), strict=True))[1:]:
-                rows.append((site, path, said, check, zlib.crc32(" ".join(layout).encode()), content))
+                node = path, zlib.crc32(" ".join(layout).encode()), content
+                if node not in shown:
+                    rows.append((site, path, said, check, *node[1:], int(path not in paths)))
+                    paths.add(path)
+                    shown.add(node)
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.string(), pa.string(), pa.float64(), pa.int64(), pa.int64(), pa.int64()), strict=True)],
-                                             ["site", "path", "said", "page", "layout", "content"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.string(), pa.string(), pa.float64(), pa.int64(), pa.int64(), pa.int64(), pa.int64()), strict=True)],
+                                             ["site", "path", "said", "page", "layout", "content", "first"])
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
     """Importance (0 to 1) of every node path of every host, from ``site`` and ``html``.
 
     Exact copies of a page count once. The entropy of layouts and of contents
-    is taken relative to its largest value, the logarithm of the number of pages.
+    is taken relative to its largest value, the logarithm of the number of nodes with the path.
     """
-    nodes = pages.mapInArrow(_described, "site string, path string, said double, page bigint, layout bigint, content bigint").distinct()
+    nodes = pages.mapInArrow(_described, "site string, path string, said double, page bigint, layout bigint, content bigint, first bigint").distinct()
 
     def entropy(kind: str) -> DataFrame:
-        seen = nodes.groupBy("site", "path", kind).agg(F.count("*").alias("n"), F.max("said").alias("said"))
+        seen = nodes.groupBy("site", "path", kind).agg(F.count("*").alias("n"), F.sum("first").alias("pages"), F.max("said").alias("said"))
         total = F.sum("n")
-        return seen.groupBy("site", "path").agg(F.max("said").alias("said"), total.alias("pages"), (
+        return seen.groupBy("site", "path").agg(F.max("said").alias("said"), F.sum("pages").alias("pages"), (
             F.when(total > 1, (F.log(total) - F.sum(F.col("n") * F.log("n")) / total) / F.log(total)).otherwise(1.0)).alias(f"{kind}_entropy"))
 
     both = entropy("layout").join(entropy("content").drop("said", "pages"), ["site", "path"])
-    varied = F.when(F.col("pages") >= FEWEST, F.greatest("layout_entropy", "content_entropy")).otherwise(1.0)
-    return both.withColumn("importance", F.when(F.col("said").isNull(), varied).otherwise(NAMED * F.col("said") + (1 - NAMED) * varied))
+    varied = F.when(F.col("pages") >= FEWEST, F.greatest("layout_entropy", "content_entropy")).otherwise(F.coalesce("said", F.lit(1.0)))
+    return both.withColumn("importance", NAMED * F.coalesce("said", F.lit(0.5)) + (1 - NAMED) * varied)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

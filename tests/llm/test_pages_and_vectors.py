@@ -32,6 +32,12 @@ def test_articles_stay_whatever_else_their_names_say(spark):
         assert texts(spark, [(f"http://{k}.example", html % i) for k, html in enumerate(pages) for i in range(n)]) == [f"{word} {i}" for word in ("one", "two", "three") for i in range(n)]
 
 
+def test_what_pages_show_outweighs_names(spark):
+    page = '<div class="sidebar widget"><p>Story %d</div><div class="q"><p>Part %d</div><div class="r"><p>same</div><article><p>More %d<div class="entry-text"><p>our terms</div></article>'
+    found = texts(spark, [("http://many.example", page.replace("%d", str(k))) for k in range(6)] + [("http://one.example", page.replace("%d", "0"))])
+    assert found == [f"Story {k}\n\nPart {k}\n\nMore {k}" for k in range(6)] + ["Part 0\n\nsame\n\nMore 0\n\nour terms"]
+
+
 def test_archives_store_equal_payloads_once(spark):
     long = "<p>ü\r\n\r\nWARC/1.1" + "x" * 100
     rows = [(3, "u3", long), (1, "u1", long), (2, None, "short"), (4, "u4", "short"), (5, "u5", None), (1, "u1", long)]
