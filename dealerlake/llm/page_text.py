@@ -26,11 +26,15 @@ from dealerlake.session import new_run_folder
 # differs on most pages, and one named as content goes if it is the same on nearly all. On fewer than FEWEST pages, names decide.
 LEAST_IMPORTANCE, FEWEST, NAMED = 0.45, 4, 0.4
 
-RAW = "script|style|noscript|template|svg|iframe|textarea|select|button|title|object|math"
-_tokens = re.compile(rf"<!--.*?(?:-->|$)|<({RAW})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|$)|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.I | re.S).finditer
+# Elements dropped with all they hold. Unclosed code runs to the end of the page; of the others, an unclosed or self-closed tag holds nothing.
+RAW = "noscript|template|svg|iframe|textarea|select|button|title|object|math"
+_attributes = r"(?:\"[^\"]*\"|'[^']*'|[^'\">])*"
+_opened = rf"(?=[\s/>])(?!/>){_attributes}(?<![\s\"']/)>"
+_tokens = re.compile(rf"<!--.*?(?:-->|$)|<(script|style){_opened}.*?(?:</\1\s*>|$)|<({RAW}){_opened}(?:[^<]++|<(?!/?\2[\s/>]))*+</\2\s*>"
+                     rf"|<(/?)([a-z][^\s/>]*)({_attributes})>|<[!?][^>]*>", re.I | re.S).finditer
 _names = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I).findall
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
+INLINE = frozenset(RAW.split("|")) | frozenset("script style a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 # An element that opens closes an open one of its kind, up to the nearest container.
 CLOSES = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr",), "th": ("tr",), "option": ("select",)}
 # Nodes of the tree. Other elements belong to the node around them.
@@ -70,14 +74,14 @@ class Page:
             if token.start() > at:
                 self._parts.append(html[at : token.start()])
             at = token.end()
-            tag = (token[3] or "").lower()
+            tag = (token[4] or "").lower()
             if not tag or tag in INLINE:
                 if tag in VOID:
                     self._parts.append(" ")
                 continue
             node = stack[-1][1]
             self._end(node)
-            if token[2]:
+            if token[3]:
                 depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
                 stack = stack[:depth] if depth else stack
                 continue
@@ -93,7 +97,7 @@ class Page:
             if tag in VOID:
                 continue
             if tag in NODES:
-                name, said = judged(tag, token[4])
+                name, said = judged(tag, token[5])
                 path, around, _ = self.nodes[node]
                 if tag == "header" and any(self.nodes[n][1] == 1.0 for _, n in stack):
                     said = None  # the heading of an article, not of the site

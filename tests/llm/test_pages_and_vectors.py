@@ -38,6 +38,12 @@ def test_what_pages_show_outweighs_names(spark):
     assert found == [f"Story {k}\n\nPart {k}\n\nMore {k}" for k in range(6)] + ["Part 0\n\nsame\n\nMore 0\n\nour terms"]
 
 
+def test_text_after_an_unclosed_or_self_closed_tag_stays():
+    for tag in ("<svg/>", '<svg class="a" />', "<button>", "<select>", "<math>", "<button-group>", "<script/>", '<iframe src="a"/>'):
+        assert page_text.Page(f"<p>one {tag} two<p>three <button>no</button><svg><path d='a'/></svg>four").text(set()).split() == ["one", "two", "three", "four"], tag
+    assert page_text.Page("<p>one<script src=a/>if (a</b/) <p>no").text(set()) == "one"
+
+
 def test_archives_store_equal_payloads_once(spark):
     long = "<p>ü\r\n\r\nWARC/1.1" + "x" * 100
     rows = [(3, "u3", long), (1, "u1", long), (2, None, "short"), (4, "u4", "short"), (5, "u5", None), (1, "u1", long)]
