@@ -33,6 +33,7 @@ _opened = rf"(?=[\s/>])(?!/>){_attributes}(?<![\s\"']/)>"
 _tokens = re.compile(rf"<!--.*?(?:-->|$)|<(script|style){_opened}.*?(?:</\1\s*>|$)|<({RAW}){_opened}(?:[^<]++|<(?!/?\2[\s/>]))*+</\2\s*>"
                      rf"|<(/?)([a-z][^\s/>]*)({_attributes})>|<[!?][^>]*>", re.I | re.S).finditer
 _names = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I).findall
+_numbers = re.compile(r"(?<![a-z0-9])(?=[a-f]*\d)[0-9a-f]{6,}(?![a-z0-9])|\d+").sub
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(RAW.split("|")) | frozenset("script style a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 # An element that opens closes an open one of its kind, up to the nearest container.
@@ -49,8 +50,9 @@ CONTENT_NAMES = frozenset("article body content entry main page post story text"
 
 @lru_cache(4096)
 def judged(tag: str, attributes: str) -> tuple[str, float | None]:
-    """A node's name, and how far tag and class names speak for content: 1, 0 or None."""
-    names = " ".join("".join(n) for n in _names(attributes)).lower()
+    """A node's name, and how far tag and class names speak for content: 1, 0 or None.
+    Names go without numbers, so that "post-123" and "post-124" are one node of the site."""
+    names = _numbers("", " ".join("".join(n) for n in _names(attributes)).lower())
     words = set(re.split(r"[^a-z]+", names))
     said = None
     if tag in CONTENT_TAGS or tag not in NOISE_TAGS and words & CONTENT_NAMES:
@@ -125,11 +127,12 @@ class Page:
                 node = self.nodes[node][2]
         return sums
 
-    def text(self, template: set[str]) -> str:
-        """Blocks that no removed node holds. ``template`` has the paths of the host's unimportant nodes."""
+    def text(self, misnamed: set[str]) -> str:
+        """Blocks that no removed node holds. Nodes named as noise are removed and others
+        kept, but the other way round for the paths in ``misnamed``."""
         kept = [True] * len(self.nodes)
-        for k, (path, _, parent) in enumerate(self.nodes[1:], 1):
-            kept[k] = kept[parent] and path not in template
+        for k, (path, said, parent) in enumerate(self.nodes[1:], 1):
+            kept[k] = kept[parent] and (said == 0.0) == (path in misnamed)
         return "\n\n".join(text for node, text in self.blocks if kept[node])
 
 
@@ -173,6 +176,12 @@ def style_tree(pages: DataFrame) -> DataFrame:
     return both.withColumn("importance", NAMED * F.coalesce("said", F.lit(0.5)) + (1 - NAMED) * varied)
 
 
+def misnamed(tree: DataFrame) -> DataFrame:
+    """Paths by site whose importance decides against their names. Only these have to reach the pages: a
+    path needs FEWEST pages to be one, so they grow with a site's templates and not with its pages."""
+    return tree.where((F.col("importance") < LEAST_IMPORTANCE) != F.col("said").eqNullSafe(F.lit(0.0))).groupBy("site").agg(F.collect_set("path").alias("misnamed"))
+
+
 def extract_text(pages: DataFrame) -> DataFrame:
     """Main text of each page: ``page_id``, ``url``, ``text``, ``n_chars``.
 
@@ -181,19 +190,18 @@ def extract_text(pages: DataFrame) -> DataFrame:
     content have an empty text. Pages without a host form a site of their own. Repeated rows stay repeated.
     """
     sites = pages.select("page_id", "url", "html", host(F.col("url")).alias("site"))
-    unimportant = style_tree(sites.select("site", "html")).where(F.col("importance") < LEAST_IMPORTANCE).groupBy("site").agg(F.collect_set("path").alias("template"))
     # Written first, so that its size is known when the join is planned: while it is small, no page has to move.
     folder = new_run_folder(pages.sparkSession, "templates")
-    unimportant.write.parquet(folder)
-    template = pages.sparkSession.read.parquet(folder)
+    misnamed(style_tree(sites.select("site", "html"))).write.parquet(folder)
+    paths_by_site = pages.sparkSession.read.parquet(folder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [Page(html or "").text(set(paths or ())) for html, paths in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist(), strict=True)]
+            texts = [Page(html or "").text(set(paths or ())) for html, paths in zip(batch.column("html").to_pylist(), batch.column("misnamed").to_pylist(), strict=True)]
             yield pa.record_batch({"page_id": batch.column("page_id"), "url": batch.column("url"), "text": pa.array(texts, pa.string())})
 
     schema = pages.select("page_id", "url").schema.add("text", "string")
-    return sites.join(template, "site", "left").select("page_id", "url", "html", "template").mapInArrow(cut, schema).withColumn("n_chars", F.length("text").cast("bigint"))
+    return sites.join(paths_by_site, "site", "left").select("page_id", "url", "html", "misnamed").mapInArrow(cut, schema).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def extract_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

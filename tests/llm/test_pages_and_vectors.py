@@ -44,6 +44,15 @@ def test_text_after_an_unclosed_or_self_closed_tag_stays():
     assert page_text.Page("<p>one<script src=a/>if (a</b/) <p>no").text(set()) == "one"
 
 
+def test_numbered_nodes_are_one_node_of_the_site(spark):
+    page = '<div id="post-%d"><p>Story %d<div class="q"><p>same</div></div><div class="comments"><div id="comment-%d"><p>yes</div></div><div id="a1b2c3d%d"><p>same</div>'
+    pages = [("http://a.example", page.replace("%d", str(k))) for k in range(12)]
+    assert texts(spark, pages) == [f"Story {k}" for k in range(12)]
+    tree = page_text.style_tree(spark.createDataFrame(pages, "site string, html string"))
+    assert {r["path"] for r in tree.collect()} == {"/div.post-", "/div.post-/div.q", "/div.comments", "/div.comments/div.comment-", "/div"}
+    assert [sorted(r["misnamed"]) for r in page_text.misnamed(tree).collect()] == [["/div", "/div.post-/div.q"]]
+
+
 def test_archives_store_equal_payloads_once(spark):
     long = "<p>ü\r\n\r\nWARC/1.1" + "x" * 100
     rows = [(3, "u3", long), (1, "u1", long), (2, None, "short"), (4, "u4", "short"), (5, "u5", None), (1, "u1", long)]
