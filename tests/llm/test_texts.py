@@ -121,6 +121,15 @@ def test_attention_does_not_look_ahead():
     assert np.allclose(whole[:60], attention_lm.log10_chances(model, ids[:60], np.array([60]), 21, 20)[:60], atol=1e-5)
 
 
+def test_attention_learns_the_order_of_words_from_whole_texts(spark):
+    ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], attention_lm.RANK_FILE))
+    ordered, mixed = "the red car stands before an old house ".split(), "house an red before the stands old car ".split()
+    rows = [(k, " ".join(["so"] * 500 + ordered * 100), True) for k in range(40)] + [(100, " ".join(ordered * 5), False), (101, " ".join(mixed * 5), False)]
+    found = {r["doc_id"]: r for r in attention_lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), ranks).collect()}
+    assert found[100]["base_score"] == pytest.approx(found[101]["base_score"])
+    assert found[100]["score"] > found[101]["score"] + 10
+
+
 def test_empty_tables_give_empty_results(nothing):
     ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANK_FILE))
     assert text_dedup.near_duplicates(nothing).count() == 0
