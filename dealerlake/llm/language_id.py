@@ -75,12 +75,16 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> Model:
     """Fit the model to ``text`` and ``lang``; rows without one of them are
     ignored. Of more than ``max_documents`` rows, about so many are used, picked by a hash
-    of the text. The result has one row per bucket and language seen."""
+    of the id: all of the rarer languages, and equally many of each of the others."""
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang", "doc_id")
-    share = max_documents / max(1, labelled.select("lang").count())
-    picked = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    rows = picked.select("text", "lang").mapInArrow(_counted, "lang string, bucket int, n bigint").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
     priors = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    left, shares = max_documents, []
+    for k, (language, n) in enumerate(sorted(priors.items(), key=lambda x: x[1])):
+        used = min(n, max(1.0, left / (len(priors) - k)))
+        shares += [F.lit(language), F.lit(used / n * 1_000_000)]
+        left -= used
+    picked = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.create_map(*shares)[F.col("lang")]) if shares else labelled
+    rows = picked.select("text", "lang").mapInArrow(_counted, "lang string, bucket int, n bigint").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(set(rows.column("lang").to_pylist()))
     counts = np.full((BUCKETS, len(languages)), 0.5)
     place = {x: k for k, x in enumerate(languages)}

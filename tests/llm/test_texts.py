@@ -87,6 +87,12 @@ def test_languages_are_told_apart_and_odd_texts_are_undetermined(spark):
     assert found == {1: "aa", 2: "bb", 3: "und", 4: "und"}
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    rows = [(k, "the common text", "common") for k in range(3000)] + [(3000 + k, f"rare {k}", f"rare{k}") for k in range(20)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_documents=100)
+    assert model.languages == sorted({r[2] for r in rows})
+
+
 def test_mix_meets_targets(documents):
     rows = mixing.mix_sources(documents).collect()
     total = sum(r["size"] for r in rows)
