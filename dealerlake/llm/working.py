@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealerlake.session import shared_folder
+from dealerlake.session import new_run_folder, shared_folder
 
 # Lower-cases A-Z and leaves every other byte alone.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -28,6 +28,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared folder and read back. Unlike a checkpoint, a
+    written table has a known size when later joins are planned."""
+    folder = new_run_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def slices(texts: list, limit: int) -> Iterator[tuple[int, int]]:
     """Consecutive index ranges whose texts hold about ``limit`` characters;
     a longer text is a range of its own."""
