@@ -4,8 +4,9 @@ The pages of a host are merged into one tree whose nodes are element paths.
 A node that shows the same layout and the same content on page after page is
 part of the template; a node that differs from page to page carries
 content. Importance is the entropy of a node's layouts and contents over the host's distinct pages,
-joined with what its tag and class names say about it. Branches
-below unimportant nodes are removed from each page, and the blocks that are left are its text.
+joined with what its tag and class names say about it. Branches below unimportant nodes are removed
+from each page, and so are those that a tag or name marks as menu, advert, comments or the like: these
+differ from page to page as articles do, so entropy can't speak for them. The blocks that are left are the page's text.
 """
 
 from __future__ import annotations
@@ -22,12 +23,12 @@ from pyspark.sql import functions as F
 
 from dealerlake.session import new_run_folder
 
-# A node is removed below this importance. Names weigh NAMED and entropy the rest, so that a node named as noise stays if it
-# differs on most pages, and one named as content goes if it is the same on nearly all. On fewer than FEWEST pages, names decide.
+# A node is removed below this importance. Names weigh NAMED and entropy the rest, so that a node named as content goes only if
+# it is the same on nearly all pages. Fewer than FEWEST pages can't show that a node repeats.
 LEAST_IMPORTANCE, FEWEST, NAMED = 0.45, 4, 0.4
 
 # Elements dropped with all they hold. Unclosed code runs to the end of the page; of the others, an unclosed or self-closed tag holds nothing.
-RAW = "noscript|template|svg|iframe|textarea|select|button|title|object|math"
+RAW = "noscript|template|svg|iframe|textarea|select|button|title|object"
 _attributes = r"(?:\"[^\"]*\"|'[^']*'|[^'\">])*"
 _opened = rf"(?=[\s/>])(?!/>){_attributes}(?<![\s\"']/)>"
 _tokens = re.compile(rf"<!--.*?(?:-->|$)|<(script|style){_opened}.*?(?:</\1\s*>|$)|<({RAW}){_opened}(?:[^<]++|<(?!/?\2[\s/>]))*+</\2\s*>"
@@ -35,7 +36,8 @@ _tokens = re.compile(rf"<!--.*?(?:-->|$)|<(script|style){_opened}.*?(?:</\1\s*>|
 _names = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I).findall
 _numbers = re.compile(r"(?<![a-z0-9])(?=[a-f]*\d)[0-9a-f]{6,}(?![a-z0-9])|\d+").sub
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset(RAW.split("|")) | frozenset("script style a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
+INLINE = frozenset(RAW.split("|")) | frozenset("""script style a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br
+math mi mn mo ms mtext mrow mfrac msqrt mroot mstyle msub msup msubsup munder mover munderover semantics annotation""".split())
 # An element that opens closes an open one of its kind, up to the nearest container.
 CLOSES = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr",), "th": ("tr",), "option": ("select",)}
 # Nodes of the tree. Other elements belong to the node around them.
@@ -46,6 +48,8 @@ NOISE_NAMES = frozenset("""ad ads advert advertisement adverts alert banner brea
 login masthead menu modal nav navbar navigation newsletter notice notices notification pagination popup promo promotion recommended related reply replies respond
 search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
 CONTENT_NAMES = frozenset("article body content entry main page post story text".split())
+# "has-sidebar" and "tag-search" say what a page has or is about, not what the node is.
+MODIFIERS = frozenset("has with no without is tag tags category".split())
 
 
 @lru_cache(4096)
@@ -53,12 +57,13 @@ def judged(tag: str, attributes: str) -> tuple[str, float | None]:
     """A node's name, and how far tag and class names speak for content: 1, 0 or None.
     Names go without numbers, so that "post-123" and "post-124" are one node of the site."""
     names = _numbers("", " ".join("".join(n) for n in _names(attributes)).lower())
-    words = set(re.split(r"[^a-z]+", names))
+    words = [set(re.split(r"[^a-z]+", name)) for name in names.split() if re.split(r"[^a-z]+", name)[0] not in MODIFIERS]
+    content, noise = any(w & CONTENT_NAMES and not w & NOISE_NAMES for w in words), any(w & NOISE_NAMES for w in words)
     said = None
-    if tag in CONTENT_TAGS or tag not in NOISE_TAGS and words & CONTENT_NAMES:
-        said = 1.0  # "content has-sidebar", "post tag-search": the other words are about the content
-    elif tag in NOISE_TAGS or words & NOISE_NAMES:
-        said = 0.0
+    if tag in CONTENT_TAGS or tag not in NOISE_TAGS and content:
+        said = 1.0  # "post related", "page sidebar-left": an article stays whatever else its names say
+    elif tag in NOISE_TAGS or noise:
+        said = 0.0  # "post-comments" and "entry-footer" too
     return ".".join([tag, *names.split()]), said
 
 
@@ -78,7 +83,7 @@ class Page:
             at = token.end()
             tag = (token[4] or "").lower()
             if not tag or tag in INLINE:
-                if tag in VOID:
+                if tag in VOID and tag != "wbr":
                     self._parts.append(" ")
                 continue
             node = stack[-1][1]
@@ -127,13 +132,20 @@ class Page:
                 node = self.nodes[node][2]
         return sums
 
-    def text(self, misnamed: set[str]) -> str:
-        """Blocks that no removed node holds. Nodes named as noise are removed and others
-        kept, but the other way round for the paths in ``misnamed``."""
-        kept = [True] * len(self.nodes)
-        for k, (path, said, parent) in enumerate(self.nodes[1:], 1):
-            kept[k] = kept[parent] and (said == 0.0) == (path in misnamed)
-        return "\n\n".join(text for node, text in self.blocks if kept[node])
+    def text(self, repeated: set[str]) -> str:
+        """Blocks that no removed node holds: nodes marked as noise, and the site's ``repeated`` paths.
+        If that leaves nothing, as when a whole page stands in a form, marks of nodes around content don't count."""
+        around = [said == 1.0 for _, said, _ in self.nodes]
+        for k in range(len(self.nodes) - 1, 0, -1):
+            around[self.nodes[k][2]] |= around[k]
+        for spared in ([False] * len(self.nodes), around):
+            kept = [True] * len(self.nodes)
+            for k, (path, said, parent) in enumerate(self.nodes[1:], 1):
+                kept[k] = kept[parent] and (said != 0.0 or spared[k]) and path not in repeated
+            blocks = [text for node, text in self.blocks if kept[node]]
+            if blocks:
+                break
+        return "\n\n".join(blocks)
 
 
 def host(url: Column) -> Column:
@@ -172,14 +184,15 @@ def style_tree(pages: DataFrame) -> DataFrame:
             F.when(total > 1, (F.log(total) - F.sum(F.col("n") * F.log("n")) / total) / F.log(total)).otherwise(1.0)).alias(f"{kind}_entropy"))
 
     both = entropy("layout").join(entropy("content").drop("said", "pages"), ["site", "path"])
-    varied = F.when(F.col("pages") >= FEWEST, F.greatest("layout_entropy", "content_entropy")).otherwise(F.coalesce("said", F.lit(1.0)))
+    varied = F.when(F.col("pages") >= FEWEST, F.greatest("layout_entropy", "content_entropy")).otherwise(1.0)
     return both.withColumn("importance", NAMED * F.coalesce("said", F.lit(0.5)) + (1 - NAMED) * varied)
 
 
-def misnamed(tree: DataFrame) -> DataFrame:
-    """Paths by site whose importance decides against their names. Only these have to reach the pages: a
+def repeated_paths(tree: DataFrame) -> DataFrame:
+    """Unimportant paths by site that no tag or name marks as noise already. Only these have to reach the pages: a
     path needs FEWEST pages to be one, so they grow with a site's templates and not with its pages."""
-    return tree.where((F.col("importance") < LEAST_IMPORTANCE) != F.col("said").eqNullSafe(F.lit(0.0))).groupBy("site").agg(F.collect_set("path").alias("misnamed"))
+    unmarked = ~F.col("said").eqNullSafe(F.lit(0.0))
+    return tree.where((F.col("importance") < LEAST_IMPORTANCE) & unmarked).groupBy("site").agg(F.collect_set("path").alias("repeated"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -192,16 +205,16 @@ def extract_text(pages: DataFrame) -> DataFrame:
     sites = pages.select("page_id", "url", "html", host(F.col("url")).alias("site"))
     # Written first, so that its size is known when the join is planned: while it is small, no page has to move.
     folder = new_run_folder(pages.sparkSession, "templates")
-    misnamed(style_tree(sites.select("site", "html"))).write.parquet(folder)
+    repeated_paths(style_tree(sites.select("site", "html"))).write.parquet(folder)
     paths_by_site = pages.sparkSession.read.parquet(folder)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [Page(html or "").text(set(paths or ())) for html, paths in zip(batch.column("html").to_pylist(), batch.column("misnamed").to_pylist(), strict=True)]
+            texts = [Page(html or "").text(set(paths or ())) for html, paths in zip(batch.column("html").to_pylist(), batch.column("repeated").to_pylist(), strict=True)]
             yield pa.record_batch({"page_id": batch.column("page_id"), "url": batch.column("url"), "text": pa.array(texts, pa.string())})
 
     schema = pages.select("page_id", "url").schema.add("text", "string")
-    return sites.join(paths_by_site, "site", "left").select("page_id", "url", "html", "misnamed").mapInArrow(cut, schema).withColumn("n_chars", F.length("text").cast("bigint"))
+    return sites.join(paths_by_site, "site", "left").select("page_id", "url", "html", "repeated").mapInArrow(cut, schema).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def extract_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -32,10 +32,23 @@ def test_articles_stay_whatever_else_their_names_say(spark):
         assert texts(spark, [(f"http://{k}.example", html % i) for k, html in enumerate(pages) for i in range(n)]) == [f"{word} {i}" for word in ("one", "two", "three") for i in range(n)]
 
 
-def test_what_pages_show_outweighs_names(spark):
-    page = '<div class="sidebar widget"><p>Story %d</div><div class="q"><p>Part %d</div><div class="r"><p>same</div><article><p>More %d<div class="entry-text"><p>our terms</div></article>'
-    found = texts(spark, [("http://many.example", page.replace("%d", str(k))) for k in range(6)] + [("http://one.example", page.replace("%d", "0"))])
-    assert found == [f"Story {k}\n\nPart {k}\n\nMore {k}" for k in range(6)] + ["Part 0\n\nsame\n\nMore 0\n\nour terms"]
+def test_articles_come_without_what_surrounds_them_on_any_number_of_pages(spark):
+    """Comments, adverts and menus are made up for each page, so they differ as much as the articles do."""
+    page = """<ul class="main-menu"><li>menu %d</ul><div class="ad">advert %d</div><div class="sidebar widget"><p>aside %d</div><div class="q"><p>Part %d</div><div class="r"><p>same</div>
+<article class="post related"><p>Story %d<div class="entry-text"><p>our terms</div></article><div class="post-comments"><article class="comment-body">reader %d</article></div><footer>end %d"""
+    for n in (1, 3, 10):
+        repeated = "same\n\n", "\n\nour terms"
+        found = texts(spark, [("http://many.example", page.replace("%d", str(k))) for k in range(n)])
+        assert found == [f"Part {k}\n\n{repeated[0] * (n < 4)}Story {k}{repeated[1] * (n < 4)}" for k in range(n)]
+
+
+def test_only_content_in_a_form_is_kept_if_a_page_has_nothing_else():
+    assert page_text.Page('<form><nav>menu</nav><div class="content">one</div></form>').text(set()) == "one"
+    assert page_text.Page("<form>mail</form><nav>menu</nav>").text(set()) == ""
+
+
+def test_break_hints_add_no_space_and_formulas_stay():
+    assert page_text.Page("<p>super<wbr>cali <math><mi>x</mi><mo>=</mo><mn>1</mn></math> end").text(set()) == "supercali x=1 end"
 
 
 def test_text_after_an_unclosed_or_self_closed_tag_stays():
@@ -50,7 +63,7 @@ def test_numbered_nodes_are_one_node_of_the_site(spark):
     assert texts(spark, pages) == [f"Story {k}" for k in range(12)]
     tree = page_text.style_tree(spark.createDataFrame(pages, "site string, html string"))
     assert {r["path"] for r in tree.collect()} == {"/div.post-", "/div.post-/div.q", "/div.comments", "/div.comments/div.comment-", "/div"}
-    assert [sorted(r["misnamed"]) for r in page_text.misnamed(tree).collect()] == [["/div", "/div.post-/div.q"]]
+    assert [sorted(r["repeated"]) for r in page_text.repeated_paths(tree).collect()] == [["/div", "/div.post-/div.q"]]
 
 
 def test_archives_store_equal_payloads_once(spark):
