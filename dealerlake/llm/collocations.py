@@ -4,7 +4,7 @@ Counting. A phrase can only be frequent if all pairs of neighbours in it are. So
 chunk of texts first sends the hashes of its distinct words and pairs, with counts, to
 buckets that add them up over the corpus and send back one bit for each: frequent or
 not. Hashes that collide can only make a rare pair look frequent. Each chunk then
-counts its phrases of up to five words between rare pairs as text, and Spark adds these counts.
+counts its phrases of up to five words between rare pairs as text, and buckets of phrases add these counts.
 
 Comparing. The frequent phrases are kept as two sorted streams. In prefix order a phrase
 comes right after its own first words, so one pass that remembers the open phrase has
@@ -33,14 +33,15 @@ from dealerlake.llm.working import checkpointed, mixed, stored
 LONGEST, FEWEST, REPORTED = 5, 100, 2000
 NO_LANGUAGE = "und"
 # Words after which a chunk ends, and characters of text for each bucket of hashes.
-CHUNK_WORDS, BUCKET_CHARACTERS = 2_000_000, 40_000_000
+CHUNK_WORDS, BUCKET_CHARACTERS = 2_000_000, 10_000_000
 HASH_BITS = 40
 
 # Lower-cases A-Z, makes tabs spaces, and marks the ends of pieces with a byte that UTF-8 never has.
 BREAK = b"\xff"
 _plain = bytes(255 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 _CHUNKS = pa.schema([("place", pa.string()), ("chunk", pa.string()), ("bucket", pa.int32()), ("lang", pa.string()), ("hashes", pa.binary()), ("counts", pa.binary()), ("body", pa.binary())])
-_PHRASES = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("f", pa.int64())])
+_PHRASES = pa.schema([("phrase", pa.string()), ("f", pa.int64())])
+_PACKED = pa.schema([("lang", pa.string()), ("bucket", pa.int32()), ("phrases", pa.binary())])
 
 
 def pieces(text: str | None) -> list[bytes]:
@@ -62,8 +63,8 @@ class Chunk:
         self.word_counts = np.bincount(flat, minlength=len(words))
         counts = np.concatenate([pair_counts, self.word_counts[1:]])
         salt = zlib.crc32(lang.encode())
-        marks = np.fromiter((zlib.crc32(w, salt) for w in words), np.uint64, len(words))
-        hashes = mixed(marks[asked // size] << np.uint64(32) | marks[asked % size]) >> np.uint64(64 - HASH_BITS)
+        self.marks = np.fromiter((zlib.crc32(w, salt) for w in words), np.uint64, len(words))
+        hashes = mixed(self.marks[asked // size] << np.uint64(32) | self.marks[asked % size]) >> np.uint64(64 - HASH_BITS)
         self.order = np.argsort(hashes, kind="stable")
         self.hashes, self.counts = hashes[self.order], counts[self.order]
 
@@ -74,35 +75,49 @@ class Chunk:
         rows.append((name, name, -1, self.lang, None, None, pack_strings([pack_strings(self.words), pack(self.flat)])))
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _CHUNKS.types, strict=True)], schema=_CHUNKS)
 
-    def phrases(self, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def phrases(self, frequent: np.ndarray) -> Iterator[tuple[np.ndarray, pa.Table]]:
         """Counts of the frequent words, and of the phrases in which all neighbours are frequent
-        pairs. ``frequent`` has the answers in the order of ``hashes``. The empty phrase counts all words."""
+        pairs, each with a hash. ``frequent`` has the answers in the order of ``hashes``. The empty phrase counts all words."""
         known = np.empty(len(frequent), bool)
         known[self.order] = frequent
         words = pa.array([w.decode() if k else "" for k, w in enumerate(self.words)], pa.string())
-
-        def batch(starts: np.ndarray, length: int, counts: np.ndarray) -> pa.RecordBatch:
-            texts = [words.take(pa.array(self.flat[starts + k])) for k in range(length)]
-            phrases = pc.binary_join_element_wise(*texts, " ") if length > 1 else texts[0]
-            return pa.record_batch([pa.array([self.lang] * len(starts), pa.string()), phrases, pa.array(counts, pa.int64())], schema=_PHRASES)
-
-        yield pa.record_batch([pa.array([self.lang]), pa.array([""]), pa.array([self.word_counts[1:].sum()], pa.int64())], schema=_PHRASES)
         common = np.flatnonzero(known[len(self.pairs) :]) + 1
-        yield pa.record_batch([pa.array([self.lang] * len(common), pa.string()), words.take(pa.array(common)), pa.array(self.word_counts[common], pa.int64())], schema=_PHRASES)
+        named = np.concatenate([[0], common])
+        counts = np.concatenate([[self.word_counts[1:].sum()], self.word_counts[common]])
+        yield mixed(self.marks[named]), pa.table([words.take(pa.array(named)), pa.array(counts, pa.int64())], schema=_PHRASES)
+
         joined = np.zeros(len(self.flat), bool)  # this word and the next are a frequent pair
         joined[:-1][self.together] = known[: len(self.pairs)][self.pair_at]
         starts, groups = np.flatnonzero(joined), self.flat
         for length in range(2, LONGEST + 1):
-            if not len(starts):
-                break
             # A phrase is named by the number of its beginning and its last word.
-            _, first, group, counts = np.unique(groups[starts].astype(np.uint64) * np.uint64(len(self.words)) + self.flat[starts + length - 1], return_index=True, return_inverse=True, return_counts=True)
-            for a in range(0, len(first), 100_000):
-                yield batch(starts[first[a : a + 100_000]], length, counts[a : a + 100_000])
+            names = groups[starts].astype(np.uint64) * np.uint64(len(self.words)) + self.flat[starts + length - 1]
+            _, first, group, counts = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+            at, hashes = starts[first], np.zeros(len(first), np.uint64)
+            for k in range(length):
+                hashes = mixed(hashes ^ self.marks[self.flat[at + k]])
+            texts = pc.binary_join_element_wise(*[words.take(pa.array(self.flat[at + k])) for k in range(length)], " ")
+            yield hashes, pa.table([texts, pa.array(counts, pa.int64())], schema=_PHRASES)
             groups = np.zeros(len(self.flat), np.uint32)
             groups[starts] = group
             starts = starts[joined[np.minimum(starts + length - 1, len(joined) - 1)]]
 
+    def packed_phrases(self, frequent: np.ndarray, buckets: int) -> pa.Table:
+        """``phrases`` dealt into buckets by their hashes, one compressed table for each."""
+        hashes, tables = zip(*self.phrases(frequent), strict=True)
+        of = np.concatenate(hashes) % np.uint64(buckets)
+        order = np.argsort(of, kind="stable")
+        table, ends = pa.concat_tables(tables).take(pa.array(order)), np.searchsorted(of[order], np.arange(buckets + 1)).tolist()
+        rows = [(self.lang, b, pack_table(table.slice(i, j - i))) for b, (i, j) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if j > i]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _PACKED.types, strict=True)], schema=_PACKED)
+
+
+def pack_table(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_table(table.combine_chunks())
+    return sink.getvalue().to_pybytes()
+
 
 def pack_hashes(hashes: np.ndarray) -> bytes:
     """Ascending hashes by their distances, equal-weight bytes side by side."""
@@ -148,7 +163,9 @@ def phrase_counts(documents: DataFrame, fewest: int = FEWEST) -> DataFrame:
     """``(lang, phrase, f)`` of all words and phrases of up to LONGEST words found
     ``fewest`` times or more, and of the empty phrase, which counts all words of a language."""
     characters = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks = _chunked(documents, 1 + characters // BUCKET_CHARACTERS)
+    buckets = 1 + characters // BUCKET_CHARACTERS
+    # The number of tasks grows with the corpus, so that what one of them reads does not.
+    chunks = _chunked(documents, buckets).repartition(buckets, "place")
 
     def at_bucket(table: pa.Table) -> pa.Table:
         rows = [r for r in table.select(["chunk", "bucket", "hashes", "counts"]).to_pylist() if r["hashes"] is not None]
@@ -165,14 +182,20 @@ def phrase_counts(documents: DataFrame, fewest: int = FEWEST) -> DataFrame:
     def at_chunk(left: pa.Table, right: pa.Table) -> pa.Table:
         row = next((r for r in left.select(["lang", "body"]).to_pylist() if r["body"] is not None), None)
         if row is None:
-            return _PHRASES.empty_table()
+            return _PACKED.empty_table()
         words, flat = unpack_strings(row["body"])
         bits = [np.unpackbits(np.frombuffer(a["frequent"], np.uint8), count=a["n"]) for a in right.sort_by("bucket").to_pylist()]
-        return pa.Table.from_batches(Chunk(row["lang"], unpack_strings(words), unpack(flat)).phrases(np.concatenate([*bits, np.zeros(0, np.uint8)]).astype(bool)), _PHRASES)
+        return Chunk(row["lang"], unpack_strings(words), unpack(flat)).packed_phrases(np.concatenate([*bits, np.zeros(0, np.uint8)]).astype(bool), buckets)
+
+    def add_up(key: tuple, table: pa.Table) -> pa.Table:
+        parts = pa.concat_tables([pa.ipc.open_stream(packed.as_buffer()).read_all() for packed in table.column("phrases")])
+        total = parts.group_by("phrase").aggregate([("f", "sum")])
+        kept = total.filter(pc.or_(pc.greater_equal(total["f_sum"], fewest), pc.equal(total["phrase"], "")))
+        return pa.table({"lang": pa.repeat(key[0], len(kept)), "phrase": kept["phrase"], "f": kept["f_sum"]})
 
     answers = chunks.groupBy("place").applyInArrow(at_bucket, "chunk string, bucket int, n bigint, frequent binary")
-    counted = chunks.groupBy("place").cogroup(answers.groupBy("chunk")).applyInArrow(at_chunk, "lang string, phrase string, f bigint")
-    return counted.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where((F.col("f") >= fewest) | (F.col("phrase") == ""))
+    counted = chunks.groupBy("place").cogroup(answers.groupBy("chunk")).applyInArrow(at_chunk, "lang string, bucket int, phrases binary")
+    return counted.repartition(buckets, "lang", "bucket").groupBy("lang", "bucket").applyInArrow(add_up, "lang string, phrase string, f bigint")
 
 
 def _stream(counts: DataFrame, from_end: bool) -> DataFrame:
