@@ -70,29 +70,17 @@ def new_models(stored: DataFrame, raw: DataFrame, brands: DataFrame,
 
 
 def match_sales(raw: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Raw rows resolved against the dimensions.
-
-    Every parsed row gets brand_id and color_id (NULL when unknown) from the
-    small lookups, which are broadcast. Only rows with both go on to the
-    model and customer joins, so unknown rows never meet a shuffle as a mass
-    of NULL keys. ``reason`` is NULL for a loadable row, else the first of
-    'unknown_brand', 'unknown_color', 'unknown_model', 'unknown_customer'
-    that applies.
+    """Raw rows whose brand, colour, model and customer are stored, with their keys.
+
+    The small lookups are broadcast and drop the rows that the shop doesn't know
+    before any shuffle; only the columns of a sale go on to the model and customer joins.
     """
     colors = tables["colors"].select(F.col("name").alias("color"), "color_id")
-    parsed = join_lookup(parsed_with_brand(raw, tables["brands"]), colors, "color", "left", bounded=True)
-    known = F.col("brand_id").isNotNull() & F.col("color_id").isNotNull()
+    known = join_lookup(parsed_with_brand(raw, tables["brands"]).filter(F.col("brand_id").isNotNull()), colors, "color", bounded=True)
     models = tables["car_models"].select("brand_id", "model_name", "model_id")
     customers = tables["customers"].select("phone", "customer_id")
-    matched = join_lookup(join_lookup(parsed.filter(known), models, ["brand_id", "model_name"], "left"),
-                          customers, "phone", "left")
-    unknown = parsed.filter(~known).withColumns({"model_id": F.lit(None).cast("bigint"),
-                                                 "customer_id": F.lit(None).cast("bigint")})
-    reason = (F.when(F.col("brand_id").isNull(), F.lit("unknown_brand"))
-              .when(F.col("color_id").isNull(), F.lit("unknown_color"))
-              .when(F.col("model_id").isNull(), F.lit("unknown_model"))
-              .when(F.col("customer_id").isNull(), F.lit("unknown_customer")))
-    return matched.unionByName(unknown).withColumn("reason", reason)
+    sales = known.select("id", "phone", "brand_id", "model_name", "color_id", "price", "date", "discount")
+    return join_lookup(join_lookup(sales, models, ["brand_id", "model_name"]), customers, "phone")
 
 
 def unlisted_sales(raw: DataFrame, brands: DataFrame, colors: DataFrame) -> DataFrame:

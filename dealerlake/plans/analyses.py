@@ -20,7 +20,7 @@ from dealerlake.functions.money import exact_mean, list_price, percentage, round
 from dealerlake.functions.phones import calling_code, phone_digits
 from dealerlake.functions.text import fold_label
 from dealerlake.operators import dimensions
-from dealerlake.operators.keys import join_lookup
+from dealerlake.operators.keys import join_lookup, materialize
 from dealerlake.plans import jobs, reports
 from dealerlake.sources import readers, schemas
 from dealerlake.sources.store import RAW_NS
@@ -342,3 +342,34 @@ def model_name_variants(spark: SparkSession, source: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("variants"), F.sum("n").alias("rows"),
                  F.sort_array(F.collect_list("model_name")).alias("model_names"))
             .filter(F.col("variants") >= 2))
+
+
+def purchase_moves(history: DataFrame) -> DataFrame:
+    """Neighbouring purchases of each customer by ``sale_date``, then ``source_id``.
+
+    ``history`` has ``customer_id``, ``sale_date``, ``source_id`` and ``brand_id``. Rows are dealt by ranges of the
+    whole order, so a buyer with a tenth of all sales is spread over many tasks. Where a customer's history goes
+    on in the next range, the two rows at that border, one pair per range, are joined separately.
+    Returns ``customer_id``, ``from_id``, ``to_id`` (brands) and ``days`` between the purchases.
+    """
+    order = ["customer_id", "sale_date", "source_id"]
+    purchase = F.struct(*order, "brand_id")
+    dealt = history.repartitionByRange(*order).select(purchase.alias("now"), F.spark_partition_id().alias("part"))
+    dealt = materialize(dealt)  # the ranges are sampled and must not be drawn twice
+    within = dealt.withColumn("before", F.lag("now").over(Window.partitionBy("part").orderBy("now")))
+    borders = dealt.groupBy("part").agg(F.min("now").alias("now"), F.max("now").alias("last"))
+    across = borders.select("now", F.lag("last").over(Window.orderBy("part")).alias("before"))
+    moves = within.select("now", "before").unionByName(across).where("before.customer_id = now.customer_id")
+    return moves.select("now.customer_id", F.col("before.brand_id").alias("from_id"), F.col("now.brand_id").alias("to_id"),
+                        F.date_diff("now.sale_date", "before.sale_date").alias("days"))
+
+
+def brand_switching(spark: SparkSession, source: str) -> DataFrame:
+    """Which brand returning customers buy next, staying included: moves, customers and mean days between."""
+    shop = jobs.shop_tables(spark, source)
+    history = shop["sales"].join(shop["car_models"].select("model_id", "brand_id"), "model_id").select("customer_id", "sale_date", "source_id", "brand_id")
+    per_customer = purchase_moves(history).groupBy("from_id", "to_id", "customer_id").agg(F.count(F.lit(1)).alias("n"), F.sum("days").alias("days"))
+    totals = per_customer.groupBy("from_id", "to_id").agg(F.sum("n").alias("moves"), F.count(F.lit(1)).alias("customers"), F.sum("days").cast("decimal(20,0)").alias("days"))
+    named = {side: F.broadcast(shop["brands"].select(F.col("brand_id").alias(f"{side}_id"), F.col("name").alias(f"{side}_brand"))) for side in ("from", "to")}
+    return totals.join(named["from"], "from_id").join(named["to"], "to_id").select(
+        "from_brand", "to_brand", "moves", "customers", exact_mean(F.col("days"), F.col("moves")).alias("avg_days"))

@@ -28,7 +28,8 @@ RESULTS_NS = "results"
 FEED_FILES = ("car_sale_rows",)
 LIST_FILES = ("country_list", "color_list", "brand_list")
 
-_SHARED: dict[tuple, str] = {}
+# Stores by what they hold. A kept store remembers its tables, so that reports don't look for them again.
+_SHARED: dict[tuple, TableStore] = {}
 
 
 def input_state(spark: SparkSession, source: str, tables: tuple[str, ...]) -> tuple:
@@ -36,7 +37,7 @@ def input_state(spark: SparkSession, source: str, tables: tuple[str, ...]) -> tu
     change. File contents are not read."""
     paths = [f"{source.rstrip('/')}/{t}.parquet" for t in tables]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-    return tuple(files.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first())
+    return tuple(files.coalesce(1).agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first())
 
 
 def fresh_store(spark: SparkSession, purpose: str) -> TableStore:
@@ -48,15 +49,11 @@ def shared_store(spark: SparkSession, source: str, stage: str, build,
     """A store that ``build`` fills once per session and state of the input
     ``tables``."""
     key = (stage, source.rstrip("/"), input_state(spark, source, tables))
-    root = _SHARED.get(key)
-    if root is not None:
-        store = TableStore(spark, root)
-        if store.exists(RAW_NS, "sales"):
-            return store
-    store = fresh_store(spark, stage)
-    build(store)
-    _SHARED[key] = store.root
-    return store
+    if key not in _SHARED or _SHARED[key].spark.sparkContext is not spark.sparkContext:
+        store = fresh_store(spark, stage)
+        build(store)
+        _SHARED[key] = store
+    return _SHARED[key]
 
 
 def landed_store(spark: SparkSession, source: str) -> TableStore:
@@ -75,11 +72,11 @@ def normalized_store(spark: SparkSession, source: str) -> TableStore:
         # Stored dimension rows always win, so changed lists need empty tables.
         store = fresh_store(spark, "relisted")
         pipeline.land(store, readers.read_feed(spark, source))
-        _SHARED[("landed", source.rstrip("/"), input_state(spark, source, FEED_FILES))] = store.root
+        _SHARED[("landed", source.rstrip("/"), input_state(spark, source, FEED_FILES))] = store
         key = ("normalized", store.root, key[2])
-    if _SHARED.get(key) != store.root or not store.exists(SHOP_NS, "sales"):
+    if _SHARED.get(key) is not store:
         pipeline.normalize(store, readers.read_lists(spark, source), skip_loaded=True)
-        _SHARED[key] = store.root
+        _SHARED[key] = store
     return store
 
 
@@ -88,8 +85,8 @@ def use_store(spark: SparkSession, source: str, store: TableStore) -> None:
     id the store lacks are landed, and only new sales are loaded."""
     pipeline.land(store, readers.read_feed(spark, source))
     pipeline.normalize(store, readers.read_lists(spark, source), skip_loaded=True)
-    _SHARED[("landed", source.rstrip("/"), input_state(spark, source, FEED_FILES))] = store.root
-    _SHARED[("normalized", store.root, input_state(spark, source, LIST_FILES))] = store.root
+    _SHARED[("landed", source.rstrip("/"), input_state(spark, source, FEED_FILES))] = store
+    _SHARED[("normalized", store.root, input_state(spark, source, LIST_FILES))] = store
 
 
 def landed_raw(spark: SparkSession, source: str) -> DataFrame:
@@ -349,3 +346,13 @@ def normalize_and_report(spark: SparkSession, source: str, year: int = 2022, pre
         "prefix_buyers": reports.prefix_buyers_norm(tables, prefix),
     })
     return spark.read.parquet(store.path(RESULTS_NS, "brand_year_price"))
+
+
+def stored_reports(spark: SparkSession, root: str, year: int = 2022, prefix: str = "+1") -> DataFrame:
+    """All twelve reports from the tables stored under ``root``. Nothing is landed or loaded; an absent table is an error."""
+    return reports.all_reports(*pipeline.read_stored(TableStore(spark, root)), year, prefix)
+
+
+def report_from_store(spark: SparkSession, source: str) -> DataFrame:
+    """Store the landed and normalised feed, then answer all reports from the stored tables alone."""
+    return stored_reports(spark, normalized_store(spark, source).root)

@@ -1,11 +1,10 @@
 """Landing and normalising: the jobs that write tables.
 
-``land`` appends a batch to the raw table. ``normalize`` derives the new rows
+``land`` adds a batch to the raw table. ``normalize`` derives the new rows
 of the six normalised tables from the raw rows and the lookup lists, gives
-them keys after the stored maxima, checks them all, and only then appends
-them, parents before children. Every new row set is checkpointed before the
-first write, so no plan re-reads a table it is appending to, and a load that
-fails a check writes nothing.
+them keys after the stored maxima, checks them all, and only then writes
+them. All tables of a load become visible in one step; a load that
+fails a check writes nothing, and one that stops shows nothing.
 
 Reruns are safe: every dimension load skips natural keys already stored, and
 with ``skip_loaded`` the sales load skips raw ids already stored as
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from dealerlake.operators import constraints, dimensions, ingest
 from dealerlake.operators.keys import assign_keys, assign_keys_small, join_lookup, materialize, max_key, max_keys
 from dealerlake.sources import schemas
-from dealerlake.sources.store import RAW_NS, SHOP_NS, TableStore
+from dealerlake.sources.store import RAW_NS, SHOP_NS, Change, TableStore
 
 
 class LoadRejected(RuntimeError):
@@ -62,37 +61,64 @@ def new_quarantine(store: TableStore, rejected: DataFrame) -> DataFrame:
     return rejected.alias("n").join(stored.alias("s"), same, "left_anti")
 
 
+def stage_landing(store: TableStore, batch: DataFrame) -> list[Change]:
+    """Write the batch's new ids and its invalid rows, unseen until published."""
+    plan = ingest.land_batch(batch, store.read(RAW_NS, "sales", schemas.RAW))
+    return [store.stage(RAW_NS, "sales", plan.new_rows, schemas.RAW),
+            store.stage(RAW_NS, "quarantine", new_quarantine(store, plan.quarantine), schemas.QUARANTINE)]
+
+
 def land(store: TableStore, batch: DataFrame) -> DataFrame:
-    """Append the batch's new ids to the raw table and its invalid rows to
+    """Add the batch's new ids to the raw table and its invalid rows to
     the quarantine. Returns the rows landed by this call."""
-    landed = store.read(RAW_NS, "sales", schemas.RAW)
-    plan = ingest.land_batch(batch, landed)
-    quarantine = new_quarantine(store, plan.quarantine)
-    new_rows = materialize(plan.new_rows.select(*schemas.RAW_COLUMNS))
-    quarantine = materialize(quarantine)
-    store.append(RAW_NS, "sales", new_rows, schemas.RAW)
-    store.append(RAW_NS, "quarantine", quarantine, schemas.QUARANTINE)
-    return new_rows
+    landed = stage_landing(store, batch)
+    store.publish(landed)
+    return store.read_files([landed[0].path], schemas.RAW)
 
 
 def read_raw(store: TableStore) -> DataFrame:
     return store.read(RAW_NS, "sales", schemas.RAW)
 
 
+def read_raw_files(store: TableStore, files: list[str]) -> DataFrame:
+    return store.read_files(files, schemas.RAW)
+
+
+def loaded_marks(files: list[str]) -> tuple[str, ...]:
+    """Marks of a load that has taken the raw rows of ``files``."""
+    return tuple(f"loaded {f}" for f in files)
+
+
+def waiting_files(store: TableStore) -> list[str]:
+    """Files of landed raw rows that no load has taken. A store without a raw
+    table is an error, not an empty load."""
+    if not store.exists(RAW_NS, "sales"):
+        raise FileNotFoundError(f"no raw table to normalise: {store.path(RAW_NS, 'sales')}")
+    return [f for f in store.files(RAW_NS, "sales") if not store.marked(f"loaded {f}")]
+
+
+def is_loaded(store: TableStore) -> bool:
+    return store.exists(SHOP_NS, "sales")
+
+
 def read_shop(store: TableStore) -> dict[str, DataFrame]:
     return {t: store.read(SHOP_NS, t, s) for t, s in schemas.SHOP_TABLES.items()}
 
 
+def read_stored(store: TableStore) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The raw table and the six normalised tables, each of which has to be stored."""
+    return (store.read_stored(RAW_NS, "sales", schemas.RAW),
+            {t: store.read_stored(SHOP_NS, t, s) for t, s in schemas.SHOP_TABLES.items()})
+
+
 # ---------------------------------------------------------------- planning a load
 
 
 @dataclass
 class ShopLoad:
-    """New rows of one load, per table, keyed and materialised, plus the raw
-    rows resolved against the dimensions (``reason`` NULL when loaded)."""
+    """New rows of one load, per table, keyed and materialised."""
 
     new: dict[str, DataFrame]
-    resolved: DataFrame
     load_ts: dt.datetime
     stored: dict[str, DataFrame] = field(repr=False, default_factory=dict)
     key_starts: dict[str, int] = field(default_factory=dict)
@@ -115,6 +141,13 @@ def _keyed(rows: DataFrame, table: str, order: list[str], stored: DataFrame, loa
     return keyed.select(*[F.col(c).cast(schemas.SHOP_TABLES[table][c].dataType) for c in columns])
 
 
+def keyed_sales(matched: DataFrame, stored: DataFrame, load_ts: dt.datetime, starts: dict[str, int] | None = None) -> DataFrame:
+    """New sales from matched raw rows, with keys after the stored ones in the order of the raw ids."""
+    sales = matched.select("id", "customer_id", "model_id", "color_id", "price",
+                           F.col("date").alias("sale_date"), "discount", F.col("id").alias("source_id"))
+    return _keyed(sales, "sales", ["id"], stored, load_ts, {} if starts is None else starts)
+
+
 def plan_load(store: TableStore, raw: DataFrame | None, lists: dict[str, DataFrame] | None,
               skip_loaded: bool = False, load_ts: dt.datetime | None = None,
               only: set[str] | None = None, first_by: tuple[str, ...] = ("id",)) -> ShopLoad:
@@ -152,20 +185,15 @@ def plan_load(store: TableStore, raw: DataFrame | None, lists: dict[str, DataFra
         new["car_models"] = _keyed(rows.select("brand_id", "model_name", "gasoline_consumption"), "car_models",
                                    ["brand_id", "model_name"], stored["car_models"], load_ts, starts)
 
-    resolved = None
     if "sales" in only:
-        tables = {t: full(t) for t in schemas.SHOP_TABLES}
-        resolved = materialize(dimensions.match_sales(raw, tables))
-        candidates = resolved.filter(F.col("reason").isNull())
+        candidates = dimensions.match_sales(raw, {t: full(t) for t in schemas.SHOP_TABLES})
         if skip_loaded:
             candidates = candidates.join(stored["sales"].select(F.col("source_id").alias("id")), "id", "left_anti")
-        sales = candidates.select("id", "customer_id", "model_id", "color_id", "price",
-                                  F.col("date").alias("sale_date"), "discount", F.col("id").alias("source_id"))
-        new["sales"] = _keyed(sales, "sales", ["id"], stored["sales"], load_ts, starts)
+        new["sales"] = keyed_sales(candidates, stored["sales"], load_ts, starts)
     # Rows of the list tables are deterministic and re-evaluate to the same
     # keys; customers, models and sales were materialised while keyed.
     loaded = tuple(t for t in schemas.SHOP_WRITE_ORDER if t in only)
-    return ShopLoad(new=new, resolved=resolved, load_ts=load_ts, stored=stored, key_starts=starts, tables=loaded)
+    return ShopLoad(new=new, load_ts=load_ts, stored=stored, key_starts=starts, tables=loaded)
 
 
 def load_violations(load: ShopLoad) -> DataFrame:
@@ -205,25 +233,41 @@ def load_violations(load: ShopLoad) -> DataFrame:
             .filter(F.col("violations") > 0))
 
 
-def write_load(store: TableStore, load: ShopLoad) -> None:
-    """Append the new rows of the loaded tables, parents before children."""
+def stage_load(store: TableStore, load: ShopLoad) -> list[Change]:
+    """Write the new rows of the loaded tables, unseen until published. Sales are
+    dealt by sale date, so that a report on one year reads the files of that year."""
+    staged = []
     for table in load.tables:
-        store.append(SHOP_NS, table, load.new[table], schemas.SHOP_TABLES[table])
+        rows = load.new[table]
+        if table == "sales":
+            rows = rows.repartitionByRange("sale_date").sortWithinPartitions("sale_date", "sale_id")
+        staged.append(store.stage(SHOP_NS, table, rows, schemas.SHOP_TABLES[table]))
+    return staged
+
+
+def write_load(store: TableStore, load: ShopLoad, marks: tuple[str, ...] = ()) -> None:
+    """Add the new rows of all loaded tables in one step."""
+    store.publish(stage_load(store, load), marks)
+
+
+def raise_if_rejected(load: ShopLoad) -> None:
+    """Raise :class:`LoadRejected` when a new row breaks a rule."""
+    violations = materialize(load_violations(load))
+    found = violations.collect()
+    if found:
+        raise LoadRejected(violations, [tuple(r) for r in found])
 
 
 def load_tables(store: TableStore, raw: DataFrame | None, lists: dict[str, DataFrame] | None,
                 only: set[str] | None = None, skip_loaded: bool = False,
-                load_ts: dt.datetime | None = None, first_by: tuple[str, ...] = ("id",)) -> ShopLoad:
-    """Plan, check and write a load of some or all normalised tables.
+                load_ts: dt.datetime | None = None, first_by: tuple[str, ...] = ("id",), marks: tuple[str, ...] = ()) -> ShopLoad:
+    """Plan, check and write a load of some or all normalised tables. ``marks`` are left with it.
 
     Raises :class:`LoadRejected`, with nothing written, when any check fails.
     """
     load = plan_load(store, raw, lists, skip_loaded=skip_loaded, load_ts=load_ts, only=only, first_by=first_by)
-    violations = materialize(load_violations(load))
-    found = violations.collect()
-    if found:
-        raise LoadRejected(violations, [tuple(r) for r in found])
-    write_load(store, load)
+    raise_if_rejected(load)
+    write_load(store, load, marks)
     return load
 
 
@@ -231,10 +275,9 @@ def normalize(store: TableStore, lists: dict[str, DataFrame], skip_loaded: bool
               load_ts: dt.datetime | None = None, raw: DataFrame | None = None) -> ShopLoad:
     """Load the raw table (or ``raw``) into all six normalised tables. A
     store without a raw table is an error, not an empty load."""
-    if raw is None and not store.exists(RAW_NS, "sales"):
-        raise FileNotFoundError(f"no raw table to normalise: {store.path(RAW_NS, 'sales')}")
+    waiting = waiting_files(store) if raw is None else []
     raw = read_raw(store) if raw is None else raw
-    return load_tables(store, raw, lists, skip_loaded=skip_loaded, load_ts=load_ts)
+    return load_tables(store, raw, lists, skip_loaded=skip_loaded, load_ts=load_ts, marks=loaded_marks(waiting))
 
 
 # ---------------------------------------------------------------- lookups on their own
@@ -244,7 +287,6 @@ def load_lookup(store: TableStore, table: str, names: DataFrame, load_ts: dt.dat
     """Load the countries or colours list on its own; returns the new rows."""
     load_ts = load_ts or load_time()
     schema = schemas.SHOP_TABLES[table]
-    store.create_if_absent(SHOP_NS, table, schema)
     stored = store.read(SHOP_NS, table, schema)
     derive = dimensions.new_countries if table == "countries" else dimensions.new_colors
     new = _keyed(derive(stored, names).select("name"), table, ["name"], stored, load_ts, {})
@@ -261,7 +303,6 @@ def load_brand_list(store: TableStore, brand_list: DataFrame, strict: bool = Fal
     any such entry fails the load before a brand is written.
     """
     load_ts = load_ts or load_time()
-    store.create_if_absent(SHOP_NS, "brands", schemas.BRANDS)
     countries = store.read(SHOP_NS, "countries", schemas.COUNTRIES)
     if strict:
         missing = materialize(dimensions.missing_brand_countries(brand_list, countries))

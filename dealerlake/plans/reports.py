@@ -14,6 +14,7 @@ to two places. Ordered reports sort text in byte order.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -157,3 +158,26 @@ def prefix_buyers_norm(shop: dict[str, DataFrame], prefix: str = "+1") -> DataFr
     customers = shop["customers"]
     return (customers.filter(F.col("phone").startswith(prefix))
             .agg(F.count_distinct("customer_id").alias("persons_from_usa_count")))
+
+
+# ---------------------------------------------------------------- all reports in one table
+
+REPORT_COLUMNS = {"label": "string", "year": "int", "month": "int", "value": "decimal(18,2)", "value_min": "decimal(18,2)", "cars": "string"}
+
+
+def all_reports(raw: DataFrame, shop: dict[str, DataFrame], year: int = 2022, prefix: str = "+1") -> DataFrame:
+    """Every row of the twelve reports, with the report's name. Columns that a report lacks are NULL."""
+    shown = {
+        "electric_share": (electric_share_raw(raw), electric_share_norm(shop), {"value": "electric_cars_percentage"}),
+        "brand_year_price": (brand_year_price_raw(raw), brand_year_price_norm(shop), {"label": "brand", "year": "year", "value": "avg_price_with_discount"}),
+        "monthly_price": (monthly_price_raw(raw, year), monthly_price_norm(shop, year), {"year": "year", "month": "month", "value": "price_avg"}),
+        "customer_cars": (customer_cars_raw(raw), customer_cars_norm(shop), {"label": "person", "cars": "cars"}),
+        "origin_price_range": (origin_price_range_raw(raw), origin_price_range_norm(shop), {"label": "brand_origin", "value": "price_max", "value_min": "price_min"}),
+        "prefix_buyers": (prefix_buyers_raw(raw, prefix), prefix_buyers_norm(shop, prefix), {"value": "persons_from_usa_count"}),
+    }
+    parts = []
+    for name, (flat, normalised, columns) in shown.items():
+        for suffix, report in (("raw", flat), ("norm", normalised)):
+            values = [(F.col(columns[c]) if c in columns else F.lit(None)).cast(t).alias(c) for c, t in REPORT_COLUMNS.items()]
+            parts.append(report.select(F.lit(f"{name}_{suffix}").alias("report"), *values))
+    return reduce(DataFrame.unionByName, parts)

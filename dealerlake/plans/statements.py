@@ -490,3 +490,51 @@ SELECT brand, trim(regexp_replace(regexp_replace(lower(model_name), '\\s+', ' ',
          AS folded,
        count(*) AS variants, sum(n) AS rows, list(model_name ORDER BY model_name) AS model_names
 FROM names GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+# ---------------------------------------------------------------- histories and corrections
+
+BRAND_SWITCHING_SQL = "WITH" + NORMALISED_ROWS_SQL + """,
+history AS (
+  SELECT phone, brand AS to_brand, lag(brand) OVER w AS from_brand, date - lag(date) OVER w AS days
+  FROM shop_sales WINDOW w AS (PARTITION BY phone ORDER BY date, id))
+SELECT from_brand, to_brand, count(*) AS moves, count(DISTINCT phone) AS customers,
+       CAST((200 * CAST(sum(days) AS HUGEINT) + count(*)) // (2 * count(*)) * 0.01 AS DECIMAL(18,2)) AS avg_days
+FROM history WHERE from_brand IS NOT NULL GROUP BY 1, 2"""
+
+_RAW_VALUES = "auto, gasoline_consumption, price, date, person_name, phone, discount, brand_origin"
+
+APPLY_SALE_CORRECTIONS_SQL = "WITH" + NORMALISED_ROWS_SQL + f""",
+latest AS (
+  SELECT id, auto, gasoline_consumption, CAST(price AS DECIMAL(10,2)) AS price, date, person_name, phone,
+         CAST(discount AS DECIMAL(3,1)) AS discount, brand_origin
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at DESC, auto, price, date, person_name, phone, discount,
+                                 brand_origin NULLS FIRST, gasoline_consumption NULLS FIRST) AS rn
+    FROM car_sale_rows
+    WHERE auto IS NOT NULL AND price IS NOT NULL AND date IS NOT NULL AND person_name IS NOT NULL AND phone IS NOT NULL
+      AND discount IS NOT NULL AND abs(price) < 100000000 AND abs(discount) < 100)
+  WHERE rn = 1),
+corrected AS (SELECT id, {_RAW_VALUES} FROM latest EXCEPT SELECT id, {_RAW_VALUES} FROM landed),
+current_rows AS (
+  SELECT *, split_part(auto, ' ', 1) AS brand, trim(split_part(auto, ',', 2), ' ') AS color,
+         CASE WHEN auto = '' THEN NULL
+              ELSE array_to_string(string_split(auto, ' ')[2:len(string_split(auto, ' ')) - 1], ' ') END AS model_name
+  FROM (SELECT *, true AS corrected FROM corrected
+        UNION ALL SELECT id, {_RAW_VALUES}, false FROM landed WHERE id NOT IN (SELECT id FROM corrected))),
+customers AS (
+  SELECT * FROM shop_customers
+  UNION ALL SELECT phone, arg_min(person_name, id) FROM corrected WHERE phone NOT IN (SELECT phone FROM shop_customers) GROUP BY phone),
+models AS (
+  SELECT * FROM shop_models
+  UNION ALL SELECT brand, model_name, gasoline_consumption FROM (
+    SELECT *, row_number() OVER (PARTITION BY brand, model_name ORDER BY id) AS rn FROM current_rows
+    WHERE corrected AND (brand, model_name) NOT IN (SELECT (brand, model_name) FROM shop_models))
+  WHERE rn = 1),
+keys AS (SELECT id, row_number() OVER (ORDER BY id) AS sale_id FROM shop_sales)
+SELECT s.id AS source_id,
+       coalesce(k.sale_id, (SELECT count(*) FROM keys) + row_number() OVER (PARTITION BY k.sale_id IS NULL ORDER BY s.id)) AS sale_id,
+       c.person_name, s.phone, s.brand, s.model_name, s.color, b.country_name AS country, m.gasoline_consumption,
+       s.price, s.date AS sale_date, s.discount, s.corrected
+FROM current_rows s JOIN shop_brands b ON b.name = s.brand JOIN shop_colors l ON l.name = s.color
+JOIN customers c ON c.phone = s.phone JOIN models m ON m.brand = s.brand AND m.model_name = s.model_name
+LEFT JOIN keys k ON k.id = s.id"""

@@ -25,6 +25,13 @@ def ingest_raw_sales_stream(spark: SparkSession, feed_folder: str, root: str) ->
     return feed.landed_raw(store)
 
 
+def stream_quarantine_counts(spark: SparkSession, feed_folder: str, root: str) -> DataFrame:
+    """Land every arrived feed file; returns what became of each micro-batch's rows."""
+    store = TableStore(spark, root)
+    feed.run_landing(spark, feed_folder, store, f"{root}/_progress/landing")
+    return feed.quarantine_counts(store)
+
+
 def customer_dimension_stream(spark: SparkSession, feed_folder: str, root: str) -> DataFrame:
     """Land arrivals and add one customer per new phone."""
     store = TableStore(spark, root)

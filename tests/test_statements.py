@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from dealerlake.plans import analyses, checks, jobs, loads, statements
+from dealerlake.plans import analyses, checks, corrections, jobs, loads, statements
 
 JOBS = {
     "ingest_raw_sales": jobs.ingest_raw_sales,
@@ -70,6 +70,8 @@ JOBS = {
     "quarantine_reasons": analyses.quarantine_reasons,
     "sales_by_country_year": analyses.sales_by_country_year,
     "model_name_variants": analyses.model_name_variants,
+    "brand_switching": analyses.brand_switching,
+    "apply_sale_corrections": corrections.apply_sale_corrections,
 }
 
 
