@@ -87,12 +87,14 @@ def unique_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphans(child_table: str, child: DataFrame, reference: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """Child rows whose reference is NULL or matches no parent key."""
+    """Child rows whose reference is NULL or matches no parent key. The distinct
+    references are checked first; only rows that hold a missing one are fetched."""
     id_col = schemas.SHOP_KEYS[child_table][0]
     parent_table = next(p for c, r, p, _ in schemas.SHOP_REFERENCES if c == child_table and r == reference)
     parents = parent.select(F.col(parent_key).alias(reference))
-    missing = join_lookup(child, parents, reference, "left_anti", bounded=parent_table in schemas.LIST_TABLES)
-    return missing.select(F.lit(child_table).alias("child_table"), F.col(id_col).alias("child_key"),
+    missing = join_lookup(child.select(reference).distinct(), parents, reference, "left_anti", bounded=parent_table in schemas.LIST_TABLES)
+    rows = child.join(missing.withColumnRenamed(reference, "missing"), F.col(reference).eqNullSafe(F.col("missing")), "left_semi")
+    return rows.select(F.lit(child_table).alias("child_table"), F.col(id_col).alias("child_key"),
                           F.lit(reference).alias("reference"), F.col(reference).cast("bigint").alias("missing_value"))
 
 

@@ -16,8 +16,11 @@ load, and keys written before the stop keep their values.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +31,9 @@ from dealerlake.sources import schemas
 from dealerlake.sources.store import RAW_NS, SHOP_NS, Change, TableStore
 
 
+T = TypeVar("T")
+
+
 class LoadRejected(RuntimeError):
     """A load failed its checks; nothing was written. ``violations`` holds
     (table_name, rule, violations) rows."""
@@ -50,6 +56,14 @@ def load_time() -> dt.datetime:
     return dt.datetime.now().replace(microsecond=0)
 
 
+def at_once(steps: list[Callable[[], T]]) -> list[T]:
+    """Results of independent steps. Their Spark jobs run side by side, so that small tables don't wait for large ones."""
+    if not steps:
+        return []
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [done.result() for done in [pool.submit(step) for step in steps]]
+
+
 # ---------------------------------------------------------------- landing
 
 
@@ -64,8 +78,8 @@ def new_quarantine(store: TableStore, rejected: DataFrame) -> DataFrame:
 def stage_landing(store: TableStore, batch: DataFrame) -> list[Change]:
     """Write the batch's new ids and its invalid rows, unseen until published."""
     plan = ingest.land_batch(batch, store.read(RAW_NS, "sales", schemas.RAW))
-    return [store.stage(RAW_NS, "sales", plan.new_rows, schemas.RAW),
-            store.stage(RAW_NS, "quarantine", new_quarantine(store, plan.quarantine), schemas.QUARANTINE)]
+    return at_once([lambda: store.stage(RAW_NS, "sales", plan.new_rows, schemas.RAW),
+                    lambda: store.stage(RAW_NS, "quarantine", new_quarantine(store, plan.quarantine), schemas.QUARANTINE)])
 
 
 def land(store: TableStore, batch: DataFrame) -> DataFrame:
@@ -177,13 +191,18 @@ def plan_load(store: TableStore, raw: DataFrame | None, lists: dict[str, DataFra
     if "brands" in only:
         rows = dimensions.new_brands(stored["brands"], lists["brands"], full("countries"))
         new["brands"] = _keyed(rows.select("name", "country_id"), "brands", ["name"], stored["brands"], load_ts, starts)
-    if "customers" in only:
+
+    def customers() -> DataFrame:
         rows = dimensions.new_customers(stored["customers"], raw, first_by).select("phone", "person_name")
-        new["customers"] = _keyed(rows, "customers", ["phone"], stored["customers"], load_ts, starts)
-    if "car_models" in only:
+        return _keyed(rows, "customers", ["phone"], stored["customers"], load_ts, starts)
+
+    def car_models() -> DataFrame:
         rows = dimensions.new_models(stored["car_models"], raw, full("brands"), first_by)
-        new["car_models"] = _keyed(rows.select("brand_id", "model_name", "gasoline_consumption"), "car_models",
-                                   ["brand_id", "model_name"], stored["car_models"], load_ts, starts)
+        return _keyed(rows.select("brand_id", "model_name", "gasoline_consumption"), "car_models",
+                      ["brand_id", "model_name"], stored["car_models"], load_ts, starts)
+
+    derived = {t: derive for t, derive in (("customers", customers), ("car_models", car_models)) if t in only}
+    new.update(zip(derived, at_once(list(derived.values())), strict=True))
 
     if "sales" in only:
         candidates = dimensions.match_sales(raw, {t: full(t) for t in schemas.SHOP_TABLES})
@@ -222,7 +241,7 @@ def load_violations(load: ShopLoad) -> DataFrame:
         agg = new.agg(*[v.cast("bigint").alias(k) for k, v in counts.items()])
         stack = ", ".join(f"'{k}', `{k}`" for k in counts)
         parts.append(agg.selectExpr(f"'{table}' AS table_name", f"stack({len(counts)}, {stack}) AS (rule, violations)"))
-        if natural:
+        if natural and load.key_starts.get(table, 1):  # stored keys start at 1
             taken = join_lookup(new, load.stored[table].select(*natural), natural, "left_semi",
                                 bounded=table in schemas.LIST_TABLES)
             parts.append(taken.agg(F.count(F.lit(1)).alias("violations"))
@@ -236,13 +255,14 @@ def load_violations(load: ShopLoad) -> DataFrame:
 def stage_load(store: TableStore, load: ShopLoad) -> list[Change]:
     """Write the new rows of the loaded tables, unseen until published. Sales are
     dealt by sale date, so that a report on one year reads the files of that year."""
-    staged = []
-    for table in load.tables:
+
+    def stage(table: str) -> Change:
         rows = load.new[table]
         if table == "sales":
             rows = rows.repartitionByRange("sale_date").sortWithinPartitions("sale_date", "sale_id")
-        staged.append(store.stage(SHOP_NS, table, rows, schemas.SHOP_TABLES[table]))
-    return staged
+        return store.stage(SHOP_NS, table, rows, schemas.SHOP_TABLES[table])
+
+    return at_once([partial(stage, table) for table in load.tables])
 
 
 def write_load(store: TableStore, load: ShopLoad, marks: tuple[str, ...] = ()) -> None:
@@ -252,10 +272,10 @@ def write_load(store: TableStore, load: ShopLoad, marks: tuple[str, ...] = ()) -
 
 def raise_if_rejected(load: ShopLoad) -> None:
     """Raise :class:`LoadRejected` when a new row breaks a rule."""
-    violations = materialize(load_violations(load))
-    found = violations.collect()
+    violations = load_violations(load)
+    found = violations.collect()  # at most one row per table and rule
     if found:
-        raise LoadRejected(violations, [tuple(r) for r in found])
+        raise LoadRejected(load.new["sales"].sparkSession.createDataFrame(found, violations.schema), [tuple(r) for r in found])
 
 
 def load_tables(store: TableStore, raw: DataFrame | None, lists: dict[str, DataFrame] | None,
