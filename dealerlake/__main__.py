@@ -21,12 +21,12 @@ from __future__ import annotations
 
 import argparse
 
-from dealerlake.plans import analyses, approx, checks, corrections, deliveries, jobs, loads, pipeline
+from dealerlake.plans import analyses, approx, checks, corrections, deliveries, jobs, loads, pipeline, withdrawals
 from dealerlake.session import build_session
 from dealerlake.sources import readers
 from dealerlake.sources.store import TableStore
 
-MODULES = [jobs, checks, analyses, loads, approx, corrections]
+MODULES = [jobs, checks, analyses, loads, approx, corrections, withdrawals]
 
 
 def find_job(name: str):

@@ -32,3 +32,13 @@ def fold_text(label: str | None) -> str | None:
 @pandas_udf(StringType())
 def fold_label(labels: pd.Series) -> pd.Series:
     return labels.map(fold_text, na_action="ignore")
+
+
+def fold_person(name: str | None) -> str | None:
+    """A name without differences of case, width or spacing; accents stay."""
+    return None if name is None else _WHITE.sub(" ", unicodedata.normalize("NFKC", name).lower()).strip(" ")
+
+
+@pandas_udf(StringType())
+def fold_name(names: pd.Series) -> pd.Series:
+    return names.map(fold_person, na_action="ignore")

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from dealerlake.functions.labels import parse_labels
 from dealerlake.functions.money import exact_mean, list_price, percentage, round2
 from dealerlake.functions.phones import calling_code, phone_digits
-from dealerlake.functions.text import fold_label
-from dealerlake.operators import dimensions
+from dealerlake.functions.text import fold_label, fold_name
+from dealerlake.operators import dimensions, ingest
 from dealerlake.operators.keys import join_lookup, materialize
 from dealerlake.plans import jobs, reports
 from dealerlake.sources import readers, schemas
@@ -373,3 +373,45 @@ def brand_switching(spark: SparkSession, source: str) -> DataFrame:
     named = {side: F.broadcast(shop["brands"].select(F.col("brand_id").alias(f"{side}_id"), F.col("name").alias(f"{side}_brand"))) for side in ("from", "to")}
     return totals.join(named["from"], "from_id").join(named["to"], "to_id").select(
         "from_brand", "to_brand", "moves", "customers", exact_mean(F.col("days"), F.col("moves")).alias("avg_days"))
+
+
+def merge_candidates(customers: DataFrame, sales: DataFrame) -> DataFrame:
+    """Stored customers with the same phone digits and the same folded name, ranked by their sales.
+    Names are folded only where phones agree."""
+    digits = customers.select("customer_id", "phone", "person_name", phone_digits(F.col("phone")).alias("digits")).where("digits <> ''")
+    shared = digits.groupBy("digits").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digits")
+    named = digits.join(shared, "digits", "left_semi").withColumn("folded_name", fold_name("person_name"))
+    sold = sales.groupBy("customer_id").agg(F.count(F.lit(1)).alias("sales"))
+    same = Window.partitionBy("digits", "folded_name")
+    counted = named.join(sold, "customer_id", "left").withColumn("sales", F.coalesce("sales", F.lit(0)))
+    ranked = counted.withColumns({"group_size": F.count(F.lit(1)).over(same), "group_sales": F.sum("sales").over(same), "rank": F.rank().over(same.orderBy(F.desc("sales")))})
+    return ranked.where("group_size > 1").select("digits", "folded_name", "customer_id", "phone", "person_name", "sales", "group_sales", "rank")
+
+
+def customer_merge_candidates(spark: SparkSession, source: str) -> DataFrame:
+    """Customers who are probably one person, for a manual merge."""
+    shop = jobs.shop_tables(spark, source)
+    return merge_candidates(shop["customers"], shop["sales"])
+
+
+def customer_cohorts(spark: SparkSession, source: str) -> DataFrame:
+    """Per year of first purchase and calendar year: how many of the customers buy, and for how much."""
+    yearly = jobs.shop_tables(spark, source)["sales"].groupBy("customer_id", F.year("sale_date").alias("year")).agg(F.count(F.lit(1)).alias("sales"), F.sum("price").alias("revenue"))
+    first = yearly.withColumn("first_year", F.min("year").over(Window.partitionBy("customer_id")))
+    active = first.groupBy("first_year", "year").agg(F.count(F.lit(1)).alias("active_customers"), F.sum("sales").alias("sales"), F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
+    # Every customer is active in its first year.
+    cohort = F.max(F.when(F.col("year") == F.col("first_year"), F.col("active_customers"))).over(Window.partitionBy("first_year"))
+    return active.withColumn("cohort_customers", cohort).select(
+        "first_year", "year", "cohort_customers", "active_customers", percentage(F.col("active_customers"), F.col("cohort_customers")).alias("active_share"), "sales", "revenue")
+
+
+def monthly_price_revisions(spark: SparkSession, source: str) -> DataFrame:
+    """How each sale month's mean paid price changed as further records arrived."""
+    landed = ingest.land_batch(readers.read_feed(spark, source)).new_rows
+    arrived = landed.groupBy(F.trunc("date", "month").alias("sale_month"), F.to_date(F.date_trunc("month", "received_at")).alias("received_month")).agg(
+        F.count(F.lit(1)).alias("new_rows"), F.sum("price").alias("total"))
+    by_arrival = Window.partitionBy("sale_month").orderBy("received_month")
+    so_far = arrived.withColumns({"rows_so_far": F.sum("new_rows").over(by_arrival), "total": F.sum("total").over(by_arrival).cast("decimal(22,2)")})
+    priced = so_far.withColumn("price_avg", exact_mean(F.col("total"), F.col("rows_so_far")))
+    change = (F.col("price_avg") - F.lag("price_avg").over(by_arrival)).cast("decimal(18,2)")
+    return priced.select("sale_month", "received_month", "new_rows", "rows_so_far", "price_avg", change.alias("change"))

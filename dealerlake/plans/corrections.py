@@ -27,6 +27,15 @@ def find_corrections(raw: DataFrame, feed: DataFrame) -> DataFrame:
     return latest.join(stored, "id").where(~F.struct(*values).eqNullSafe(F.col("stored"))).select(*schemas.RAW_COLUMNS)
 
 
+def derived_sales(raw: DataFrame, load: pipeline.ShopLoad) -> DataFrame:
+    """Sales of changed raw rows against the tables of a planned load. Those already stored keep their keys."""
+    derived = dimensions.match_sales(raw, load.combined())
+    before = load.stored["sales"].select(F.col("source_id").alias("id"), "sale_id", "created_at")
+    kept = derived.join(before, "id").withColumns({"sale_date": F.col("date"), "source_id": F.col("id")})
+    added = pipeline.keyed_sales(derived.join(before, "id", "left_anti"), load.stored["sales"], load.load_ts)
+    return materialize(kept.select(*schemas.SALES.fieldNames()).unionByName(added))
+
+
 def apply_corrections(store: TableStore, feed: DataFrame) -> DataFrame:
     """Bring stored raw rows and sales up to date with ``feed``; returns the corrected raw rows.
 
@@ -42,12 +51,7 @@ def apply_corrections(store: TableStore, feed: DataFrame) -> DataFrame:
     if corrected.isEmpty():
         return corrected
     load = pipeline.plan_load(store, corrected, None, only={"customers", "car_models"})
-    derived = dimensions.match_sales(corrected, load.combined())
-    before = load.stored["sales"].select(F.col("source_id").alias("id"), "sale_id", "created_at")
-    kept = derived.join(before, "id")
-    added = pipeline.keyed_sales(derived.join(before, "id", "left_anti"), load.stored["sales"], load.load_ts)
-    columns = schemas.SALES.fieldNames()
-    sales = materialize(kept.withColumns({"sale_date": F.col("date"), "source_id": F.col("id")}).select(*columns).unionByName(added))
+    sales = derived_sales(corrected, load)
     load.new["sales"], load.key_starts["sales"] = sales, 0
     pipeline.raise_if_rejected(load)
 

@@ -143,8 +143,11 @@ class ShopLoad:
         return {t: self.stored[t].unionByName(self.new[t]) for t in schemas.SHOP_TABLES}
 
 
-def _keyed(rows: DataFrame, table: str, order: list[str], stored: DataFrame, load_ts: dt.datetime,
-           starts: dict[str, int]) -> DataFrame:
+def keyed(rows: DataFrame, table: str, order: list[str], stored: DataFrame, load_ts: dt.datetime,
+          starts: dict[str, int] | None = None) -> DataFrame:
+    """New rows of a table with keys after the stored ones, in ``order``. ``starts`` has the largest
+    stored keys already known."""
+    starts = {} if starts is None else starts
     key = schemas.SHOP_KEYS[table][0]
     if table not in starts:
         starts[table] = max_key(stored, key)
@@ -159,7 +162,7 @@ def keyed_sales(matched: DataFrame, stored: DataFrame, load_ts: dt.datetime, sta
     """New sales from matched raw rows, with keys after the stored ones in the order of the raw ids."""
     sales = matched.select("id", "customer_id", "model_id", "color_id", "price",
                            F.col("date").alias("sale_date"), "discount", F.col("id").alias("source_id"))
-    return _keyed(sales, "sales", ["id"], stored, load_ts, {} if starts is None else starts)
+    return keyed(sales, "sales", ["id"], stored, load_ts, starts)
 
 
 def plan_load(store: TableStore, raw: DataFrame | None, lists: dict[str, DataFrame] | None,
@@ -177,28 +180,28 @@ def plan_load(store: TableStore, raw: DataFrame | None, lists: dict[str, DataFra
     spark = store.spark
     stored = read_shop(store)
     new: dict[str, DataFrame] = {t: spark.createDataFrame([], s) for t, s in schemas.SHOP_TABLES.items()}
-    starts = max_keys({t: stored[t] for t in only}, {t: schemas.SHOP_KEYS[t][0] for t in only})
+    starts = max_keys({t: stored[t] for t in only}, {t: schemas.SHOP_KEYS[t][0] for t in only}) if only else {}
 
     def full(table: str) -> DataFrame:
         return stored[table] if table not in only else stored[table].unionByName(new[table])
 
     if "countries" in only:
         rows = dimensions.new_countries(stored["countries"], lists["countries"]).select("name")
-        new["countries"] = _keyed(rows, "countries", ["name"], stored["countries"], load_ts, starts)
+        new["countries"] = keyed(rows, "countries", ["name"], stored["countries"], load_ts, starts)
     if "colors" in only:
         rows = dimensions.new_colors(stored["colors"], lists["colors"]).select("name")
-        new["colors"] = _keyed(rows, "colors", ["name"], stored["colors"], load_ts, starts)
+        new["colors"] = keyed(rows, "colors", ["name"], stored["colors"], load_ts, starts)
     if "brands" in only:
         rows = dimensions.new_brands(stored["brands"], lists["brands"], full("countries"))
-        new["brands"] = _keyed(rows.select("name", "country_id"), "brands", ["name"], stored["brands"], load_ts, starts)
+        new["brands"] = keyed(rows.select("name", "country_id"), "brands", ["name"], stored["brands"], load_ts, starts)
 
     def customers() -> DataFrame:
         rows = dimensions.new_customers(stored["customers"], raw, first_by).select("phone", "person_name")
-        return _keyed(rows, "customers", ["phone"], stored["customers"], load_ts, starts)
+        return keyed(rows, "customers", ["phone"], stored["customers"], load_ts, starts)
 
     def car_models() -> DataFrame:
         rows = dimensions.new_models(stored["car_models"], raw, full("brands"), first_by)
-        return _keyed(rows.select("brand_id", "model_name", "gasoline_consumption"), "car_models",
+        return keyed(rows.select("brand_id", "model_name", "gasoline_consumption"), "car_models",
                       ["brand_id", "model_name"], stored["car_models"], load_ts, starts)
 
     derived = {t: derive for t, derive in (("customers", customers), ("car_models", car_models)) if t in only}
@@ -309,7 +312,7 @@ def load_lookup(store: TableStore, table: str, names: DataFrame, load_ts: dt.dat
     schema = schemas.SHOP_TABLES[table]
     stored = store.read(SHOP_NS, table, schema)
     derive = dimensions.new_countries if table == "countries" else dimensions.new_colors
-    new = _keyed(derive(stored, names).select("name"), table, ["name"], stored, load_ts, {})
+    new = keyed(derive(stored, names).select("name"), table, ["name"], stored, load_ts)
     _raise_if_broken(table, new)
     store.append(SHOP_NS, table, new, schema)
     return new
@@ -330,8 +333,8 @@ def load_brand_list(store: TableStore, brand_list: DataFrame, strict: bool = Fal
         if names:
             raise StrictBrandLoadFailed(missing, names, missing.count())
     stored = store.read(SHOP_NS, "brands", schemas.BRANDS)
-    new = _keyed(dimensions.new_brands(stored, brand_list, countries).select("name", "country_id"),
-                 "brands", ["name"], stored, load_ts, {})
+    new = keyed(dimensions.new_brands(stored, brand_list, countries).select("name", "country_id"),
+                 "brands", ["name"], stored, load_ts)
     _raise_if_broken("brands", new)
     store.append(SHOP_NS, "brands", new, schemas.BRANDS)
     return new

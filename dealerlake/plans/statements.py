@@ -538,3 +538,23 @@ SELECT s.id AS source_id,
 FROM current_rows s JOIN shop_brands b ON b.name = s.brand JOIN shop_colors l ON l.name = s.color
 JOIN customers c ON c.phone = s.phone JOIN models m ON m.brand = s.brand AND m.model_name = s.model_name
 LEFT JOIN keys k ON k.id = s.id"""
+
+CUSTOMER_COHORTS_SQL = "WITH" + NORMALISED_ROWS_SQL + f""",
+firsts AS (SELECT phone, min(year(date)) AS first_year FROM shop_sales GROUP BY phone),
+sizes AS (SELECT first_year, count(*) AS customers FROM firsts GROUP BY 1),
+active AS (
+  SELECT first_year, year(date) AS year, count(DISTINCT phone) AS customers, count(*) AS sales, sum(price) AS revenue
+  FROM shop_sales JOIN firsts USING (phone) GROUP BY 1, 2)
+SELECT CAST(a.first_year AS INTEGER) AS first_year, CAST(a.year AS INTEGER) AS year, s.customers AS cohort_customers, a.customers AS active_customers,
+       {_pct('a.customers', 's.customers')} AS active_share, a.sales, CAST(a.revenue AS DECIMAL(20,2)) AS revenue
+FROM active a JOIN sizes s ON s.first_year = a.first_year"""
+
+MONTHLY_PRICE_REVISIONS_SQL = "WITH" + LANDED_ROWS_SQL + f""",
+pairs AS (
+  SELECT CAST(date_trunc('month', date) AS DATE) AS sale_month, CAST(date_trunc('month', received_at) AS DATE) AS received_month, count(*) AS new_rows
+  FROM landed GROUP BY 1, 2),
+means AS (
+  SELECT p.sale_month, p.received_month, p.new_rows, count(*) AS rows_so_far, {_mean(_CENTS)} AS price_avg
+  FROM pairs p JOIN landed l ON date_trunc('month', l.date) = p.sale_month AND date_trunc('month', l.received_at) <= p.received_month
+  GROUP BY 1, 2, 3)
+SELECT *, CAST(price_avg - lag(price_avg) OVER (PARTITION BY sale_month ORDER BY received_month) AS DECIMAL(18,2)) AS change FROM means"""

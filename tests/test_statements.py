@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from dealerlake.plans import analyses, checks, corrections, jobs, loads, statements
+from dealerlake.plans import analyses, checks, corrections, jobs, loads, statements, withdrawals
 
 JOBS = {
     "ingest_raw_sales": jobs.ingest_raw_sales,
@@ -71,6 +71,8 @@ JOBS = {
     "sales_by_country_year": analyses.sales_by_country_year,
     "model_name_variants": analyses.model_name_variants,
     "brand_switching": analyses.brand_switching,
+    "customer_cohorts": analyses.customer_cohorts,
+    "monthly_price_revisions": analyses.monthly_price_revisions,
     "apply_sale_corrections": corrections.apply_sale_corrections,
 }
 
@@ -115,3 +117,11 @@ def test_ordered_reports_keep_their_order(spark, folder):
     assert rows == sorted(rows, key=lambda r: (r[0].encode(), r[1]))
     people = [r["person"] for r in jobs.customer_cars_raw(spark, folder).collect()]
     assert people == sorted(people, key=str.encode)
+
+
+def test_a_withdrawn_delivery_never_arrived(spark, folder, duck):
+    got = withdrawals.withdraw_delivery(spark, folder)
+    kept = statements.NORMALIZE_CAR_SHOP_SQL.replace("FROM car_sale_rows", "FROM (SELECT * FROM car_sale_rows WHERE received_at < '2022-06-01' OR received_at >= '2022-07-01')")
+    expected = duck.execute(f"SELECT * EXCLUDE (sale_id) FROM ({kept})").fetchall()
+    assert _canon(got.drop("sale_id", "relanded").collect()) == _canon(expected)
+    assert got.select("sale_id").distinct().count() == got.count()

@@ -186,3 +186,12 @@ def test_a_year_is_read_from_its_own_files(spark):
     files = pipeline.read_shop(store)["sales"].groupBy(F.col("_metadata.file_path")).agg(F.min("sale_date").alias("first"), F.max("sale_date").alias("last"))
     spans = files.orderBy("first", "last").collect()
     assert len(spans) > 4 and all(a["last"] < b["first"] for a, b in zip(spans, spans[1:]))
+
+
+def test_merge_candidates_share_digits_and_folded_names(spark):
+    """Made-up customers whose names and phones differ in how they were typed."""
+    customers = spark.createDataFrame([(1, "+1-555", "Ann  Lee"), (2, "1 555", " ann\u00a0LEE"), (3, "1555", "Ann L\u00e9e"), (4, "x", "Ann Lee"), (5, "y", "Ann Lee"), (6, "(1)555", "\uff21nn Lee")],
+                                      "customer_id long, phone string, person_name string")
+    sales = spark.createDataFrame([(2,), (2,), (6,), (1,), (3,)], "customer_id long")
+    found = {r["customer_id"]: (r["digits"], r["folded_name"], r["sales"], r["group_sales"], r["rank"]) for r in analyses.merge_candidates(customers, sales).collect()}
+    assert found == {2: ("1555", "ann lee", 2, 4, 1), 1: ("1555", "ann lee", 1, 4, 2), 6: ("1555", "ann lee", 1, 4, 2)}
