@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dealerlake.llm.working import checkpointed
+from dealerlake.llm.working import checkpointed, stored
 
 MAX_EPOCHS = 3
 KEY_BUCKETS = 16384
@@ -81,13 +81,15 @@ def _plans(keyed: DataFrame, max_epochs: int) -> DataFrame:
     of_source = F.col("source").eqNullSafe(F.col("of"))
     running = Window.partitionBy("source").orderBy("bucket")
     buckets = keyed.groupBy("source", "bucket").agg(F.sum("size").alias("words")).withColumn("before", F.sum("words").over(running) - F.col("words"))
-    edges = (buckets.join(plans, of_source).where(F.col("before") <= F.col("budget")).groupBy("of", "budget")
-             .agg(F.max(F.struct("before", "bucket")).alias("edge")))
+    # One row per source. Written, its size is known, so that it is sent to the documents and no source has to fit one task.
+    edges = stored(buckets.join(plans, of_source).where(F.col("before") <= F.col("budget")).groupBy("of", "budget")
+                   .agg(F.max(F.struct("before", "bucket")).alias("edge")), "mix-edges")
     within = Window.partitionBy("source").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     last = keyed.join(edges, of_source).where("bucket = edge.bucket").withColumn("over", F.col("edge.before") + F.sum("size").over(within) - F.col("budget"))
     cuts = last.where((F.col("over") <= 0) | (F.col("over") <= F.col("size") - F.col("over"))).groupBy("of").agg(F.max(_order()).alias("cut"))
     first = edges.select("of", (F.col("edge.bucket") / KEY_BUCKETS).alias("from_key"))
-    return (plans.withColumnRenamed("of", "source").join(cuts, of_source, "left").drop("of").join(first, of_source, "left").drop("of").withColumnRenamed("source", "of"))
+    planned = plans.withColumnRenamed("of", "source").join(cuts, of_source, "left").drop("of").join(first, of_source, "left").drop("of")
+    return stored(planned.withColumnRenamed("source", "of"), "mix-plan")
 
 
 def _decided(keyed: DataFrame, plans: DataFrame) -> DataFrame:

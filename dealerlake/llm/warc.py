@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealerlake.llm.working import stored
 from dealerlake.session import new_run_folder
 
 SMALLEST_REVISIT = 100
@@ -32,6 +33,8 @@ def resolve_revisits(pages: DataFrame, smallest: int = SMALLEST_REVISIT) -> Data
     headed = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload")).withColumn("payload_bytes", F.octet_length("payload").cast("bigint")).withColumn(
         "payload_digest", F.sha2(F.col("payload").cast("binary"), 256))
     originals = headed.where(F.col("payload_bytes") >= smallest).groupBy("payload_digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Only headers are shuffled for this. Written, their size is known: while repeats are few, they are sent to the pages, which stay in place.
+    originals = stored(originals, "originals")
     revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
     return headed.join(originals, "payload_digest", "left").withColumn("record_type", F.when(revisit, "revisit").otherwise("response")).withColumn(
         "refers_to", F.when(revisit, F.col("original"))).drop("original")
@@ -42,13 +45,14 @@ def _record_id(page_id: Column) -> Column:
     return F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "<urn:uuid:$1-$2-$3-$4-$5>")
 
 
-def record_text(fetched: str = "1970-01-01T00:00:00Z") -> Column:
-    """A resolved page as the text of a WARC 1.1 record without its closing blank lines."""
+def record_text() -> Column:
+    """A resolved page as the text of a WARC 1.1 record, dated now, without its closing blank lines."""
+    written = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     stored = F.when(F.col("record_type") == "response", F.col("payload")).otherwise("")
     fields = [
         F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), F.col("record_type")),
         F.concat(F.lit("WARC-Record-ID: "), _record_id(F.col("page_id"))),
-        F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]", "")), F.lit(f"WARC-Date: {fetched}"),
+        F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]", "")), F.concat(F.lit("WARC-Date: "), written),
         F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.col("payload_digest")),
         F.when(F.col("record_type") == "revisit", F.concat_ws("\r\n", F.concat(F.lit("WARC-Refers-To: "), _record_id(F.col("refers_to"))), F.lit(f"WARC-Profile: {PROFILE}"))),
         F.concat(F.lit("Page-ID: "), F.col("page_id").cast("string")), F.concat(F.lit("Refers-To-Page-ID: "), F.col("refers_to").cast("string")),

@@ -105,6 +105,26 @@ def test_mix_meets_targets(documents):
     assert sorted(map(tuple, mixing.mix_sources(documents).collect()), key=str) == sorted(map(tuple, rows), key=str)
 
 
+def plain_targets(sizes: dict) -> dict:
+    """Shares by weight 1, 2, 3, ...; what exceeds three times a source goes to the others, until nothing does."""
+    weights = {s: k % 3 + 1 for k, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    full: set = set()
+    while True:
+        left = sum(sizes.values()) - sum(3 * sizes[s] for s in full)
+        free = sum(w for s, w in weights.items() if s not in full)
+        targets = {s: 3 * sizes[s] if s in full else left * w / free for s, w in weights.items()}
+        over = {s for s in sizes if s not in full and targets[s] > 3 * sizes[s]}
+        if not over:
+            return targets
+        full |= over
+
+
+def test_targets_follow_weights_and_stop_at_three_times_a_source(spark):
+    for sizes in ({"a": 100, "b": 5, "c": 1000, None: 50}, {"a": 1, "b": 1, "c": 1}, {"a": 10_000, "b": 1, "c": 2, "d": 3, "e": 400}):
+        found = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()
+        assert {r["source"]: r["target"] for r in found} == pytest.approx(plain_targets(sizes))
+
+
 def test_base_score_is_exact_and_attention_improves_on_it(documents):
     ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], attention_lm.RANK_FILE))
     rows = attention_lm.score_documents(documents.withColumn("learn", F.coalesce(F.col("doc_id") % 7 != 2, F.lit(True))), ranks).collect()
