@@ -77,21 +77,30 @@ def match_sales(raw: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """
     colors = tables["colors"].select(F.col("name").alias("color"), "color_id")
     known = join_lookup(parsed_with_brand(raw, tables["brands"]).filter(F.col("brand_id").isNotNull()), colors, "color", bounded=True)
+    return with_model_and_customer(known, tables)
+
+
+def with_model_and_customer(known: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows of known brand and colour with the keys of their model and customer."""
     models = tables["car_models"].select("brand_id", "model_name", "model_id")
     customers = tables["customers"].select("phone", "customer_id")
     sales = known.select("id", "phone", "brand_id", "model_name", "color_id", "price", "date", "discount")
     return join_lookup(join_lookup(sales, models, ["brand_id", "model_name"]), customers, "phone")
 
 
-def unlisted_sales(raw: DataFrame, brands: DataFrame, colors: DataFrame) -> DataFrame:
+def unlisted_rows(raw: DataFrame, brands: DataFrame, colors: DataFrame) -> DataFrame:
     """Raw rows whose brand or colour the shop does not know, with the reason.
     Every landed row has a model and a customer, so the two lists decide."""
     listed = colors.select(F.col("name").alias("color"), "color_id")
     parsed = join_lookup(parsed_with_brand(raw, brands), listed, "color", "left", bounded=True)
     reason = (F.when(F.col("brand_id").isNull(), F.lit("unknown_brand"))
               .when(F.col("color_id").isNull(), F.lit("unknown_color")))
-    return parsed.withColumn("reason", reason).filter("reason is not null").select("id", "auto", "brand", "color",
-                                                                                     "reason")
+    return parsed.withColumn("reason", reason).filter("reason is not null")
+
+
+def unlisted_sales(raw: DataFrame, brands: DataFrame, colors: DataFrame) -> DataFrame:
+    """What the sales load leaves out, and why."""
+    return unlisted_rows(raw, brands, colors).select("id", "auto", "brand", "color", "reason")
 
 
 def listed_brands(brand_list: DataFrame, country_list: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def apply_corrections(store: TableStore, feed: DataFrame) -> DataFrame:
     if corrected.isEmpty():
         return corrected
     load = pipeline.plan_load(store, corrected, None, only={"customers", "car_models"})
-    sales = derived_sales(corrected, load)
+    sales = derived_sales(pipeline.lead_phones(store, corrected), load)
     load.new["sales"], load.key_starts["sales"] = sales, 0
     pipeline.raise_if_rejected(load)
 

@@ -125,6 +125,22 @@ def read_stored(store: TableStore) -> tuple[DataFrame, dict[str, DataFrame]]:
             {t: store.read_stored(SHOP_NS, t, s) for t, s in schemas.SHOP_TABLES.items()})
 
 
+def read_merged(store: TableStore) -> DataFrame:
+    """Phones of merged customers, with the customer that each leads to."""
+    return store.read(SHOP_NS, "merged_customers", schemas.MERGED_CUSTOMERS)
+
+
+def lead_phones(store: TableStore, raw: DataFrame) -> DataFrame:
+    """Raw rows under the phone of the stored customer they belong to: that of
+    the customer who stayed where theirs was merged, their own otherwise."""
+    if not store.exists(SHOP_NS, "merged_customers"):
+        return raw
+    customers = store.read(SHOP_NS, "customers", schemas.CUSTOMERS).select("customer_id", F.col("phone").alias("lead_phone"))
+    leads = read_merged(store).join(customers, "customer_id").select("phone", "lead_phone")
+    phone = F.coalesce("lead_phone", "phone").alias("phone")
+    return raw.join(leads, "phone", "left").select(*[phone if c == "phone" else F.col(c) for c in raw.columns])
+
+
 # ---------------------------------------------------------------- planning a load
 
 
@@ -181,6 +197,10 @@ def plan_load(store: TableStore, raw: DataFrame | None, lists: dict[str, DataFra
     stored = read_shop(store)
     new: dict[str, DataFrame] = {t: spark.createDataFrame([], s) for t, s in schemas.SHOP_TABLES.items()}
     starts = max_keys({t: stored[t] for t in only}, {t: schemas.SHOP_KEYS[t][0] for t in only}) if only else {}
+    if raw is not None:
+        raw = lead_phones(store, raw)
+    if "customers" in only and store.exists(SHOP_NS, "merged_customers"):
+        starts["customers"] = max(starts["customers"], max_key(read_merged(store), "former_id"))  # keys are never given twice
 
     def full(table: str) -> DataFrame:
         return stored[table] if table not in only else stored[table].unionByName(new[table])

@@ -558,3 +558,35 @@ means AS (
   FROM pairs p JOIN landed l ON date_trunc('month', l.date) = p.sale_month AND date_trunc('month', l.received_at) <= p.received_month
   GROUP BY 1, 2, 3)
 SELECT *, CAST(price_avg - lag(price_avg) OVER (PARTITION BY sale_month ORDER BY received_month) AS DECIMAL(18,2)) AS change FROM means"""
+
+# Dropped rows whose label names a listed brand, a model and a listed colour when read without regard to case and spacing.
+RECOVER_DROPPED_SALES_SQL = "WITH" + NORMALISED_ROWS_SQL + """,
+dropped AS (
+  SELECT * EXCLUDE (brand, model_name, color), trim(regexp_replace(auto, '[\\x09-\\x0D\\x{85}\\p{Z}]+', ' ', 'g'), ' ') AS label
+  FROM parsed WHERE brand NOT IN (SELECT name FROM shop_brands) OR color NOT IN (SELECT name FROM shop_colors)),
+branded AS (
+  SELECT d.*, b.name AS brand, b.country_name, regexp_extract(label, '[^,]*$') AS last,
+         row_number() OVER (PARTITION BY id ORDER BY length(b.name) DESC, starts_with(label, b.name) DESC, b.list_pos) AS brand_no
+  FROM dropped d
+  JOIN (SELECT s.*, (SELECT min(list_pos) FROM brand_list l WHERE l.name = s.name) AS list_pos FROM shop_brands s) b
+    ON starts_with(lower(label), lower(b.name) || ' ')),
+colored AS (
+  SELECT b.*, c.name AS color, CASE WHEN contains(label, ',') THEN length(last) ELSE length(c.name) END AS tail,
+         row_number() OVER (PARTITION BY id ORDER BY length(c.name) DESC, ends_with(label, c.name) DESC, c.list_pos) AS color_no
+  FROM branded b
+  JOIN (SELECT name, min(list_pos) AS list_pos FROM color_list GROUP BY name) c
+    ON CASE WHEN contains(label, ',') THEN lower(trim(last, ' ')) = lower(c.name) ELSE ends_with(lower(label), ' ' || lower(c.name)) END
+  WHERE brand_no = 1),
+split AS (
+  SELECT *, trim(substring(label, length(brand) + 1, greatest(length(label) - length(brand) - tail, 0)), ' ,') AS model
+  FROM colored WHERE color_no = 1),
+recovered AS (SELECT *, regexp_replace(model || ', ' || color, ' [^ ]*$', '') AS model_name FROM split WHERE model <> ''),
+models AS (
+  SELECT * FROM shop_models
+  UNION ALL SELECT brand, model_name, gasoline_consumption FROM (
+    SELECT *, row_number() OVER (PARTITION BY brand, model_name ORDER BY id) AS rn FROM recovered
+    WHERE (brand, model_name) NOT IN (SELECT (brand, model_name) FROM shop_models WHERE model_name IS NOT NULL))
+  WHERE rn = 1)
+SELECT r.id AS source_id, (SELECT count(*) FROM shop_sales) + row_number() OVER (ORDER BY r.id) AS sale_id, c.person_name, r.phone, r.brand, r.model_name,
+       r.color, r.country_name AS country, m.gasoline_consumption, r.price, r.date AS sale_date, r.discount
+FROM recovered r JOIN shop_customers c ON c.phone = r.phone JOIN models m ON m.brand = r.brand AND m.model_name = r.model_name"""

@@ -50,8 +50,10 @@ def withdraw(store: TableStore, feed: DataFrame, start: dt.datetime, end: dt.dat
     remaining = raw.join(ids, "id", "left_anti").unionByName(again)
 
     moved = gone.unionByName(again)
-    phones = moved.select("phone").distinct()
-    buyers = first_per_key(remaining.join(phones, "phone", "left_semi").select("phone", "person_name", "id"), ["phone"], [F.col("id")]).drop("id")
+    phones = pipeline.lead_phones(store, moved).select("phone").distinct()
+    named = pipeline.lead_phones(store, remaining.select("phone", "person_name", "id", F.col("phone").alias("typed"))).join(phones, "phone", "left_semi")
+    # Rows under the phone of a merged customer give the name only if no others are left.
+    buyers = first_per_key(named, ["phone"], [F.col("typed") != F.col("phone"), F.col("id")]).select("phone", "person_name")
     pairs = dimensions.parsed_with_brand(moved, stored["brands"]).where("brand_id is not null").select("brand_id", "model_name").distinct()
     carried = dimensions.parsed_with_brand(remaining, stored["brands"]).join(pairs, ["brand_id", "model_name"], "left_semi")
     models = first_per_key(carried.select("brand_id", "model_name", "gasoline_consumption", "id"), ["brand_id", "model_name"], [F.col("id")]).drop("id")
@@ -64,7 +66,7 @@ def withdraw(store: TableStore, feed: DataFrame, start: dt.datetime, end: dt.dat
         added = pipeline.keyed(added, table, natural, stored[table], load.load_ts)
         load.new[table] = materialize(kept.select(*added.columns).unionByName(added))
         load.stored[table] = stored[table].join(touched, natural, "left_anti")
-    load.new["sales"] = corrections.derived_sales(again, load)
+    load.new["sales"] = corrections.derived_sales(pipeline.lead_phones(store, again), load)
     load.key_starts = dict.fromkeys(schemas.SHOP_TABLES, 0)
     pipeline.raise_if_rejected(load)
 

@@ -134,6 +134,13 @@ SALES = _schema(
     ("source_id", LongType(), True),
 )
 
+# Phones of customers who were merged into another one. Not part of a load.
+MERGED_CUSTOMERS = _schema(
+    ("phone", StringType(), False),
+    ("customer_id", LongType(), False),
+    ("former_id", LongType(), False),
+)
+
 SHOP_TABLES = {
     "countries": COUNTRIES,
     "colors": COLORS,

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from dealerlake.plans import analyses, checks, corrections, jobs, loads, statements, withdrawals
+from dealerlake.plans import analyses, checks, corrections, jobs, loads, recovery, statements, withdrawals
 
 JOBS = {
     "ingest_raw_sales": jobs.ingest_raw_sales,
@@ -74,6 +74,7 @@ JOBS = {
     "customer_cohorts": analyses.customer_cohorts,
     "monthly_price_revisions": analyses.monthly_price_revisions,
     "apply_sale_corrections": corrections.apply_sale_corrections,
+    "recover_dropped_sales": recovery.recover_dropped_sales,
 }
 
 
