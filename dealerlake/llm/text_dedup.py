@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealerlake.llm.working import LOWER, checkpointed, components, mixed, slices
+from dealerlake.llm.working import LOWER, checkpointed, components, mixed, slices, stored
 
 WIDTH = 5
 THRESHOLD = (75, 100)
@@ -221,6 +221,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     placed = signed.select("doc_id", "n_shingles", "class").join(groups.withColumnRenamed("node", "class"), "class", "left")
     placed = placed.withColumn("group", F.coalesce("component", "class"))
     lowest = classes.join(groups.withColumnRenamed("node", "class"), "class", "left").groupBy(F.coalesce("component", "class").alias("group")).agg(F.min("doc_id").alias("component_id"))
+    lowest = stored(lowest, "text-groups")  # read from files, so that the join can split the documents of a large group
     return placed.join(lowest, "group", "left").withColumn("component_id", F.coalesce("component_id", "doc_id")).select(
         "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealerlake.llm.working import checkpointed, components, usable
+from dealerlake.llm.working import checkpointed, components, stored, usable
 
 COSINE = 0.98
 # Dimensions of a block, and how many of them make the grid; more axes give smaller cells and more copies.
@@ -125,6 +125,7 @@ def link_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
     groups = components(found.select(node.alias("a"), other.alias("b"))).select(F.col("node.mark").alias("mark"), F.col("node.check").alias("check"), F.col("component.vec_id").alias("component_id"))
     links = found.groupBy("mark", "check").agg(F.sum("links").alias("links"))
     known = classes.select("mark", "check", "n", F.col("vec_id").alias("first")).join(links, ["mark", "check"], "left").join(groups, ["mark", "check"], "left")
+    known = stored(known, "vector-groups")  # read from files, so that the join can split the rows of a very common vector
     joined = rows.select("vec_id", "mark", "check").join(known, ["mark", "check"], "left")
     return joined.select("vec_id", (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("n") - 1, F.lit(0))).alias("n_links"), F.coalesce("component_id", "first", "vec_id").alias("component_id")).withColumn(
         "kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

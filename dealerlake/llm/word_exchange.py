@@ -20,9 +20,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Words or positions after which a chunk ends.
 CHUNK_WORDS, CHUNK_POSITIONS = 125_000, 1_000_000
+# Bytes of text whose words make one bucket in a large corpus.
+BUCKET_TEXT = 128 * 2**20
 SCHEMA = "place string, chunk string, bucket int, words binary, counts binary, body binary"
 _codec = pa.Codec("zstd")
 
@@ -93,9 +96,11 @@ def number_words(documents: DataFrame, split: Callable[[str | None], list]) -> D
     """Chunks of ``documents`` (``doc_id`` bigint, ``text``, ``learn`` boolean).
 
     ``split`` gives a text's words. ``counts`` has how often each word stands
-    in the chunk's texts with ``learn``.
+    in the chunk's texts with ``learn``. The number of buckets grows with the texts, so that none outgrows a task.
     """
-    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(partitions, -(-size // BUCKET_TEXT))
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, names, chunk = TaskContext.get().partitionId(), count(), _Chunk()
@@ -108,7 +113,8 @@ def number_words(documents: DataFrame, split: Callable[[str | None], list]) -> D
         if chunk.ids:
             yield chunk.rows(f"c{task}-{next(names)}", buckets)
 
-    return documents.select("doc_id", "text", "learn").mapInArrow(chunks, SCHEMA)
+    numbered = documents.select("doc_id", "text", "learn").mapInArrow(chunks, SCHEMA)
+    return numbered.repartition(buckets, "place") if buckets > partitions else numbered
 
 
 def read_body(body: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray, np.ndarray]:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dealerlake.llm import attention_lm, byte_pairs, language_id, mixing, text_dedup, token_files
+from dealerlake.llm import attention_lm, byte_pairs, language_id, mixing, text_dedup, token_files, word_exchange
 from dealerlake.llm.working import components, words_of
 from dealerlake.session import new_run_folder
 
@@ -63,6 +63,17 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(documents):
     assert sorted(map(str, at_once)) == sorted(map(str, found))
 
 
+def test_a_large_corpus_has_more_word_buckets_and_the_same_ids(documents, monkeypatch):
+    ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANK_FILE))
+    few = byte_pairs.encode_documents(documents, ranks)
+    monkeypatch.setattr(word_exchange, "BUCKET_TEXT", 10_000)
+    many = byte_pairs.encode_documents(documents, ranks)
+    size = sum(len((r["text"] or "").encode()) for r in documents.collect())
+    chunks = word_exchange.number_words(documents.withColumn("learn", F.lit(True)), words_of)
+    assert chunks.rdd.getNumPartitions() == -(-size // 10_000) > 8
+    assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
+
+
 def test_token_files_hold_all_ids_in_document_order(spark, documents):
     from tokenizers import Tokenizer
 
