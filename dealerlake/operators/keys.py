@@ -15,15 +15,20 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealerlake.session import new_run_folder
+
+
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` and cut their lineage with a reliable checkpoint.
+    """Compute ``rows`` once, into files of the cluster's shared folder.
 
-    Every later use reads the checkpoint files in the cluster's shared
-    checkpoint folder, so all uses see the same rows and the loss of an
-    executor never forces a recomputation from the inputs.
+    Every later use reads these files, so all uses see the same rows and the loss of an
+    executor never forces a recomputation from the inputs. Later uses read only the
+    columns they need, and joins are planned by the known size.
     """
-    return rows.checkpoint(eager=True)
+    folder = new_run_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def first_per_key(rows: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:

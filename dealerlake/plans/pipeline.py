@@ -193,9 +193,8 @@ def plan_load(store: TableStore, raw: DataFrame | None, lists: dict[str, DataFra
     """
     load_ts = load_ts or load_time()
     only = set(schemas.SHOP_TABLES) if only is None else set(only)
-    spark = store.spark
     stored = read_shop(store)
-    new: dict[str, DataFrame] = {t: spark.createDataFrame([], s) for t, s in schemas.SHOP_TABLES.items()}
+    new: dict[str, DataFrame] = {t: store.no_rows(s) for t, s in schemas.SHOP_TABLES.items()}
     starts = max_keys({t: stored[t] for t in only}, {t: schemas.SHOP_KEYS[t][0] for t in only}) if only else {}
     if raw is not None:
         raw = lead_phones(store, raw)

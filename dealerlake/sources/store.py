@@ -122,7 +122,11 @@ class TableStore:
 
     def read_files(self, files: Iterable[str], schema: StructType) -> DataFrame:
         paths = [f"{self.root}/{f}" for f in files]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.no_rows(schema)
+
+    def no_rows(self, schema: StructType) -> DataFrame:
+        """An empty table that is known to be empty when a query is planned, so that joins with it cost nothing."""
+        return self.spark.range(1).where(F.lit(False)).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
     def create_if_absent(self, namespace: str, table: str) -> None:
         """CREATE TABLE IF NOT EXISTS: an empty table, entered once."""

@@ -6,7 +6,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from dealerlake.operators.keys import assign_keys, assign_keys_small, first_per_key, insert_if_absent
+from dealerlake.operators.keys import assign_keys, assign_keys_small, first_per_key, insert_if_absent, join_lookup, materialize
+from dealerlake.sources import schemas
+from dealerlake.sources.store import TableStore
 
 
 def test_dense_keys_follow_byte_order_for_any_partitioning(spark):
@@ -48,3 +50,13 @@ def test_hot_key_is_limited_before_the_shuffle(spark, capsys):
     first_per_key(df, ["k"], [F.col("id")]).explain()
     plan = capsys.readouterr().out
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_a_small_new_lookup_is_sent_to_the_rows(spark, capsys, tmp_path):
+    """Rows are not dealt by the key of a lookup whose table is still empty and whose new rows are few."""
+    stored = TableStore(spark, str(tmp_path)).no_rows(schemas.CUSTOMERS).select("customer_id", "phone")
+    new = materialize(spark.createDataFrame([(1, "+1")], "customer_id long, phone string"))
+    sales = materialize(spark.range(1000).select(F.lit("+1").alias("phone"), "id"))
+    joined = join_lookup(sales, stored.unionByName(new), "phone")
+    joined.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out and joined.count() == 1000
