@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealerlake.operators import validity
-from dealerlake.operators.keys import first_per_key
+from dealerlake.operators.keys import first_per_rare_repeat
 from dealerlake.sources import schemas
 
 # Tie-break of rows carrying the same id, after the arrival time.
@@ -57,10 +57,10 @@ class Landing:
 
 def split_valid(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid rows cast to the raw types, and quarantined rows."""
-    conformed = validity.conform(apply_defaults(batch))
-    valid = (conformed.filter(F.size("_problems") == 0)
-             .select(*validity.typed_raw_columns(conformed), "received_at"))
-    quarantine = (conformed.filter(F.size("_problems") > 0)
+    batch = apply_defaults(batch)
+    fits = validity.is_valid(batch)
+    valid = batch.filter(fits).select(*validity.typed_raw_columns(batch), "received_at")
+    quarantine = (validity.conform(batch.filter(~fits))
                   .select("id", "received_at", validity.quarantine_reason(F.col("_problems")).alias("reason")))
     return valid, quarantine
 
@@ -68,7 +68,7 @@ def split_valid(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 def land_batch(batch: DataFrame, landed: DataFrame | None = None) -> Landing:
     """Plan the landing of ``batch`` on top of the already ``landed`` rows."""
     valid, quarantine = split_valid(batch)
-    firsts = first_per_key(valid, ["id"], landing_order())
+    firsts = first_per_rare_repeat(valid, "id", landing_order())
     if landed is not None:
         firsts = firsts.join(landed.select("id"), "id", "left_anti")
     return Landing(new_rows=firsts, quarantine=quarantine, valid=valid)

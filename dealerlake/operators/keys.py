@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from dealerlake.session import new_run_folder
 
+# Up to this many repeated keys are sent to the rows; with more, all rows are dealt by key.
+FEW_REPEATED = 2_000_000
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,6 +39,19 @@ def first_per_key(rows: DataFrame, keys: list[str], order: list[Column]) -> Data
     return rows.withColumn("_rank", F.row_number().over(window)).filter(F.col("_rank") == 1).drop("_rank")
 
 
+def first_per_rare_repeat(rows: DataFrame, key: str, order: list[Column]) -> DataFrame:
+    """:func:`first_per_key` for keys that seldom repeat and are never NULL.
+
+    Keys are counted first. Rows whose key is unique stay where they are; only
+    the others are dealt by key and sorted.
+    """
+    repeated = materialize(rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select(key))
+    if repeated.count() > FEW_REPEATED:
+        return first_per_key(rows, [key], order)
+    repeated = F.broadcast(repeated)
+    return rows.join(repeated, key, "left_anti").unionByName(first_per_key(rows.join(repeated, key, "left_semi"), [key], order))
+
+
 def insert_if_absent(stored: DataFrame, incoming: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """Rows of ``incoming`` to add: one per key, none whose key is stored.
 

@@ -8,6 +8,8 @@ with any problem are quarantined and never land.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,21 +22,30 @@ def _declared_types() -> dict[str, object]:
     return {f.name: f.dataType for f in schemas.RAW.fields}
 
 
-def value_problems(rows: DataFrame) -> Column:
-    """Array of (column_name, problem) for one row, in declared column order."""
+def _rules(rows: DataFrame) -> list[tuple[str, str, Column]]:
+    """(column_name, problem, condition under which a row has it), in declared column order."""
     declared = _declared_types()
-    checks = []
+    rules = []
     for name in schemas.RAW_COLUMNS:
         if name not in rows.columns:
             continue
         value = F.col(name)
         if name in schemas.RAW_REQUIRED:
-            checks.append(F.when(value.isNull(), F.struct(F.lit(name).alias("column_name"),
-                                                          F.lit("missing").alias("problem"))))
+            rules.append((name, "missing", value.isNull()))
         if rows.schema[name].dataType != declared[name]:
-            fits = value.try_cast(declared[name]).isNotNull()
-            checks.append(F.when(value.isNotNull() & ~fits,
-                                 F.struct(F.lit(name).alias("column_name"), F.lit("overflow").alias("problem"))))
+            rules.append((name, "overflow", value.isNotNull() & value.try_cast(declared[name]).isNull()))
+    return rules
+
+
+def is_valid(rows: DataFrame) -> Column:
+    """True for rows without a problem. Cheaper than listing the problems."""
+    return ~reduce(lambda a, b: a | b, [broken for _, _, broken in _rules(rows)], F.lit(False))
+
+
+def value_problems(rows: DataFrame) -> Column:
+    """Array of (column_name, problem) for one row, in declared column order."""
+    checks = [F.when(broken, F.struct(F.lit(name).alias("column_name"), F.lit(problem).alias("problem")))
+              for name, problem, broken in _rules(rows)]
     if not checks:
         return F.array().cast(f"array<{_PROBLEM}>")
     return F.filter(F.array(*checks), lambda p: p.isNotNull())

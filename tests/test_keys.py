@@ -6,7 +6,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from dealerlake.operators.keys import assign_keys, assign_keys_small, first_per_key, insert_if_absent, join_lookup, materialize
+from dealerlake.operators import keys
+from dealerlake.operators.keys import assign_keys, assign_keys_small, first_per_key, first_per_rare_repeat, insert_if_absent, join_lookup, materialize
 from dealerlake.sources import schemas
 from dealerlake.sources.store import TableStore
 
@@ -52,6 +53,16 @@ def test_hot_key_is_limited_before_the_shuffle(spark, capsys):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_rows_with_a_unique_key_stay_where_they_are(spark, monkeypatch):
+    df = spark.range(400, numPartitions=4).select(F.when(F.col("id") < 3, 0).otherwise(F.col("id")).alias("k"), "id").withColumn("place", F.spark_partition_id())
+    expected = [0, *range(3, 400)]
+    firsts = first_per_rare_repeat(df, "k", [F.col("id")]).withColumn("now", F.spark_partition_id())
+    assert sorted(r["id"] for r in firsts.collect()) == expected
+    assert firsts.where("k > 0 and place <> now").count() == 0
+    monkeypatch.setattr(keys, "FEW_REPEATED", 0)
+    assert sorted(r["id"] for r in first_per_rare_repeat(df, "k", [F.col("id")]).collect()) == expected
+
+
 def test_a_small_new_lookup_is_sent_to_the_rows(spark, capsys, tmp_path):
     """Rows are not dealt by the key of a lookup whose table is still empty and whose new rows are few."""
     stored = TableStore(spark, str(tmp_path)).no_rows(schemas.CUSTOMERS).select("customer_id", "phone")
