@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealerlake.functions.labels import parse_labels
-from dealerlake.operators.keys import first_per_key, insert_if_absent, join_lookup
+from dealerlake.operators.keys import first_per_key, insert_if_absent, join_lookup, lowest_per_value
 
 
 def new_countries(stored: DataFrame, country_list: DataFrame) -> DataFrame:
@@ -50,6 +50,8 @@ def new_customers(stored: DataFrame, raw: DataFrame, first_by: tuple[str, ...] =
     """One customer per raw phone not yet stored, named from its first row
     under ``first_by`` (the lowest id by default)."""
     buyers = raw.select("phone", "person_name", *first_by)
+    if len(first_by) == 1:
+        buyers = lowest_per_value(buyers, *first_by)
     return insert_if_absent(stored, buyers, ["phone"], [F.col(c) for c in first_by])
 
 
@@ -66,6 +68,8 @@ def new_models(stored: DataFrame, raw: DataFrame, brands: DataFrame,
     stored are skipped."""
     rows = (parsed_with_brand(raw, brands).filter(F.col("brand_id").isNotNull())
             .select("brand_id", "model_name", "gasoline_consumption", *first_by))
+    if len(first_by) == 1:
+        rows = lowest_per_value(rows, *first_by)
     return insert_if_absent(stored, rows, ["brand_id", "model_name"], [F.col(c) for c in first_by])
 
 

@@ -52,6 +52,11 @@ def first_per_rare_repeat(rows: DataFrame, key: str, order: list[Column]) -> Dat
     return rows.join(repeated, key, "left_anti").unionByName(first_per_key(rows.join(repeated, key, "left_semi"), [key], order))
 
 
+def lowest_per_value(rows: DataFrame, by: str) -> DataFrame:
+    """Distinct rows but for ``by``, each with its lowest ``by``. Repeats are combined before they travel, without sorting."""
+    return rows.groupBy(*[c for c in rows.columns if c != by]).agg(F.min(by).alias(by))
+
+
 def insert_if_absent(stored: DataFrame, incoming: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """Rows of ``incoming`` to add: one per key, none whose key is stored.
 

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from dealerlake.operators import keys
-from dealerlake.operators.keys import assign_keys, assign_keys_small, first_per_key, first_per_rare_repeat, insert_if_absent, join_lookup, materialize
+from dealerlake.operators.keys import assign_keys, assign_keys_small, first_per_key, first_per_rare_repeat, insert_if_absent, join_lookup, lowest_per_value, materialize
 from dealerlake.sources import schemas
 from dealerlake.sources.store import TableStore
 
@@ -63,6 +63,14 @@ def test_rows_with_a_unique_key_stay_where_they_are(spark, monkeypatch):
     assert sorted(r["id"] for r in first_per_rare_repeat(df, "k", [F.col("id")]).collect()) == expected
 
 
+def test_repeats_are_combined_without_sorting(spark, capsys):
+    df = spark.createDataFrame([("a", "x", 3), ("a", "x", 2), ("a", None, 5), ("a", None, 4)], "k string, v string, id long")
+    lowest = lowest_per_value(df, "id")
+    assert {tuple(r) for r in lowest.collect()} == {("a", "x", 2), ("a", None, 4)}
+    lowest.explain()
+    assert "Sort" not in capsys.readouterr().out
+
+
 def test_a_small_new_lookup_is_sent_to_the_rows(spark, capsys, tmp_path):
     """Rows are not dealt by the key of a lookup whose table is still empty and whose new rows are few."""
     stored = TableStore(spark, str(tmp_path)).no_rows(schemas.CUSTOMERS).select("customer_id", "phone")
