@@ -106,6 +106,13 @@ def test_search_is_exact(spark, monkeypatch):
     assert {tuple(r) for r in inner_product_search.top_vectors(table, table).collect()} == expected
 
 
+def test_other_rows_with_the_id_of_a_query_are_candidates(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.5, 0.0]), (3, [0.25, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = sorted(tuple(r) for r in inner_product_search.top_vectors(table.where("vec_id = 1"), table, 2).collect())
+    assert found == [(1, 1, 1, 65536), (1, 1, 1, 65536), (1, 2, 2, 32768), (1, 2, 2, 32768)]
+
+
 def test_empty_tables_give_empty_results(spark):
     table = vectors(spark)[0].limit(0)
     assert vector_dedup.link_vectors(table).count() == 0
