@@ -9,7 +9,6 @@ lengths, without the rest.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from string import punctuation
@@ -20,7 +19,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dealerlake.llm.working import slices
 from dealerlake.session import new_run_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -29,12 +27,15 @@ LAYOUT = {
     "parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary": "true", "parquet.dictionary.page.size": str(2 * 2**20),
     "parquet.block.size": str(32 * 2**20), "parquet.page.size": str(256 * 2**10), "parquet.page.row.count.limit": "2000",
 }
-SLICE, KNOWN_CHUNKS = 2_000_000, 800_000
+# Bytes of text that are encoded at once, and chunks whose ids a process remembers.
+SLICE, KNOWN_CHUNKS = 8_000_000, 800_000
 # Unicode white space. A chunk is a word with the white space before it; no
 # pre-token of a byte-level tokenizer reaches from a word into the space after it.
 _SPACES = (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 WHITE = "".join(map(chr, _SPACES))
-_chunks = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+").findall
+_white_byte, _wide_end = np.zeros(2**8, bool), np.zeros(2**16, bool)
+_white_byte[[c for c in _SPACES if c < 128]] = True
+_wide_end[[int.from_bytes(chr(c).encode()[-2:], "big") for c in _SPACES if c >= 128]] = True
 _known: dict[str, dict[str, bytes]] = {}
 _loaded: dict = {}
 
@@ -69,15 +70,32 @@ def _encode_chunks(chunks: list[str], tokenizer, lengths: np.ndarray, known: dic
             start = end
 
 
-def token_bytes(texts: list[str | None], model: str) -> list[bytes]:
-    """Ids of each text as little-endian 32-bit integers. A chunk is encoded
-    when it is new to this Python process and then looked up."""
+def _cut(raw: np.ndarray, edges: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Chunks of the UTF-8 texts that lie in ``raw`` between ``edges``, and how many each text has.
+
+    White space of several bytes starts no chunk, and the space after it belongs to the same run.
+    """
+    white = _white_byte[raw]
+    starts = np.flatnonzero(white[1:] & ~white[:-1]) + 1
+    begins = np.zeros(len(raw), bool)
+    begins[starts[~_wide_end[raw[starts - 2].astype(np.uint16) << 8 | raw[starts - 1]]]] = True
+    begins[edges[:-1][np.diff(edges) > 0]] = True
+    starts = np.flatnonzero(begins)
+    offsets = np.append(starts, len(raw)).astype(np.int32)
+    chunks = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(raw))
+    return chunks.dictionary_encode(), np.diff(np.searchsorted(starts, edges))
+
+
+def _spell(chunks: list[str], model: str) -> list[bytes]:
+    """Ids of each of these different chunks as little-endian 32-bit integers. A chunk is
+    encoded when it is new to this Python process and then looked up."""
     tokenizer, lengths, known = _tokenizer(model)
-    parts = [_chunks(t) if t else [] for t in texts]
-    new = set().union(*parts).difference(known)
+    new = set(chunks).difference(known)
     if len(known) + len(new) > KNOWN_CHUNKS:
+        # Common chunks are among these; most others were met once.
+        kept = {c: known[c] for c in chunks if c in known}
         known.clear()
-        new = set().union(*parts)
+        known.update(kept)
     # Punctuation at a word's end is a pre-token of its own, so only the word itself may be new.
     bare = {c: word for c in new if len(word := c.rstrip(punctuation)) < len(c) and word[-1:].isalnum()}
     new = new.difference(bare).union(bare.values(), {c[len(word):] for c, word in bare.items()}).difference(known)
@@ -88,7 +106,23 @@ def token_bytes(texts: list[str | None], model: str) -> list[bytes]:
         _encode_chunks([chunk], tokenizer, lengths, known)
     for chunk, word in bare.items():
         known[chunk] = known[word] + known[chunk[len(word):]]
-    return [b"".join(map(known.__getitem__, p)) for p in parts]
+    return list(map(known.__getitem__, chunks))
+
+
+def token_ids(texts: pa.StringArray, model: str, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids of some texts after another, each with ``end_id`` behind it, and the number of ids of each text."""
+    texts = texts.fill_null("")
+    edges = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int32)
+    raw, a = np.frombuffer(texts.buffers()[2] or b"", np.uint8), 0
+    while a < len(texts):
+        b = max(a + 1, int(np.searchsorted(edges, int(edges[a]) + SLICE, "right")) - 1)
+        chunks, count = _cut(raw[edges[a] : edges[b]], edges[a : b + 1] - edges[a])
+        spelled = [*_spell(chunks.dictionary.to_numpy(zero_copy_only=False).tolist(), model), end_id.to_bytes(4, "little")]
+        at = np.insert(chunks.indices.to_numpy(), np.cumsum(count), len(spelled) - 1)
+        found = pa.array(spelled, pa.large_binary()).take(pa.array(at))
+        ends = np.frombuffer(found.buffers()[1], np.int64)[np.cumsum(count + 1)] // 4
+        yield np.frombuffer(found.buffers()[2], "<i4")[: ends[-1]], np.diff(ends, prepend=0)
+        a = b
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, end_id: int = END_ID) -> None:
@@ -105,15 +139,14 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_path: str, en
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for a, b in slices(texts, SLICE):
-                ids = [x + end_id.to_bytes(4, "little") for x in token_bytes(texts[a:b], model.value)]
-                sizes = np.array([len(x) // 4 for x in ids], np.int64)
+            a = 0
+            for ids, sizes in token_ids(batch.column("text"), model.value, end_id):
                 ends = np.concatenate([[0], np.cumsum(sizes)])
-                tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-                yield pa.record_batch({"part": pa.array(np.full(b - a, part), pa.int32()), "doc_id": batch.column("doc_id").slice(a, b - a), "before": pa.array(before + ends[:-1]),
+                tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+                yield pa.record_batch({"part": pa.array(np.full(len(sizes), part), pa.int32()), "doc_id": batch.column("doc_id").slice(a, len(sizes)), "before": pa.array(before + ends[:-1]),
                                        "n_tokens": pa.array(sizes), "tokens": tokens})
                 before += int(ends[-1])
+                a += len(sizes)
 
     ordered = documents.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(encode, "part int, doc_id bigint, before bigint, n_tokens bigint, tokens array<int>").write.options(**LAYOUT).parquet(folder)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +76,20 @@ def test_a_large_corpus_has_more_word_buckets_and_the_same_ids(documents, monkey
     assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
 
 
+def test_chunks_are_cut_where_the_tokenizer_cuts(monkeypatch):
+    """Texts of random white space, punctuation and letters, made up for the test, in slices of a few bytes."""
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(token_files, "SLICE", 200)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), encoding="utf-8") as file:
+        model = file.read()
+    plain, rng = Tokenizer.from_str(model), random.Random(3)
+    texts = [None, "", *("".join(rng.choices("ab1.,'é一 \t\n\r\x85\xa0\u2003\u3000      \n\n", k=rng.randint(0, 14))) for _ in range(3000))]
+    found = list(token_files.token_ids(pa.array(["cut off", *texts]).slice(1), model, 2))
+    assert np.concatenate([ids for ids, _ in found]).tolist() == [i for t in texts for i in [*plain.encode(t or "", add_special_tokens=False).ids, 2]]
+    assert len(found) > 1 and sum(len(sizes) for _, sizes in found) == len(texts)
+
+
 def test_token_files_hold_all_ids_in_document_order(spark, documents):
     from tokenizers import Tokenizer
 
