@@ -43,9 +43,11 @@ def first_per_rare_repeat(rows: DataFrame, key: str, order: list[Column]) -> Dat
     """:func:`first_per_key` for keys that seldom repeat and are never NULL.
 
     Keys are counted first. Rows whose key is unique stay where they are; only
-    the others are dealt by key and sorted.
+    the others are dealt by key and sorted. Keys pack so well that adaptive execution would
+    put many millions of them into one task, so they are dealt into a fixed number of parts.
     """
-    repeated = materialize(rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select(key))
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    repeated = materialize(rows.select(key).repartition(parts, key).groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select(key))
     if repeated.count() > FEW_REPEATED:
         return first_per_key(rows, [key], order)
     repeated = F.broadcast(repeated)

@@ -79,3 +79,16 @@ def test_a_small_new_lookup_is_sent_to_the_rows(spark, capsys, tmp_path):
     joined = join_lookup(sales, stored.unionByName(new), "phone")
     joined.explain()
     assert "BroadcastHashJoin" in capsys.readouterr().out and joined.count() == 1000
+
+
+def test_repeated_keys_are_counted_in_a_fixed_number_of_parts(spark, monkeypatch):
+    parts = []
+
+    def watched(rows):
+        parts.append(rows.select(F.spark_partition_id()).distinct().count())
+        return materialize(rows)
+
+    monkeypatch.setattr(keys, "materialize", watched)
+    rows = spark.range(1000).select((F.col("id") % 500).alias("k"), "id")
+    assert first_per_rare_repeat(rows, "k", [F.col("id")]).count() == 500
+    assert parts == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
