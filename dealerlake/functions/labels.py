@@ -23,15 +23,14 @@ from pyspark.sql import functions as F
 
 
 def label_brand(auto: Column) -> Column:
-    return F.split_part(auto, F.lit(" "), F.lit(1))
+    return F.substring_index(auto, " ", 1)
 
 
 def label_model(auto: Column) -> Column:
-    # The split pattern is a single space, which as a regular expression
-    # matches only U+0020; trailing empty pieces are kept.
-    pieces = F.split(auto, " ", -1)
-    middle = F.slice(pieces, F.lit(2), F.greatest(F.size(pieces) - 2, F.lit(0)))
-    return F.when(auto == "", F.lit(None).cast("string")).otherwise(F.array_join(middle, " "))
+    # The inner pieces joined again are the text between the first and the last space;
+    # with fewer than two spaces the length is negative, which gives ''.
+    first, last = F.length(label_brand(auto)), F.length(F.substring_index(auto, " ", -1))
+    return F.when(auto == "", F.lit(None).cast("string")).otherwise(F.substring(auto, first + 2, F.length(auto) - first - last - 2))
 
 
 def label_color(auto: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import pytest
 
 from dealerlake.functions.labels import parse_labels
@@ -60,3 +62,10 @@ def test_split_is_native(spark, capsys):
     parse_labels(df).explain()
     plan = capsys.readouterr().out
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_labels_are_split_at_every_single_space(spark):
+    """All labels of up to six spaces, letters and commas, made up for the test."""
+    labels = ["".join(t) for n in range(7) for t in itertools.product(" é,", repeat=n)]
+    found = parse_labels(spark.createDataFrame([(a,) for a in labels], "auto string")).collect()
+    assert {(r["auto"], r["brand"], r["model_name"]) for r in found} == {(a, a.split(" ")[0], " ".join(a.split(" ")[1:-1]) if a else None) for a in labels}
