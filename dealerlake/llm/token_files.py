@@ -11,10 +11,11 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from string import punctuation
+from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,19 +30,21 @@ LAYOUT = {
 }
 # Bytes of text that are encoded at once, and chunks whose ids a process remembers.
 SLICE, KNOWN_CHUNKS = 8_000_000, 800_000
-# Unicode white space. A chunk is a word with the white space before it; no
-# pre-token of a byte-level tokenizer reaches from a word into the space after it.
+# Unicode white space. No pre-token of a byte-level tokenizer reaches from a word into the space after
+# it, or from an ASCII letter or digit into the punctuation after it. Texts are cut into chunks there.
 _SPACES = (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 WHITE = "".join(map(chr, _SPACES))
-_white_byte, _wide_end = np.zeros(2**8, bool), np.zeros(2**16, bool)
+_white_byte, _wide_end, _letter_or_digit, _mark = np.zeros(2**8, bool), np.zeros(2**16, bool), np.zeros(2**8, bool), np.zeros(2**8, bool)
 _white_byte[[c for c in _SPACES if c < 128]] = True
 _wide_end[[int.from_bytes(chr(c).encode()[-2:], "big") for c in _SPACES if c >= 128]] = True
-_known: dict[str, dict[str, bytes]] = {}
+_letter_or_digit[list((ascii_letters + digits).encode())] = True
+_mark[list(punctuation.encode())] = True
 _loaded: dict = {}
+_known: dict[str, tuple[pa.StringArray, pa.LargeBinaryArray]] = {}
 
 
 def _tokenizer(model: str):
-    """The tokenizer, the bytes that each id stands for in number, and chunks encoded before."""
+    """The tokenizer and the number of bytes that each id stands for."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -53,21 +56,54 @@ def _tokenizer(model: str):
         lengths = np.zeros(tokenizer.get_vocab_size(), np.int64)
         for token, at in tokenizer.get_vocab().items():
             lengths[at] = len(token)  # byte-level vocabularies write each byte as one character
-        _loaded[model], _known[model] = (tokenizer, lengths), {}
-    return *_loaded[model], _known[model]
+        _loaded[model] = tokenizer, lengths
+        _known[model] = pa.array([], pa.string()), pa.array([], pa.large_binary())
+    return _loaded[model]
 
 
-def _encode_chunks(chunks: list[str], tokenizer, lengths: np.ndarray, known: dict[str, bytes]) -> None:
+def _binaries(ids: np.ndarray, ends: np.ndarray) -> pa.LargeBinaryArray:
+    """Little-endian 32-bit ``ids`` as one value up to each of ``ends``."""
+    offsets = np.concatenate([[0], 4 * ends]).astype(np.int64)
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4"))])
+
+
+def _encode_joined(chunks: pa.StringArray, model: str) -> pa.LargeBinaryArray:
     """Encode many chunks as one text, and cut its ids where the chunks' bytes end."""
+    tokenizer, lengths = _tokenizer(model)
+    edges = np.frombuffer(chunks.buffers()[1], np.int32)[chunks.offset : chunks.offset + len(chunks) + 1]
+    raw, ids = memoryview(chunks.buffers()[2]), []
     for at in range(0, len(chunks), 1000):
-        part = chunks[at : at + 1000]
-        ids = np.array(tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.cumsum([len(c.encode()) for c in part])
-        cuts = np.searchsorted(np.cumsum(lengths[ids]), ends) + 1
-        raw, start = ids.tobytes(), 0
-        for chunk, end in zip(part, (4 * cuts).tolist(), strict=True):
-            known[chunk] = raw[start:end]
-            start = end
+        text = str(raw[edges[at] : edges[min(at + 1000, len(chunks))]], "utf-8")
+        ids.append(np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4"))
+    found = np.concatenate(ids)
+    return _binaries(found, np.searchsorted(np.cumsum(lengths[found]), edges[1:] - edges[0]) + 1)
+
+
+def _encode_chunks(chunks: pa.StringArray, model: str) -> pa.LargeBinaryArray:
+    """Ids of different chunks, each as if it were encoded alone."""
+    first, last = pc.utf8_slice_codeunits(chunks, 0, 1), pc.utf8_slice_codeunits(chunks, -1)
+    closed = pc.invert(pc.is_in(last, pa.array(list(WHITE))))
+    spaced = pc.and_(closed, pc.is_in(first, pa.array(list(WHITE))))
+    marked = pc.and_(closed, pc.is_in(first, pa.array(list(punctuation))))
+    parts, places = [], []
+    for own in (spaced, marked, pc.invert(pc.or_(spaced, marked))):
+        at = np.flatnonzero(own.to_numpy(zero_copy_only=False))
+        if not len(at):
+            continue
+        some = chunks.take(pa.array(at))
+        if own is spaced:
+            found = _encode_joined(some, model)
+        elif own is marked:
+            # A letter before each keeps its punctuation apart from that of the chunk before.
+            pairs = pa.array([" a", ""]).take(pa.array(np.zeros(2 * len(at), np.int64)))
+            pairs = pc.replace_with_mask(pairs, pa.array(np.arange(2 * len(at)) % 2 == 1), some)
+            found = _encode_joined(pairs, model).take(pa.array(np.arange(1, 2 * len(at), 2)))
+        else:
+            ids = [x.ids for x in _tokenizer(model)[0].encode_batch_fast(some.to_pylist(), add_special_tokens=False)]
+            found = _binaries(np.array([i for x in ids for i in x], "<u4"), np.cumsum([len(x) for x in ids]))
+        parts.append(found)
+        places.append(at)
+    return pa.concat_arrays(parts).take(pa.array(np.argsort(np.concatenate(places))))
 
 
 def _cut(raw: np.ndarray, edges: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -78,6 +114,7 @@ def _cut(raw: np.ndarray, edges: np.ndarray) -> tuple[pa.DictionaryArray, np.nda
     white = _white_byte[raw]
     starts = np.flatnonzero(white[1:] & ~white[:-1]) + 1
     begins = np.zeros(len(raw), bool)
+    begins[1:] = _mark[raw[1:]] & _letter_or_digit[raw[:-1]]
     begins[starts[~_wide_end[raw[starts - 2].astype(np.uint16) << 8 | raw[starts - 1]]]] = True
     begins[edges[:-1][np.diff(edges) > 0]] = True
     starts = np.flatnonzero(begins)
@@ -86,27 +123,21 @@ def _cut(raw: np.ndarray, edges: np.ndarray) -> tuple[pa.DictionaryArray, np.nda
     return chunks.dictionary_encode(), np.diff(np.searchsorted(starts, edges))
 
 
-def _spell(chunks: list[str], model: str) -> list[bytes]:
+def _spell(chunks: pa.StringArray, model: str) -> pa.LargeBinaryArray:
     """Ids of each of these different chunks as little-endian 32-bit integers. A chunk is
     encoded when it is new to this Python process and then looked up."""
-    tokenizer, lengths, known = _tokenizer(model)
-    new = set(chunks).difference(known)
-    if len(known) + len(new) > KNOWN_CHUNKS:
-        # Common chunks are among these; most others were met once.
-        kept = {c: known[c] for c in chunks if c in known}
-        known.clear()
-        known.update(kept)
-    # Punctuation at a word's end is a pre-token of its own, so only the word itself may be new.
-    bare = {c: word for c in new if len(word := c.rstrip(punctuation)) < len(c) and word[-1:].isalnum()}
-    new = new.difference(bare).union(bare.values(), {c[len(word):] for c, word in bare.items()}).difference(known)
-    # A chunk without white space before its word, or without a word, has to stand alone.
-    joined = [c for c in new if c[0] in WHITE and c[-1] not in WHITE]
-    _encode_chunks(joined, tokenizer, lengths, known)
-    for chunk in new.difference(joined):
-        _encode_chunks([chunk], tokenizer, lengths, known)
-    for chunk, word in bare.items():
-        known[chunk] = known[word] + known[chunk[len(word):]]
-    return list(map(known.__getitem__, chunks))
+    _tokenizer(model)
+    known, spelled = _known[model]
+    at = pc.index_in(chunks, known)
+    new = chunks.filter(at.is_null())
+    if len(new):
+        at = at.to_numpy(zero_copy_only=False)
+        at = np.where(np.isnan(at), len(known) + np.cumsum(np.isnan(at)) - 1, at).astype(np.int64)
+        known, spelled = pa.concat_arrays([known, new]), pa.concat_arrays([spelled, _encode_chunks(new, model)])
+    found = spelled.take(pa.array(at))
+    # Common chunks are among these; most others were met once.
+    _known[model] = (known, spelled) if len(known) <= KNOWN_CHUNKS else (chunks, found)
+    return found
 
 
 def token_ids(texts: pa.StringArray, model: str, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -117,9 +148,9 @@ def token_ids(texts: pa.StringArray, model: str, end_id: int) -> Iterator[tuple[
     while a < len(texts):
         b = max(a + 1, int(np.searchsorted(edges, int(edges[a]) + SLICE, "right")) - 1)
         chunks, count = _cut(raw[edges[a] : edges[b]], edges[a : b + 1] - edges[a])
-        spelled = [*_spell(chunks.dictionary.to_numpy(zero_copy_only=False).tolist(), model), end_id.to_bytes(4, "little")]
+        spelled = pa.concat_arrays([_spell(chunks.dictionary, model), pa.array([end_id.to_bytes(4, "little")], pa.large_binary())])
         at = np.insert(chunks.indices.to_numpy(), np.cumsum(count), len(spelled) - 1)
-        found = pa.array(spelled, pa.large_binary()).take(pa.array(at))
+        found = spelled.take(pa.array(at))
         ends = np.frombuffer(found.buffers()[1], np.int64)[np.cumsum(count + 1)] // 4
         yield np.frombuffer(found.buffers()[2], "<i4")[: ends[-1]], np.diff(ends, prepend=0)
         a = b

@@ -90,6 +90,12 @@ def test_chunks_are_cut_where_the_tokenizer_cuts(monkeypatch):
     assert len(found) > 1 and sum(len(sizes) for _, sizes in found) == len(texts)
 
 
+def test_words_are_encoded_once_whatever_mark_follows():
+    raw = np.frombuffer(b"a cat, a cat. a cat!cat", np.uint8)
+    chunks, count = token_files._cut(raw, np.array([0, len(raw)]))
+    assert chunks.dictionary.to_pylist() == ["a", " cat", ",", " a", ".", "!cat"] and count.tolist() == [9]
+
+
 def test_token_files_hold_all_ids_in_document_order(spark, documents):
     from tokenizers import Tokenizer
 
