@@ -68,7 +68,7 @@ def split_valid(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 def land_batch(batch: DataFrame, landed: DataFrame | None = None) -> Landing:
     """Plan the landing of ``batch`` on top of the already ``landed`` rows."""
     valid, quarantine = split_valid(batch)
-    firsts = first_per_rare_repeat(valid, "id", landing_order())
+    firsts = first_per_rare_repeat(valid, "id", landing_order(), among=batch)
     if landed is not None:
         firsts = firsts.join(landed.select("id"), "id", "left_anti")
     return Landing(new_rows=firsts, quarantine=quarantine, valid=valid)

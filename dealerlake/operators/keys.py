@@ -39,15 +39,22 @@ def first_per_key(rows: DataFrame, keys: list[str], order: list[Column]) -> Data
     return rows.withColumn("_rank", F.row_number().over(window)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def first_per_rare_repeat(rows: DataFrame, key: str, order: list[Column]) -> DataFrame:
+def version(columns: list[str]) -> Column:
+    """A 64-bit digest of a row's values, to tell versions of one key apart without moving the values. NULL differs from every value."""
+    return F.xxhash64(*[part for c in columns for part in (F.col(c), F.col(c).isNull())])
+
+
+def first_per_rare_repeat(rows: DataFrame, key: str, order: list[Column], among: DataFrame | None = None) -> DataFrame:
     """:func:`first_per_key` for keys that seldom repeat and are never NULL.
 
+    ``among`` has all keys of ``rows``, and maybe others, where they can be read without deriving ``rows``.
+
     Keys are counted first. Rows whose key is unique stay where they are; only
     the others are dealt by key and sorted. Keys pack so well that adaptive execution would
     put many millions of them into one task, so they are dealt into a fixed number of parts.
     """
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    repeated = materialize(rows.select(key).repartition(parts, key).groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select(key))
+    repeated = materialize((rows if among is None else among).select(key).repartition(parts, key).groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select(key))
     if repeated.count() > FEW_REPEATED:
         return first_per_key(rows, [key], order)
     repeated = F.broadcast(repeated)

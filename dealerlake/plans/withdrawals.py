@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealerlake.operators import dimensions, ingest
-from dealerlake.operators.keys import first_per_key, materialize
+from dealerlake.operators.keys import first_per_key, materialize, version
 from dealerlake.plans import corrections, jobs, pipeline
 from dealerlake.sources import readers, schemas
 from dealerlake.sources.store import RAW_NS, SHOP_NS, TableStore
@@ -41,8 +41,8 @@ def withdraw(store: TableStore, feed: DataFrame, start: dt.datetime, end: dt.dat
     in_period = (F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end))
     came = ingest.land_batch(feed).new_rows.where(in_period).select(*schemas.RAW_COLUMNS)
     # A row that a correction or an earlier withdrawal has replaced no longer stands in the raw table as it came.
-    gone = materialize(came.join(raw.select("id", F.struct(*schemas.RAW_COLUMNS).alias("now")), "id")
-                       .where(F.struct(*schemas.RAW_COLUMNS).eqNullSafe(F.col("now"))).select(*schemas.RAW_COLUMNS))
+    as_is = version(schemas.RAW_COLUMNS)
+    gone = materialize(came.withColumn("version", as_is).join(raw.select("id", as_is.alias("version")), ["id", "version"], "left_semi").select(*schemas.RAW_COLUMNS))
     ids = gone.select("id")
     if gone.isEmpty():
         return ids

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from dealerlake.operators import keys
-from dealerlake.operators.keys import assign_keys, assign_keys_small, first_per_key, first_per_rare_repeat, insert_if_absent, join_lookup, lowest_per_value, materialize
+from dealerlake.operators.keys import assign_keys, assign_keys_small, first_per_key, first_per_rare_repeat, insert_if_absent, join_lookup, lowest_per_value, materialize, version
 from dealerlake.sources import schemas
 from dealerlake.sources.store import TableStore
 
@@ -92,3 +92,9 @@ def test_repeated_keys_are_counted_in_a_fixed_number_of_parts(spark, monkeypatch
     rows = spark.range(1000).select((F.col("id") % 500).alias("k"), "id")
     assert first_per_rare_repeat(rows, "k", [F.col("id")]).count() == 500
     assert parts == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
+
+
+def test_versions_of_a_row_differ_where_a_null_moves(spark):
+    rows = [("a", None, "b"), ("a", "b", None), (None, "a", "b"), ("a", None, "b")]
+    found = [r["v"] for r in spark.createDataFrame(rows, "x string, y string, z string").select(version(["x", "y", "z"]).alias("v")).collect()]
+    assert len(set(found)) == 3 and found[0] == found[3]

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealerlake.operators import constraints
-from dealerlake.plans import analyses, corrections, deliveries, jobs, pipeline
+from dealerlake.operators.keys import materialize
+from dealerlake.plans import analyses, corrections, deliveries, jobs, pipeline, withdrawals
 from dealerlake.session import new_run_folder
 from dealerlake.sources import schemas
 from dealerlake.sources.store import RAW_NS, SHOP_NS, TableStore
@@ -195,3 +196,21 @@ def test_merge_candidates_share_digits_and_folded_names(spark):
     sales = spark.createDataFrame([(2,), (2,), (6,), (1,), (3,)], "customer_id long")
     found = {r["customer_id"]: (r["digits"], r["folded_name"], r["sales"], r["group_sales"], r["rank"]) for r in analyses.merge_candidates(customers, sales).collect()}
     assert found == {2: ("1555", "ann lee", 2, 4, 1), 1: ("1555", "ann lee", 1, 4, 2), 6: ("1555", "ann lee", 1, 4, 2)}
+
+
+def test_a_withdrawal_compares_landed_rows_by_their_digest(spark, monkeypatch, capsys):
+    """Landed rows have many columns; only two of them are moved to find what a delivery brought."""
+    store, plans = helpers.store(spark), []
+    feed = helpers.feed(spark, [sale(1), sale(2)])
+    pipeline.land(store, feed)
+    pipeline.normalize(store, helpers.lists(spark))
+
+    def watched(rows):
+        plans.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr(withdrawals, "materialize", watched)
+    assert withdrawals.withdraw(store, feed, dt.datetime(1999, 1, 1), dt.datetime(1999, 1, 2)).count() == 0
+    plans[-1].explain()
+    plan = capsys.readouterr().out
+    assert "xxhash64" in plan and "struct(" not in plan
