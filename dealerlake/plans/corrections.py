@@ -11,15 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealerlake.operators import dimensions, ingest
-from dealerlake.operators.keys import first_per_key, materialize
+from dealerlake.operators.keys import first_per_key, materialize, version
 from dealerlake.plans import jobs, pipeline
 from dealerlake.sources import readers, schemas
 from dealerlake.sources.store import RAW_NS, SHOP_NS, TableStore
 
 
 def find_corrections(raw: DataFrame, feed: DataFrame) -> DataFrame:
-    """The last received valid version of every landed id, where it differs from the landed row."""
+    """The last received valid version of every landed id, where it differs from the landed row.
+    Only ids that arrived in a version other than the landed one are looked at in full."""
     valid, _ = ingest.split_valid(feed)
+    versions = ["id", version(schemas.RAW_COLUMNS).alias("version")]
+    changed = materialize(valid.select(*versions).join(raw.select(*versions), ["id", "version"], "left_anti").select("id").distinct())
+    valid, raw = valid.join(changed, "id", "left_semi"), raw.join(changed, "id", "left_semi")
     last_first = [F.col("received_at").desc_nulls_last(), *ingest.landing_order()[1:]]
     latest = first_per_key(valid, ["id"], last_first).select(*schemas.RAW_COLUMNS)
     values = [c for c in schemas.RAW_COLUMNS if c != "id"]

@@ -8,8 +8,8 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from dealerlake.operators import constraints
-from dealerlake.operators.keys import materialize
+from dealerlake.operators import constraints, ingest
+from dealerlake.operators.keys import first_per_key, materialize
 from dealerlake.plans import analyses, corrections, deliveries, jobs, pipeline, withdrawals
 from dealerlake.session import new_run_folder
 from dealerlake.sources import schemas
@@ -198,6 +198,21 @@ def test_merge_candidates_share_digits_and_folded_names(spark):
     assert found == {2: ("1555", "ann lee", 2, 4, 1), 1: ("1555", "ann lee", 1, 4, 2), 6: ("1555", "ann lee", 1, 4, 2)}
 
 
+def test_only_ids_that_came_in_another_version_are_searched_for_corrections(spark, monkeypatch):
+    landed = helpers.feed(spark, [sale(1), sale(2), sale(3)]).select(*schemas.RAW_COLUMNS)
+    sent_again = helpers.feed(spark, [sale(1), sale(2, price="7.00"), sale(2), sale(3), sale(4)])
+    searched = []
+
+    def watched(rows, *args):
+        searched.extend(r["id"] for r in rows.collect())
+        return first_per_key(rows, *args)
+
+    monkeypatch.setattr(corrections, "first_per_key", watched)
+    raw, _ = ingest.split_valid(landed)
+    corrections.find_corrections(raw.select(*schemas.RAW_COLUMNS), sent_again).collect()
+    assert sorted(searched) == [2, 2, 4]
+
+
 def test_a_withdrawal_compares_landed_rows_by_their_digest(spark, monkeypatch, capsys):
     """Landed rows have many columns; only two of them are moved to find what a delivery brought."""
     store, plans = helpers.store(spark), []
