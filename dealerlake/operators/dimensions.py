@@ -73,14 +73,17 @@ def new_models(stored: DataFrame, raw: DataFrame, brands: DataFrame,
     return insert_if_absent(stored, rows, ["brand_id", "model_name"], [F.col(c) for c in first_by])
 
 
-def match_sales(raw: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Raw rows whose brand, colour, model and customer are stored, with their keys.
+def match_sales(raw: DataFrame, tables: dict[str, DataFrame], loaded: DataFrame | None = None) -> DataFrame:
+    """Raw rows whose brand, colour, model and customer are stored, with their keys. Sales ``loaded`` before are left out.
 
     The small lookups are broadcast and drop the rows that the shop doesn't know
-    before any shuffle; only the columns of a sale go on to the model and customer joins.
+    before any shuffle; only the columns of a sale that is not loaded yet go on to the model and customer joins.
     """
     colors = tables["colors"].select(F.col("name").alias("color"), "color_id")
     known = join_lookup(parsed_with_brand(raw, tables["brands"]).filter(F.col("brand_id").isNotNull()), colors, "color", bounded=True)
+    if loaded is not None:
+        # An anti join would be moved before the split, and would shuffle the labels of all raw rows.
+        known = known.join(loaded.select(F.col("source_id").alias("id"), F.lit(True).alias("is_loaded")), "id", "left").where("is_loaded is null")
     return with_model_and_customer(known, tables)
 
 

@@ -175,10 +175,12 @@ def keyed(rows: DataFrame, table: str, order: list[str], stored: DataFrame, load
 
 
 def keyed_sales(matched: DataFrame, stored: DataFrame, load_ts: dt.datetime, starts: dict[str, int] | None = None) -> DataFrame:
-    """New sales from matched raw rows, with keys after the stored ones in the order of the raw ids."""
-    sales = matched.select("id", "customer_id", "model_id", "color_id", "price",
-                           F.col("date").alias("sale_date"), "discount", F.col("id").alias("source_id"))
-    return keyed(sales, "sales", ["id"], stored, load_ts, starts)
+    """New sales from matched raw rows, with keys after the stored ones in the order of the raw ids.
+
+    Numbering reads its rows twice, so they are matched once before it."""
+    sales = matched.select(F.col("id").alias("source_id"), "customer_id", "model_id", "color_id", "price",
+                           F.col("date").alias("sale_date"), "discount")
+    return keyed(materialize(sales), "sales", ["source_id"], stored, load_ts, starts)
 
 
 def plan_load(store: TableStore, raw: DataFrame | None, lists: dict[str, DataFrame] | None,
@@ -227,9 +229,7 @@ def plan_load(store: TableStore, raw: DataFrame | None, lists: dict[str, DataFra
     new.update(zip(derived, at_once(list(derived.values())), strict=True))
 
     if "sales" in only:
-        candidates = dimensions.match_sales(raw, {t: full(t) for t in schemas.SHOP_TABLES})
-        if skip_loaded:
-            candidates = candidates.join(stored["sales"].select(F.col("source_id").alias("id")), "id", "left_anti")
+        candidates = dimensions.match_sales(raw, {t: full(t) for t in schemas.SHOP_TABLES}, stored["sales"] if skip_loaded else None)
         new["sales"] = keyed_sales(candidates, stored["sales"], load_ts, starts)
     # Rows of the list tables are deterministic and re-evaluate to the same
     # keys; customers, models and sales were materialised while keyed.

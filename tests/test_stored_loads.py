@@ -8,7 +8,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from dealerlake.operators import constraints, ingest
+from dealerlake.operators import constraints, dimensions, ingest
 from dealerlake.operators.keys import first_per_key, materialize
 from dealerlake.plans import analyses, corrections, deliveries, jobs, pipeline, withdrawals
 from dealerlake.session import new_run_folder
@@ -229,3 +229,30 @@ def test_a_withdrawal_compares_landed_rows_by_their_digest(spark, monkeypatch, c
     plans[-1].explain()
     plan = capsys.readouterr().out
     assert "xxhash64" in plan and "struct(" not in plan
+
+
+def test_sales_are_matched_once(spark):
+    matched = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            matched.add(batch.num_rows)
+            yield batch
+
+    schema = "id long, customer_id long, model_id long, color_id long, price decimal(10,2), date date, discount decimal(3,1)"
+    rows = spark.createDataFrame([(k, 1, 1, 1, D("5.00"), dt.date(2022, 1, 1), D("0.0")) for k in (7, 3, 9)], schema).mapInArrow(count, schema)
+    keyed = pipeline.keyed_sales(rows, helpers.store(spark).no_rows(schemas.SALES), helpers.ARRIVAL)
+    assert sorted((r["source_id"], r["sale_id"]) for r in keyed.collect()) == [(3, 1), (7, 2), (9, 3)]
+    assert matched.value == 3
+
+
+def test_loaded_sales_are_left_out_after_the_split_of_labels(spark, capsys):
+    """An anti join would move below the split, where whole labels are shuffled."""
+    store = helpers.store(spark)
+    pipeline.land(store, helpers.feed(spark, helpers.SEED_ROWS))
+    pipeline.normalize(store, helpers.lists(spark))
+    tables = pipeline.read_shop(store)
+    missing = dimensions.match_sales(pipeline.read_raw(store), tables, tables["sales"].where("source_id <> 4"))
+    assert [r["id"] for r in missing.collect()] == [4]
+    missing.explain()
+    assert "LeftAnti" not in capsys.readouterr().out
