@@ -62,9 +62,13 @@ def recover(store: TableStore, lists: dict[str, DataFrame]) -> DataFrame:
     """
     load = pipeline.plan_load(store, None, None, only=set())
     stored = load.stored
-    dropped = dimensions.unlisted_rows(pipeline.read_raw(store), stored["brands"], stored["colors"]).drop("brand_id", "color_id", "model_name")
-    readable = read_labels(dropped, _names(stored["brands"], "brand_id", lists["brands"]), _names(stored["colors"], "color_id", lists["colors"]))
-    found = materialize(pipeline.lead_phones(store, readable).join(stored["sales"].select(F.col("source_id").alias("id")), "id", "left_anti"))
+    raw = pipeline.read_raw(store)
+    # Reading a label tolerantly is slow, so each is read once, however many rows carry it. The labels are
+    # stored first, as Spark would otherwise read them before it drops the repeats.
+    dropped = materialize(dimensions.unlisted_rows(raw.select("auto").distinct(), stored["brands"], stored["colors"]).select("auto"))
+    readable = materialize(read_labels(dropped, _names(stored["brands"], "brand_id", lists["brands"]), _names(stored["colors"], "color_id", lists["colors"])))
+    carried = materialize(pipeline.lead_phones(store, raw.join(readable, "auto")))
+    found = materialize(carried.join(stored["sales"].select(F.col("source_id").alias("id")), "id", "left_anti"))
     pair = ["brand_id", "model_name"]
     models = insert_if_absent(stored["car_models"], found.select(*pair, "gasoline_consumption", "id"), pair, [F.col("id")]).drop("id")
     load.new["car_models"] = pipeline.keyed(models, "car_models", pair, stored["car_models"], load.load_ts, load.key_starts)

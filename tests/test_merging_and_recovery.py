@@ -94,6 +94,20 @@ def test_recovery_adds_sales_once_and_changes_none(spark):
     assert {r["auto"] for r in pipeline.read_raw(store).collect()} == {"Kia Rio, red", "kia Rio RED", "kia Ceed, red", "Nobody X, red"}
 
 
+def test_recovery_reads_each_label_once(spark, monkeypatch):
+    store, lists, read = helpers.store(spark), helpers.lists(spark), []
+    deliveries.load_delivery(store, helpers.feed(spark, [sale(1), *(sale(k, auto="kia Rio RED") for k in range(2, 30))]), lists)
+    read_labels = recovery.read_labels
+
+    def watched(rows, *names):
+        read.extend((r["auto"], len(rows.inputFiles()) > 0) for r in rows.collect())
+        return read_labels(rows, *names)
+
+    monkeypatch.setattr(recovery, "read_labels", watched)
+    assert recovery.recover(store, lists).count() == 28
+    assert read == [("kia Rio RED", True)]
+
+
 def test_a_recovery_that_breaks_a_rule_writes_nothing(spark):
     store, lists = helpers.store(spark), helpers.lists(spark)
     deliveries.load_delivery(store, helpers.feed(spark, [sale(1), sale(2, auto="kia Rio, red"), sale(3, auto="kia Rio, red", price="0.00")]), lists)
