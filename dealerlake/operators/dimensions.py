@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealerlake.functions.labels import parse_labels
-from dealerlake.operators.keys import first_per_key, insert_if_absent, join_lookup, lowest_per_value
+from dealerlake.operators.keys import first_per_key, insert_if_absent, join_lookup, lowest_per_value, materialize
 
 
 def new_countries(stored: DataFrame, country_list: DataFrame) -> DataFrame:
@@ -82,8 +82,11 @@ def match_sales(raw: DataFrame, tables: dict[str, DataFrame], loaded: DataFrame
     colors = tables["colors"].select(F.col("name").alias("color"), "color_id")
     known = join_lookup(parsed_with_brand(raw, tables["brands"]).filter(F.col("brand_id").isNotNull()), colors, "color", bounded=True)
     if loaded is not None:
-        # An anti join would be moved before the split, and would shuffle the labels of all raw rows.
-        known = known.join(loaded.select(F.col("source_id").alias("id"), F.lit(True).alias("is_loaded")), "id", "left").where("is_loaded is null")
+        # Only ids are compared; the other columns are read for what is left. An anti join would be moved
+        # before the split, and would shuffle the labels of all raw rows.
+        is_loaded = loaded.select(F.col("source_id").alias("id"), F.lit(True).alias("is_loaded"))
+        waiting = materialize(known.select("id").join(is_loaded, "id", "left").where("is_loaded is null").select("id"))
+        known = known.join(waiting.distinct(), "id")
     return with_model_and_customer(known, tables)
 
 

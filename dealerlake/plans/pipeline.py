@@ -198,14 +198,20 @@ def plan_load(store: TableStore, raw: DataFrame | None, lists: dict[str, DataFra
     stored = read_shop(store)
     new: dict[str, DataFrame] = {t: store.no_rows(s) for t, s in schemas.SHOP_TABLES.items()}
     starts = max_keys({t: stored[t] for t in only}, {t: schemas.SHOP_KEYS[t][0] for t in only}) if only else {}
-    if raw is not None:
-        raw = lead_phones(store, raw)
     if "customers" in only and store.exists(SHOP_NS, "merged_customers"):
         starts["customers"] = max(starts["customers"], max_key(read_merged(store), "former_id"))  # keys are never given twice
 
     def full(table: str) -> DataFrame:
         return stored[table] if table not in only else stored[table].unionByName(new[table])
 
+    def with_merged(customers: DataFrame) -> DataFrame:
+        """Customers by every phone that leads to them, so that raw rows need not be moved to find their customer's own."""
+        known = customers.select("phone", "customer_id")
+        if not store.exists(SHOP_NS, "merged_customers"):
+            return known
+        merged = read_merged(store).join(stored["customers"].select("customer_id"), "customer_id", "left_semi")
+        return known.unionByName(merged.select("phone", "customer_id"))
+
     if "countries" in only:
         rows = dimensions.new_countries(stored["countries"], lists["countries"]).select("name")
         new["countries"] = keyed(rows, "countries", ["name"], stored["countries"], load_ts, starts)
@@ -217,7 +223,7 @@ def plan_load(store: TableStore, raw: DataFrame | None, lists: dict[str, DataFra
         new["brands"] = keyed(rows.select("name", "country_id"), "brands", ["name"], stored["brands"], load_ts, starts)
 
     def customers() -> DataFrame:
-        rows = dimensions.new_customers(stored["customers"], raw, first_by).select("phone", "person_name")
+        rows = dimensions.new_customers(with_merged(stored["customers"]), raw, first_by).select("phone", "person_name")
         return keyed(rows, "customers", ["phone"], stored["customers"], load_ts, starts)
 
     def car_models() -> DataFrame:
@@ -229,7 +235,8 @@ def plan_load(store: TableStore, raw: DataFrame | None, lists: dict[str, DataFra
     new.update(zip(derived, at_once(list(derived.values())), strict=True))
 
     if "sales" in only:
-        candidates = dimensions.match_sales(raw, {t: full(t) for t in schemas.SHOP_TABLES}, stored["sales"] if skip_loaded else None)
+        tables = {t: full(t) for t in schemas.SHOP_TABLES} | {"customers": with_merged(full("customers"))}
+        candidates = dimensions.match_sales(raw, tables, stored["sales"] if skip_loaded and starts["sales"] else None)
         new["sales"] = keyed_sales(candidates, stored["sales"], load_ts, starts)
     # Rows of the list tables are deterministic and re-evaluate to the same
     # keys; customers, models and sales were materialised while keyed.

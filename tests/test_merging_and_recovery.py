@@ -45,6 +45,16 @@ def test_merged_customers_stay_one_in_later_loads(spark):
     assert constraints.foreign_key_violations(pipeline.read_shop(store)).isEmpty()
 
 
+def test_a_rerun_moves_no_raw_rows_to_find_merged_customers(spark, monkeypatch):
+    store, lists = helpers.store(spark), helpers.lists(spark)
+    deliveries.load_delivery(store, helpers.feed(spark, [sale(1, phone="+1-5", name="Ann Lee"), sale(2, phone="15", name="ann lee")]), lists)
+    merge_all(store)
+    pipeline.land(store, helpers.feed(spark, [sale(3, phone="15", name="ann lee")]))
+    monkeypatch.setattr(pipeline, "lead_phones", lambda store, raw: pytest.fail("raw rows were joined with merged phones"))
+    pipeline.normalize(store, lists, skip_loaded=True)
+    assert [p[1:] for p in phones(store).values()] == [(["+1-5", "15"], 3)]
+
+
 def test_corrections_and_withdrawals_know_merged_customers(spark):
     store, lists = helpers.store(spark), helpers.lists(spark)
     feed = helpers.feed(spark, [sale(1, phone="+1-5", name="Ann Lee"), sale(2, phone="+1-5", name="Ann Lee"), sale(3, phone="15", name="ann lee"), sale(4, phone="15", name="ann lee", received=LATER)])

@@ -256,3 +256,18 @@ def test_loaded_sales_are_left_out_after_the_split_of_labels(spark, capsys):
     assert [r["id"] for r in missing.collect()] == [4]
     missing.explain()
     assert "LeftAnti" not in capsys.readouterr().out
+
+
+def test_loaded_sales_are_found_by_their_ids_alone(spark, monkeypatch):
+    store, compared = helpers.store(spark), []
+    pipeline.land(store, helpers.feed(spark, helpers.SEED_ROWS))
+    pipeline.normalize(store, helpers.lists(spark))
+    tables = pipeline.read_shop(store)
+
+    def watched(rows):
+        compared.append((rows.columns, rows.count()))
+        return materialize(rows)
+
+    monkeypatch.setattr(dimensions, "materialize", watched, raising=False)
+    assert dimensions.match_sales(pipeline.read_raw(store), tables, tables["sales"].where("source_id <> 4")).count() == 1
+    assert compared == [(["id"], 1)]
